@@ -140,3 +140,27 @@ def coverage_label(game_rows: Column, baseline_rows: Column) -> Column:
         .when(game_rows > 0, F.lit("game_only"))
         .otherwise(F.lit("baseline_only"))
     )
+
+
+def restatement_state(readings: DataFrame, late: Column, study: Study = DEFAULT_STUDY,
+                      keys: Sequence[str] = NODE_KEYS, measure: str = "price") -> DataFrame:
+    """Per key: cohort sums and counts of ``measure`` over rows not ``late`` and over all rows,
+    plus the number of late window rows, in one pass."""
+    w = windowed(readings, study, keys).withColumn("_late", late)
+    g = F.col("is_game")
+    aggs = []
+    for subset, cond in (("before", ~F.col("_late")), ("after", F.lit(True))):
+        for cohort, flag in (("game", g), ("baseline", ~g)):
+            v = F.when(cond & flag, F.col(measure))
+            aggs += [F.sum(v).alias(f"{subset}_{cohort}_sum"), F.count(v).alias(f"{subset}_{cohort}_n")]
+    aggs.append(F.count(F.when(F.col("_late"), F.lit(1))).alias("late_rows"))
+    return w.groupBy(*keys).agg(*aggs)
+
+
+def restated_deltas(state: DataFrame, keys: Sequence[str] = NODE_KEYS) -> DataFrame:
+    def delta(subset: str) -> Column:
+        return mean_of(f"{subset}_game_sum", f"{subset}_game_n") - mean_of(
+            f"{subset}_baseline_sum", f"{subset}_baseline_n")
+
+    return state.where(F.col("late_rows") > 0).select(
+        *keys, delta("before").alias("delta_before"), delta("after").alias("delta_after"), "late_rows")

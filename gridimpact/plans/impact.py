@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,3 +123,45 @@ def load_cohort_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     agg = w.groupBy(*cohort.LOAD_KEYS).agg(*cohort.state_aggregates([]))
     return agg.select(*cohort.LOAD_KEYS, "game_rows", "baseline_rows",
                       cohort.coverage_label(F.col("game_rows"), F.col("baseline_rows")).alias("coverage"))
+
+
+# Files received from this instant on are "late" for restatement and incremental loads.
+LATE_CUTOFF = "2025-10-28 00:00:00"
+
+
+def late_cutoff_micros(cutoff: str = LATE_CUTOFF) -> int:
+    t = dt.datetime.fromisoformat(cutoff).replace(tzinfo=dt.timezone.utc)
+    return int(t.timestamp()) * 1_000_000
+
+
+def received_late(cutoff: str = LATE_CUTOFF):
+    return F.unix_micros("received_at") >= F.lit(late_cutoff_micros(cutoff))
+
+
+def late_arrival_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Nodes whose event price shift changes once late files are included: before and after."""
+    state = cohort.restatement_state(_prices(spark, base_dir), received_late())
+    return cohort.restated_deltas(state)
+
+
+def market_load_price_joint(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per market: system load change beside the mean node price change and the nodes averaged.
+
+    A node counts in every market among the files of its window rows.
+    """
+    load = load_summary_frame(spark, base_dir)
+    system = load.where(F.col("entity_id") == F.concat(F.col("market_region"), F.lit("_SYSTEM_TOTAL"))).groupBy(
+        "market_region").agg(F.first("load_delta_mw").alias("load_delta_mw"))
+    load_markets = load.select("market_region").distinct()
+    readings = _prices(spark, base_dir)
+    deltas = cohort.nodal_impact(readings).select("location", "price_delta")
+    members = cohort.windowed(readings, keys=["location"]).select("location", "market_region").distinct()
+    prices = members.join(deltas, "location").groupBy("market_region").agg(
+        F.avg("price_delta").alias("mean_price_delta"), F.count("price_delta").alias("n_nodes"))
+    markets = load_markets.unionByName(members.select("market_region")).distinct()
+    return (
+        markets.join(system, "market_region", "left")
+        .join(prices, "market_region", "left")
+        .select("market_region", "load_delta_mw", "mean_price_delta",
+                F.coalesce("n_nodes", F.lit(0)).cast("bigint").alias("n_nodes"))
+    )
