@@ -50,3 +50,13 @@ def region_shapes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def impact_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "impact_metrics", ["category", "entity_id", "delta_value", "pct_change"])
+
+
+PRICE_SCHEMA = (
+    "reading_id bigint, source_file string, location string, interval_start_local string, lmp double, "
+    "energy double, congestion double, loss double, spp double, received_at timestamp"
+)
+LOAD_SCHEMA = (
+    "reading_id bigint, source_file string, interval_start_local string, interval_start_utc string, "
+    "zone string, load double, received_at timestamp"
+)
