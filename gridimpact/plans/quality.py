@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridimpact.functions.market import market_region, market_tz
-from gridimpact.functions.time import parse_instant
+from gridimpact.functions.time import parse_instant, wall_clock
 from gridimpact.operators import quality
 from gridimpact.operators.geography import registry_conflicts as conflicts
 from gridimpact.operators.readings import price_readings
@@ -103,3 +103,17 @@ def unregistered_priced_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )
     return quality.unknown_nodes(counted, tables.node_registry(spark, base_dir), tables.node_places(spark, base_dir))
+
+
+def interval_time_parsing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every delivered price reading's interval start as a UTC instant and its market wall clock."""
+    prepare(spark)
+    raw = tables.read_table(spark, base_dir, "price_intervals", ["reading_id", "source_file", "interval_start_local"])
+    ts = parse_instant("interval_start_local")
+    return raw.dropDuplicates(["reading_id"]).select(
+        "reading_id",
+        market_region("source_file").alias("market_region"),
+        ts.alias("ts_utc"),
+        wall_clock(ts, market_tz("source_file")).alias("wall_clock"),
+        ts.isNotNull().alias("parse_ok"),
+    )
