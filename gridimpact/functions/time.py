@@ -28,15 +28,14 @@ def is_instant_text(text: Column | str) -> Column:
 
 
 def parse_instant(text: Column | str) -> Column:
-    """Parse interval-start text to a UTC instant; unreadable, empty or null text gives null."""
+    """Parse interval-start text to a UTC instant; unreadable, empty or null text gives null.
+
+    The pattern check guarantees the shape, so Spark's native ISO-8601 cast does the parsing.
+    Text without an offset gets an explicit 'Z', so the result never depends on the session zone.
+    """
     s = _col(text)
-    offset = (
-        F.when(F.length(s) == 19, F.lit("+00:00"))
-        .when(F.length(s) == 20, F.lit("+00:00"))
-        .otherwise(F.substring(s, 20, 6))
-    )
-    canonical = F.concat(F.substring(s, 1, 10), F.lit(" "), F.substring(s, 12, 8), offset)
-    return F.when(is_instant_text(s), F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd HH:mm:ssXXX")))
+    explicit = F.when(F.length(s) == 19, F.concat(s, F.lit("Z"))).otherwise(s)
+    return F.when(is_instant_text(s), explicit.try_cast("timestamp"))
 
 
 def wall_micros(ts: Column | str, zone: Column | str = UTC_CLOCK) -> Column:
@@ -70,8 +69,14 @@ def study_zone(study: Study, market_tz: Column | str = "market_tz") -> Column |
 
 
 def in_window(wall: Column, study: Study) -> Column:
-    """Inclusive time-of-day test at microsecond precision."""
-    return micros_of_day(wall).between(F.lit(study.start_micros), F.lit(study.end_micros))
+    """Inclusive time-of-day test at microsecond precision; null when the time is null.
+
+    Written as |2t - (start + end)| <= end - start, exact in integers, so the instant is
+    referenced once: pushed-down filters inline their inputs, and a single reference keeps
+    the text parse from running once per bound.
+    """
+    lo, hi = study.start_micros, study.end_micros
+    return F.abs(micros_of_day(wall) * 2 - F.lit(lo + hi)) <= F.lit(hi - lo)
 
 
 def is_event_day(wall: Column, study: Study) -> Column:

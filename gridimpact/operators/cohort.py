@@ -24,19 +24,14 @@ COHORTS = ("game", "baseline")
 def windowed(readings: DataFrame, study: Study = DEFAULT_STUDY, keys: Sequence[str] = ()) -> DataFrame:
     """Readings with a readable time inside the daily window, with an ``is_game`` flag.
 
-    Rows with a null key are dropped, as grouping in the reference drops them.
+    Rows with a null key are dropped, as grouping in the reference drops them. A null time
+    fails the window test, so it needs no separate check.
     """
     wall = wall_micros(F.col("ts"), study_zone(study))
-    cond = F.col("ts").isNotNull()
+    cond = in_window(wall, study)
     for k in keys:
-        cond = cond & F.col(k).isNotNull()
-    return (
-        readings.where(cond)
-        .withColumn("_wall", wall)
-        .where(in_window(F.col("_wall"), study))
-        .withColumn("is_game", is_event_day(F.col("_wall"), study))
-        .drop("_wall")
-    )
+        cond = F.col(k).isNotNull() & cond
+    return readings.where(cond).withColumn("is_game", is_event_day(wall, study))
 
 
 def state_columns(measures: Sequence[str]) -> list[str]:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridimpact.functions.time import micros_of_day, wall_date
+from gridimpact.functions.time import in_window, wall_date
 from gridimpact.study import DEFAULT_STUDY, Study
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -85,9 +85,7 @@ def window_completeness(readings: DataFrame, study: Study = DEFAULT_STUDY, step_
     """Per (location, UTC date): distinct window instants delivered, missing and off-grid ones."""
     expected = (study.end_micros - study.start_micros) // (step_minutes * 60_000_000) + 1
     micros = F.unix_micros("ts")
-    tod = micros_of_day(micros)
-    inside = readings.where(F.col("location").isNotNull() & F.col("ts").isNotNull()).where(
-        tod.between(F.lit(study.start_micros), F.lit(study.end_micros)))
+    inside = readings.where(F.col("location").isNotNull() & in_window(micros, study))
     off_grid = F.pmod(micros, F.lit(step_minutes * 60_000_000)) != 0
     agg = inside.groupBy("location", wall_date(micros).alias("utc_date")).agg(
         F.count_distinct("ts").alias("present"),
@@ -100,7 +98,7 @@ def window_completeness(readings: DataFrame, study: Study = DEFAULT_STUDY, step_
 def window_reading_counts(readings: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Per (market, UTC date): readable readings, those inside the window, and the cohort."""
     micros = F.unix_micros("ts")
-    inside = micros_of_day(micros).between(F.lit(study.start_micros), F.lit(study.end_micros))
+    inside = in_window(micros, study)
     agg = readings.where(F.col("ts").isNotNull()).groupBy("market_region", wall_date(micros).alias("utc_date")).agg(
         F.count(F.lit(1)).alias("n_readings"), F.count(F.when(inside, F.lit(1))).alias("n_window"))
     cohort = F.when(F.col("utc_date") == F.lit(study.event_day), F.lit("game")).otherwise(F.lit("baseline"))
