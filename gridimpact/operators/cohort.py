@@ -1,8 +1,7 @@
 """Event-versus-baseline cohort means.
 
-The reference computation splits windowed readings into an event cohort and a baseline cohort,
-averages each per key and outer-joins the two. Here that is one conditional aggregate: a single
-scan and a single shuffle, with map-side partial aggregation that absorbs hot keys (hubs and
+Splitting windowed readings into an event cohort and a baseline cohort, averaging each per key
+and outer-joining the two is one conditional aggregate here: a single scan and a single shuffle, with map-side partial aggregation that absorbs hot keys (hubs and
 system totals). The aggregate state is plain sums and counts, so it can also be merged
 incrementally or maintained by a stream.
 """
@@ -24,7 +23,7 @@ COHORTS = ("game", "baseline")
 def windowed(readings: DataFrame, study: Study = DEFAULT_STUDY, keys: Sequence[str] = ()) -> DataFrame:
     """Readings with a readable time inside the daily window, with an ``is_game`` flag.
 
-    Rows with a null key are dropped, as grouping in the reference drops them. A null time
+    Rows with a null key are dropped (a null key belongs to no summary row). A null time
     fails the window test, so it needs no separate check.
     """
     wall = wall_micros(F.col("ts"), study_zone(study))
