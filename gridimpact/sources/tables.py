@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 PRICE_COLUMNS = (
     "reading_id", "source_file", "location", "interval_start_local",
@@ -60,3 +61,19 @@ LOAD_SCHEMA = (
     "reading_id bigint, source_file string, interval_start_local string, interval_start_utc string, "
     "zone string, load double, received_at timestamp"
 )
+
+
+def optional_table(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The table at ``path`` if it exists, else an empty table of ``schema``."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+REGISTRY_SCHEMA = "node_id string, us_state string, latitude double, longitude double"
+
+
+def read_registry(spark: SparkSession, path: str) -> DataFrame:
+    """The node registry if it exists; without one, nodes take geography from the places table."""
+    return optional_table(spark, path, REGISTRY_SCHEMA).select("node_id", "us_state", "latitude", "longitude")
