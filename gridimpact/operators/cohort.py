@@ -121,6 +121,18 @@ def nodal_impact(readings: DataFrame, study: Study = DEFAULT_STUDY, keys: Sequen
     return means_and_changes(state, keys, PRICE_MEASURES, PRICE_NAMES)
 
 
+def nodal_impact_with_markets(readings: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """The nodal summary plus ``markets``: the sorted markets among each node's window rows.
+
+    The set is bounded by the number of markets, so it rides along in the same aggregate and
+    the readings are scanned once.
+    """
+    w = windowed(readings, study, NODE_KEYS)
+    state = w.groupBy(*NODE_KEYS).agg(
+        *state_aggregates(PRICE_MEASURES), F.array_sort(F.collect_set("market_region")).alias("markets"))
+    return means_and_changes(state, NODE_KEYS, PRICE_MEASURES, PRICE_NAMES, carry=["markets"])
+
+
 def load_from_state(state: DataFrame) -> DataFrame:
     return means_and_changes(state, LOAD_KEYS, ["load_mw"], LOAD_NAMES)
 

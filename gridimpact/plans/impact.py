@@ -153,12 +153,11 @@ def market_load_price_joint(spark: SparkSession, base_dir: str) -> DataFrame:
     system = load.where(F.col("entity_id") == F.concat(F.col("market_region"), F.lit("_SYSTEM_TOTAL"))).groupBy(
         "market_region").agg(F.first("load_delta_mw").alias("load_delta_mw"))
     load_markets = load.select("market_region").distinct()
-    readings = _prices(spark, base_dir)
-    deltas = cohort.nodal_impact(readings).select("location", "price_delta")
-    members = cohort.windowed(readings, keys=["location"]).select("location", "market_region").distinct()
-    prices = members.join(deltas, "location").groupBy("market_region").agg(
+    nodes = cohort.nodal_impact_with_markets(_prices(spark, base_dir)).select(
+        "price_delta", F.explode("markets").alias("market_region"))
+    prices = nodes.groupBy("market_region").agg(
         F.avg("price_delta").alias("mean_price_delta"), F.count("price_delta").alias("n_nodes"))
-    markets = load_markets.unionByName(members.select("market_region")).distinct()
+    markets = load_markets.unionByName(prices.select("market_region")).distinct()
     return (
         markets.join(system, "market_region", "left")
         .join(prices, "market_region", "left")

@@ -75,17 +75,14 @@ def approx_distinct_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
         F.hll_sketch_estimate(sketch).cast("double").alias("approx_nodes"))
 
 
-def node_markets(windowed_prices: DataFrame) -> DataFrame:
-    """Distinct (location, market_region) pairs among window rows."""
-    return windowed_prices.select("location", "market_region").distinct()
-
-
 def top_price_shift_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per market, the ten nodes whose window price rose most and the ten that fell most."""
-    readings = _prices(spark, base_dir)
-    deltas = cohort.nodal_impact(readings).select("location", "price_delta").where(F.col("price_delta").isNotNull())
-    members = node_markets(cohort.windowed(readings, keys=["location"]))
-    shifts = deltas.join(members, "location")
+    """Per market, the ten nodes whose window price rose most and the ten that fell most.
+
+    A node belongs to every market among the files of its window rows.
+    """
+    impact = cohort.nodal_impact_with_markets(_prices(spark, base_dir))
+    shifts = impact.where(F.col("price_delta").isNotNull()).select(
+        "location", "price_delta", F.explode("markets").alias("market_region"))
     up = profiles.top_k_per_group(
         shifts.withColumn("direction", F.lit("up")), ["market_region", "direction"],
         [F.col("price_delta").desc(), F.col("location").asc()], TOP_K)
