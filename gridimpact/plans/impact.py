@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridimpact.functions.numbers import nan_to_null
+from gridimpact.functions.time import parse_instant
 from gridimpact.operators import cohort
 from gridimpact.operators.geography import attach_geography
 from gridimpact.operators.readings import load_readings, one_per_reading, price_readings
@@ -164,3 +166,29 @@ def market_load_price_joint(spark: SparkSession, base_dir: str) -> DataFrame:
         .select("market_region", "load_delta_mw", "mean_price_delta",
                 F.coalesce("n_nodes", F.lit(0)).cast("bigint").alias("n_nodes"))
     )
+
+
+COMPONENT_MEASURES = ("lmp", "energy", "congestion", "loss")
+COMPONENT_NAMES = {m: (f"game_{m}", f"baseline_{m}", f"{m}_delta", f"{m}_pct_change") for m in COMPONENT_MEASURES}
+
+
+def price_shift_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per node with priced components, how much of its LMP shift was system energy, congestion
+    and loss: cohort means of each component, their deltas, and each delta's share of the LMP
+    delta (null when the LMP did not move). Only readings with all four components count, so the
+    parts add up to the whole."""
+    prepare(spark)
+    raw = tables.read_table(spark, base_dir, "price_intervals",
+                            ["location", "interval_start_local", *COMPONENT_MEASURES])
+    readings = raw.select("location", parse_instant("interval_start_local").alias("ts"),
+                          *[nan_to_null(m).alias(m) for m in COMPONENT_MEASURES])
+    complete = F.lit(True)
+    for m in COMPONENT_MEASURES:
+        complete = complete & F.col(m).isNotNull()
+    state = cohort.cohort_state(readings.where(complete), cohort.NODE_KEYS, COMPONENT_MEASURES)
+    out = cohort.means_and_changes(state, cohort.NODE_KEYS, COMPONENT_MEASURES, COMPONENT_NAMES)
+    shares = [F.try_divide(F.col(f"{m}_delta"), F.col("lmp_delta")).alias(f"{m}_share")
+              for m in ("energy", "congestion", "loss")]
+    return out.select("location", *[f"game_{m}" for m in COMPONENT_MEASURES],
+                      *[f"baseline_{m}" for m in COMPONENT_MEASURES],
+                      *[f"{m}_delta" for m in COMPONENT_MEASURES], *shares)

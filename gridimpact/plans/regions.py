@@ -8,6 +8,7 @@ from gridimpact.operators import regions
 from gridimpact.plans.impact import load_summary_frame
 from gridimpact.session import prepare
 from gridimpact.sources import tables
+from gridimpact.sources.geojson import feature_documents
 from gridimpact.sources.geojson import region_features as flatten_features
 
 
@@ -38,3 +39,10 @@ def region_match(spark: SparkSession, base_dir: str) -> DataFrame:
     """Combined-table load rows assigned to the California and Texas map regions."""
     rows = load_summary_from_combined(spark, base_dir)
     return regions.match_region(rows).select("market_region", "load_delta_mw", "region")
+
+
+def region_layer_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Region outline features as GeoJSON documents carrying their market's load change."""
+    prepare(spark)
+    features = feature_documents(tables.region_shapes(spark, base_dir))
+    return regions.region_layer_documents(spark, features, region_load_comparison(spark, base_dir))

@@ -50,3 +50,45 @@ def region_features(shapes: DataFrame, name_col: str = "name", document_col: str
         F.when(F.col("geometry").isNull(), F.lit(0)).otherwise(positions).cast("bigint").alias("n_positions"),
         F.array_sort(F.array_distinct(F.array_union(keys, F.array(F.lit("name"))))).alias("property_keys"),
     )
+
+
+_PROPERTIES_MAP = "map<string,variant>"
+
+
+def to_variant(value: Column) -> Column:
+    """Any JSON-representable column as a VARIANT, keeping its JSON type."""
+    return F.variant_get(F.parse_json(F.to_json(F.array(value))), "$[0]", "variant")
+
+
+def set_properties(properties_json: Column, values: dict[str, Column]) -> Column:
+    """Feature properties JSON with ``values`` set or overwritten; other keys keep their types."""
+    current = F.from_json(properties_json, _PROPERTIES_MAP)
+    kept = F.map_filter(current, lambda k, v: ~k.isin(*values))
+    added = F.create_map(*[part for k, c in values.items() for part in (F.lit(k), to_variant(c))])
+    return F.to_json(F.map_concat(F.coalesce(kept, F.create_map().cast(_PROPERTIES_MAP)), added))
+
+
+def feature_documents(shapes: DataFrame, name_col: str = "name", document_col: str = "document") -> DataFrame:
+    """name, feature_no, geometry_type, properties and geometry (JSON text) of every feature,
+    under the same rules as ``region_features``."""
+    doc = F.from_json(F.col(document_col), _DOCUMENT)
+    features = (
+        F.when(doc["type"] == "Feature", F.array(F.col(document_col)))
+        .when(doc["type"] == "FeatureCollection", F.coalesce(doc["features"], F.array().cast("array<string>")))
+        .otherwise(F.array().cast("array<string>"))
+    )
+    exploded = shapes.select(F.col(name_col).alias("name"), F.posexplode(features).alias("feature_no", "feature"))
+    feat = F.from_json(F.col("feature"), _FEATURE)
+    return exploded.select(
+        "name",
+        F.col("feature_no").cast("int").alias("feature_no"),
+        feat["properties"].alias("properties"),
+        feat["geometry"].alias("geometry"),
+    ).where(F.json_object_keys("properties").isNotNull()).withColumn(
+        "geometry_type", F.get_json_object("geometry", "$.type"))
+
+
+def feature_json(properties_json: Column, geometry_json: Column) -> Column:
+    """A GeoJSON Feature document from properties and geometry JSON text."""
+    return F.concat(F.lit('{"type":"Feature","properties":'), properties_json, F.lit(',"geometry":'),
+                    F.coalesce(geometry_json, F.lit("null")), F.lit("}"))

@@ -47,3 +47,25 @@ def test_feature_shapes_and_junk_documents(spark):
                  for r in region_features(df).collect())
     assert got == [("A", 0, "Polygon", 4, ("fips", "name")), ("B", 0, "MultiPolygon", 6, ("name",)),
                    ("B", 2, None, 0, ("a", "name"))]
+
+
+def test_layer_documents_set_properties_and_keep_others(spark, data_root):
+    got = regions.region_layer_documents(spark, os.path.join(data_root, "sf0.01")).collect()
+    layer = {(r.name, r.feature_no): r for r in regions.region_layer(spark, os.path.join(data_root, "sf0.01")).collect()}
+    assert len(got) == len(layer) > 0
+    for r in got:
+        doc = json.loads(r.document)
+        props = doc["properties"]
+        assert doc["type"] == "Feature" and props["name"] == r.name
+        expected = layer[(r.name, r.feature_no)]
+        if expected.fill_color is not None:
+            assert props["fill_color"] == list(expected.fill_color)
+            assert props["elevation"] == pytest.approx(expected.elevation)
+        assert (doc["geometry"] or {}).get("type") == expected.geometry_type
+
+
+def test_price_shift_components_match_reference_sql(spark, data_root):
+    base = os.path.join(data_root, "sf0.01")
+    got = impact.price_shift_components(spark, base).toPandas()
+    want = run_duckdb(base, reference_sql(impact.__name__, "price_shift_components"))
+    assert_same_rows(got, want, key=["location"], rel=1e-7)
