@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,7 +36,13 @@ def start_impact_stream(readings: DataFrame, keys: Sequence[str], measures: Sequ
     combine = replace_rows(keys)
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        store.merge(f"epoch-{epoch_id:012d}", batch, combine)
+        # The upsert reads the batch twice (keys to replace, rows to add); keep it so the
+        # micro-batch runs once.
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            store.merge(f"epoch-{epoch_id:012d}", batch, combine)
+        finally:
+            batch.unpersist()
 
     writer = (
         state.writeStream.outputMode("update")
