@@ -11,7 +11,8 @@ from gridimpact.functions.numbers import nan_to_null
 from gridimpact.functions.time import parse_instant
 from gridimpact.operators import cohort
 from gridimpact.operators.geography import attach_geography
-from gridimpact.operators.readings import load_readings, one_per_reading, price_readings
+from gridimpact.operators.readings import one_per_reading
+from gridimpact.plans.inputs import stored_loads, stored_prices
 from gridimpact.session import output_dir, prepare
 from gridimpact.sources import tables
 from gridimpact.sources.summaries import (
@@ -26,24 +27,16 @@ PACIFIC_STUDY = Study(clock="US/Pacific")
 MARKET_STUDY = Study(clock=MARKET_CLOCK)
 
 
-def _prices(spark: SparkSession, base_dir: str) -> DataFrame:
-    prepare(spark)
-    return price_readings(tables.price_intervals(spark, base_dir))
-
-
-def _loads(spark: SparkSession, base_dir: str) -> DataFrame:
-    prepare(spark)
-    return load_readings(tables.load_intervals(spark, base_dir))
 
 
 def nodal_summary_frame(spark: SparkSession, base_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The 17-column nodal summary as a DataFrame (not written)."""
-    impact = cohort.nodal_impact(_prices(spark, base_dir), study)
+    impact = cohort.nodal_impact(stored_prices(spark, base_dir), study)
     return attach_geography(impact, tables.node_registry(spark, base_dir), tables.node_places(spark, base_dir))
 
 
 def load_summary_frame(spark: SparkSession, base_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    return cohort.load_impact(_loads(spark, base_dir), study)
+    return cohort.load_impact(stored_loads(spark, base_dir), study)
 
 
 def load_impact_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -69,43 +62,43 @@ def nodal_summary_csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame
 
 def load_impact_pacific_clock(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load summary with the window and event date read on the US/Pacific wall clock."""
-    return cohort.load_impact(_loads(spark, base_dir), PACIFIC_STUDY)
+    return cohort.load_impact(stored_loads(spark, base_dir), PACIFIC_STUDY)
 
 
 def load_impact_market_clock(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load summary with the window and event date read on each reading's market clock."""
-    return cohort.load_impact(_loads(spark, base_dir), MARKET_STUDY)
+    return cohort.load_impact(stored_loads(spark, base_dir), MARKET_STUDY)
 
 
 def nodal_impact_pacific_clock(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nodal summary (no geography) on the US/Pacific wall clock."""
-    return cohort.nodal_impact(_prices(spark, base_dir), PACIFIC_STUDY)
+    return cohort.nodal_impact(stored_prices(spark, base_dir), PACIFIC_STUDY)
 
 
 def nodal_impact_market_clock(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nodal summary (no geography) on each reading's market clock."""
-    return cohort.nodal_impact(_prices(spark, base_dir), MARKET_STUDY)
+    return cohort.nodal_impact(stored_prices(spark, base_dir), MARKET_STUDY)
 
 
 def load_impact_deduplicated(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load summary counting each delivered reading once."""
-    return cohort.load_impact(one_per_reading(_loads(spark, base_dir)))
+    return cohort.load_impact(one_per_reading(stored_loads(spark, base_dir)))
 
 
 def nodal_impact_deduplicated(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nodal summary (no geography) counting each delivered reading once."""
-    return cohort.nodal_impact(one_per_reading(_prices(spark, base_dir)))
+    return cohort.nodal_impact(one_per_reading(stored_prices(spark, base_dir)))
 
 
 def nodal_impact_by_market(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nodal summary kept apart per market, so a node id used in two markets is not pooled."""
-    out = cohort.nodal_impact(_prices(spark, base_dir), keys=("location", "market_region"))
+    out = cohort.nodal_impact(stored_prices(spark, base_dir), keys=("location", "market_region"))
     return out.select(*[c for c in out.columns if c != "market_region"], "market_region")
 
 
 def market_price_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per market, event versus baseline mean price over all window readings of all its nodes."""
-    state = cohort.cohort_state(_prices(spark, base_dir), ["market_region"], ["price"])
+    state = cohort.cohort_state(stored_prices(spark, base_dir), ["market_region"], ["price"])
     counted = state.withColumn("game_rows", F.col("game_price_n")).withColumn("baseline_rows", F.col("baseline_price_n"))
     return cohort.means_and_changes(counted, ["market_region"], ["price"], cohort.PRICE_NAMES,
                                     carry=["game_rows", "baseline_rows"])
@@ -113,7 +106,7 @@ def market_price_impact(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cohort_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per node, window rows in each cohort and whether the node is one-sided."""
-    w = cohort.windowed(_prices(spark, base_dir), keys=["location"])
+    w = cohort.windowed(stored_prices(spark, base_dir), keys=["location"])
     agg = w.groupBy("location").agg(*cohort.state_aggregates([]))
     return agg.select("location", "game_rows", "baseline_rows",
                       cohort.coverage_label(F.col("game_rows"), F.col("baseline_rows")).alias("coverage"))
@@ -121,7 +114,7 @@ def cohort_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def load_cohort_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per load entity, window rows in each cohort and whether it lacks the event day or baseline."""
-    w = cohort.windowed(_loads(spark, base_dir), keys=list(cohort.LOAD_KEYS))
+    w = cohort.windowed(stored_loads(spark, base_dir), keys=list(cohort.LOAD_KEYS))
     agg = w.groupBy(*cohort.LOAD_KEYS).agg(*cohort.state_aggregates([]))
     return agg.select(*cohort.LOAD_KEYS, "game_rows", "baseline_rows",
                       cohort.coverage_label(F.col("game_rows"), F.col("baseline_rows")).alias("coverage"))
@@ -142,7 +135,7 @@ def received_late(cutoff: str = LATE_CUTOFF):
 
 def late_arrival_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nodes whose event price shift changes once late files are included: before and after."""
-    state = cohort.restatement_state(_prices(spark, base_dir), received_late())
+    state = cohort.restatement_state(stored_prices(spark, base_dir), received_late())
     return cohort.restated_deltas(state)
 
 
@@ -155,7 +148,7 @@ def market_load_price_joint(spark: SparkSession, base_dir: str) -> DataFrame:
     system = load.where(F.col("entity_id") == F.concat(F.col("market_region"), F.lit("_SYSTEM_TOTAL"))).groupBy(
         "market_region").agg(F.first("load_delta_mw").alias("load_delta_mw"))
     load_markets = load.select("market_region").distinct()
-    nodes = cohort.nodal_impact_with_markets(_prices(spark, base_dir)).select(
+    nodes = cohort.nodal_impact_with_markets(stored_prices(spark, base_dir)).select(
         "price_delta", F.explode("markets").alias("market_region"))
     prices = nodes.groupBy("market_region").agg(
         F.avg("price_delta").alias("mean_price_delta"), F.count("price_delta").alias("n_nodes"))

@@ -11,13 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from gridimpact.operators import cohort
-from gridimpact.plans.impact import LATE_CUTOFF, _loads, _prices, received_late
+from gridimpact.plans.impact import LATE_CUTOFF, received_late
+from gridimpact.plans.inputs import stored_loads, stored_prices
 from gridimpact.session import fresh_dir
 from gridimpact.sources.store import SnapshotStore, add_rows
 from gridimpact.study import DEFAULT_STUDY, Study
 
 
-def merge_loads(store: SnapshotStore, readings: DataFrame, loads: Sequence[tuple[str, Column]],
+def mergestored_loads(store: SnapshotStore, readings: DataFrame, loads: Sequence[tuple[str, Column]],
                 keys: Sequence[str], measures: Sequence[str], study: Study = DEFAULT_STUDY) -> DataFrame:
     """Merge each (load id, row condition) of ``readings`` into ``store``; return the stored state."""
     combine = add_rows(keys, cohort.state_columns(measures))
@@ -26,7 +27,7 @@ def merge_loads(store: SnapshotStore, readings: DataFrame, loads: Sequence[tuple
     return store.read()
 
 
-def arrival_loads(cutoff: str = LATE_CUTOFF) -> list[tuple[str, Column]]:
+def arrivalstored_loads(cutoff: str = LATE_CUTOFF) -> list[tuple[str, Column]]:
     late = received_late(cutoff)
     return [(f"received-before-{cutoff}", ~late), (f"received-from-{cutoff}", late)]
 
@@ -34,12 +35,12 @@ def arrival_loads(cutoff: str = LATE_CUTOFF) -> list[tuple[str, Column]]:
 def incremental_load_impact_merge(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load summary kept as a stored state: early files first, late files merged in by entity."""
     store = SnapshotStore(spark, store_dir or fresh_dir(spark, "incremental_load_impact"))
-    state = merge_loads(store, _loads(spark, base_dir), arrival_loads(), cohort.LOAD_KEYS, cohort.LOAD_MEASURES)
+    state = mergestored_loads(store, stored_loads(spark, base_dir), arrivalstored_loads(), cohort.LOAD_KEYS, cohort.LOAD_MEASURES)
     return cohort.load_from_state(state)
 
 
 def incremental_nodal_impact_merge(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """Nodal summary kept as a stored state: early files first, late files merged in by node."""
     store = SnapshotStore(spark, store_dir or fresh_dir(spark, "incremental_nodal_impact"))
-    state = merge_loads(store, _prices(spark, base_dir), arrival_loads(), cohort.NODE_KEYS, cohort.PRICE_MEASURES)
+    state = mergestored_loads(store, stored_prices(spark, base_dir), arrivalstored_loads(), cohort.NODE_KEYS, cohort.PRICE_MEASURES)
     return cohort.nodal_from_state(state)

@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from gridimpact.functions.time import wall_date
 from gridimpact.operators import cohort, profiles
-from gridimpact.operators.readings import load_readings, price_readings
-from gridimpact.session import prepare
-from gridimpact.sources import tables
+from gridimpact.plans.inputs import stored_loads, stored_prices
 
 # Size of the distinct-count sketch as log2 of its buckets: about 0.8% relative standard error
 # at large counts, and small sets are kept exactly in the sketch's list mode.
@@ -19,44 +17,36 @@ QUANTILE_ACCURACY = 10_000
 TOP_K = 10
 
 
-def _prices(spark: SparkSession, base_dir: str) -> DataFrame:
-    prepare(spark)
-    return price_readings(tables.price_intervals(spark, base_dir))
-
-
-def _loads(spark: SparkSession, base_dir: str) -> DataFrame:
-    prepare(spark)
-    return load_readings(tables.load_intervals(spark, base_dir))
 
 
 def load_profile_by_slot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Event-day versus baseline load curve per entity and five-minute UTC slot."""
-    return profiles.slot_profile(_loads(spark, base_dir), list(cohort.LOAD_KEYS), "load_mw")
+    return profiles.slot_profile(stored_loads(spark, base_dir), list(cohort.LOAD_KEYS), "load_mw")
 
 
 def window_profile_by_slot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Event-day versus baseline price curve per market and five-minute UTC slot."""
-    return profiles.slot_profile(_prices(spark, base_dir), ["market_region"], "price")
+    return profiles.slot_profile(stored_prices(spark, base_dir), ["market_region"], "price")
 
 
 def daily_window_means(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per node and UTC date, the mean window price and the number of prices."""
-    return profiles.daily_window_means(_prices(spark, base_dir))
+    return profiles.daily_window_means(stored_prices(spark, base_dir))
 
 
 def event_day_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rank of the event day's mean window price among each node's days."""
-    return profiles.event_day_rank(profiles.daily_window_means(_prices(spark, base_dir)))
+    return profiles.event_day_rank(profiles.daily_window_means(stored_prices(spark, base_dir)))
 
 
 def all_dates_as_event(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every node and date: that date's window mean against all other dates pooled."""
-    return profiles.all_dates_as_event(profiles.daily_window_sums(_prices(spark, base_dir)))
+    return profiles.all_dates_as_event(profiles.daily_window_sums(stored_prices(spark, base_dir)))
 
 
 def approx_price_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median and 95th percentile of window prices per node and cohort."""
-    w = cohort.windowed(_prices(spark, base_dir), keys=["location"]).where(F.col("price").isNotNull())
+    w = cohort.windowed(stored_prices(spark, base_dir), keys=["location"]).where(F.col("price").isNotNull())
     q = F.percentile_approx("price", [0.5, 0.95], QUANTILE_ACCURACY)
     agg = w.groupBy("location", profiles.cohort_label().alias("cohort")).agg(
         F.count(F.lit(1)).alias("n"), q.alias("_q"))
@@ -69,7 +59,7 @@ def approx_distinct_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
     A mergeable HyperLogLog sketch per group: partial sketches combine map-side, so a day with
     a huge number of readings costs one small sketch per task.
     """
-    r = _prices(spark, base_dir).where(F.col("ts").isNotNull())
+    r = stored_prices(spark, base_dir).where(F.col("ts").isNotNull())
     sketch = F.hll_sketch_agg("location", DISTINCT_LG_K)
     return r.groupBy("market_region", wall_date(F.unix_micros("ts")).alias("utc_date")).agg(
         F.hll_sketch_estimate(sketch).cast("double").alias("approx_nodes"))
@@ -80,7 +70,7 @@ def top_price_shift_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
 
     A node belongs to every market among the files of its window rows.
     """
-    impact = cohort.nodal_impact_with_markets(_prices(spark, base_dir))
+    impact = cohort.nodal_impact_with_markets(stored_prices(spark, base_dir))
     shifts = impact.where(F.col("price_delta").isNotNull()).select(
         "location", "price_delta", F.explode("markets").alias("market_region"))
     up = profiles.top_k_per_group(

@@ -10,15 +10,11 @@ from gridimpact.functions.market import market_region, market_tz
 from gridimpact.functions.time import parse_instant, wall_clock
 from gridimpact.operators import quality
 from gridimpact.operators.geography import registry_conflicts as conflicts
-from gridimpact.operators.readings import price_readings
+from gridimpact.plans.inputs import stored_prices
 from gridimpact.session import output_dir, prepare
 from gridimpact.sources import tables
 
 
-def _prices(spark: SparkSession, base_dir: str) -> DataFrame:
-    prepare(spark)
-    return price_readings(tables.price_intervals(spark, base_dir))
-
 
 def duplicate_reading_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """reading_id values delivered more than once in the price table."""
@@ -29,7 +25,7 @@ def duplicate_reading_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def repeated_interval_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Node intervals delivered more than once, across files or as copies."""
-    return quality.repeated_intervals(_prices(spark, base_dir))
+    return quality.repeated_intervals(stored_prices(spark, base_dir))
 
 
 def price_component_check(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -55,17 +51,17 @@ def unparseable_time_quarantine(spark: SparkSession, base_dir: str) -> DataFrame
 
 def file_arrival_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per source file, the intervals it covers and how long after the last one it arrived."""
-    return quality.file_arrival_lag(_prices(spark, base_dir))
+    return quality.file_arrival_lag(stored_prices(spark, base_dir))
 
 
 def missing_interval_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per node and UTC date, expected window intervals against those delivered."""
-    return quality.window_completeness(_prices(spark, base_dir))
+    return quality.window_completeness(stored_prices(spark, base_dir))
 
 
 def window_reading_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per market and UTC date, readable readings, readings in the window and the cohort."""
-    return quality.window_reading_counts(_prices(spark, base_dir))
+    return quality.window_reading_counts(stored_prices(spark, base_dir))
 
 
 def source_file_markets(spark: SparkSession, base_dir: str) -> DataFrame:

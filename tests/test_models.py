@@ -13,6 +13,7 @@ from gridimpact.operators.clustering import shift_clusters
 from gridimpact.operators.counterfactual import counterfactual_departure
 from gridimpact.operators.resampling import bootstrap_shift
 from gridimpact.plans import impact, models, quality
+from gridimpact.plans.inputs import stored_loads, stored_prices
 from tests.frames import assert_same_rows, reference_sql, run_duckdb
 
 UTC = dt.timezone.utc
@@ -78,7 +79,7 @@ def test_bootstrap_point_estimate_and_interval(spark, data_root):
     boot = {r.location: r for r in models.bootstrap_delta_interval(spark, base).collect()}
     plain = {r.location: r for r in impact.nodal_impact_deduplicated(spark, base).collect()}
     summary = {r.location: r for r in cohort.nodal_impact(
-        impact._prices(spark, base)).collect()}
+        stored_prices(spark, base)).collect()}
     assert set(boot) == {k for k, v in summary.items() if v.game_price is not None or v.baseline_price is not None}
     for loc, r in boot.items():
         s = summary[loc]
@@ -149,7 +150,7 @@ def test_counterfactual_predicts_held_out_days(spark, data_root):
     from gridimpact.study import Study
 
     base = os.path.join(data_root, "sf0.1")
-    readings = impact._loads(spark, base).where(F.col("ts").isNotNull())
+    readings = stored_loads(spark, base).where(F.col("ts").isNotNull())
     day = wall_date(F.unix_micros("ts"))
     others = readings.where(day != F.lit(dt.date(2025, 10, 26)))
     days = sorted(r[0] for r in others.select(day.alias("d")).distinct().collect())
