@@ -56,10 +56,19 @@ def state_aggregates(measures: Sequence[str], flag: Column | None = None) -> lis
 
 
 def cohort_state(
-    readings: DataFrame, keys: Sequence[str], measures: Sequence[str], study: Study = DEFAULT_STUDY
+    readings: DataFrame, keys: Sequence[str], measures: Sequence[str], study: Study = DEFAULT_STUDY,
+    one_per: str | None = None,
 ) -> DataFrame:
-    """Window the readings and fold them into per-key cohort sums and counts."""
-    return windowed(readings, study, keys).groupBy(*keys).agg(*state_aggregates(measures))
+    """Window the readings and fold them into per-key cohort sums and counts.
+
+    ``one_per`` names a column whose repeated values are identical copies (a re-delivered
+    reading); only one row per value counts. Copies share their time and key, so they are
+    removed after the window filter, which shuffles only the window rows.
+    """
+    w = windowed(readings, study, keys)
+    if one_per:
+        w = w.dropDuplicates([one_per])
+    return w.groupBy(*keys).agg(*state_aggregates(measures))
 
 
 def merge_states(a: DataFrame, b: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -109,15 +118,16 @@ PRICE_MEASURES = ("price", "congestion", "loss")
 LOAD_MEASURES = ("load_mw",)
 
 
-def load_impact(readings: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+def load_impact(readings: DataFrame, study: Study = DEFAULT_STUDY, one_per: str | None = None) -> DataFrame:
     """Per (entity_id, market_region): game_load_mw, baseline_load_mw, load_delta_mw, load_pct_change."""
-    state = cohort_state(readings, LOAD_KEYS, ["load_mw"], study)
+    state = cohort_state(readings, LOAD_KEYS, ["load_mw"], study, one_per)
     return means_and_changes(state, LOAD_KEYS, ["load_mw"], LOAD_NAMES)
 
 
-def nodal_impact(readings: DataFrame, study: Study = DEFAULT_STUDY, keys: Sequence[str] = NODE_KEYS) -> DataFrame:
+def nodal_impact(readings: DataFrame, study: Study = DEFAULT_STUDY, keys: Sequence[str] = NODE_KEYS,
+                 one_per: str | None = None) -> DataFrame:
     """Per node: game, baseline, delta and percent change of price, congestion and loss."""
-    state = cohort_state(readings, keys, PRICE_MEASURES, study)
+    state = cohort_state(readings, keys, PRICE_MEASURES, study, one_per)
     return means_and_changes(state, keys, PRICE_MEASURES, PRICE_NAMES)
 
 

@@ -1,11 +1,11 @@
 """Spike-resistant baselines by repeated three-sigma clipping.
 
 Each pass computes every node's mean and population standard deviation over the values it
-still keeps (one aggregate with map-side combining), tags values farther than three sigma,
-and drops them. Passes repeat until no node drops anything. The per-node statistics are
-joined back with a size-checked broadcast, never a window over a node's rows, so a hub node
-holding a large share of all readings is spread over every task. Each pass's kept values are
-checkpointed to the shared checkpoint folder, which cuts the lineage between passes.
+still keeps (one aggregate with map-side combining) and drops values farther than three sigma.
+Passes repeat until no node drops anything. Per-node state is joined to the values with a
+size-checked broadcast, never a window over a node's rows, so a hub node holding a large share
+of all readings is spread over every task. The per-node state is checkpointed after each pass
+to the shared checkpoint folder, which keeps the lineage short.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gridimpact.session import bounded_broadcast, checkpoint_root
 
 SIGMAS = 3.0
+_PASSES = "array<struct<mu:double,limit:double>>"
 # Largest per-node statistics table shipped to every task instead of shuffled.
 STATS_BROADCAST_ROWS = 500_000
 # Safety stop: clipping removes at least one value per pass, so it always ends; this only
@@ -24,40 +25,62 @@ MAX_PASSES = 1000
 
 
 def sigma_clip(values: DataFrame, key: str = "location", value: str = "value", sigmas: float = SIGMAS) -> DataFrame:
-    """Per key: final mean, kept and removed counts, and the passes that removed something."""
+    """Per key: final mean, kept and removed counts, and the passes that removed something.
+
+    A value survives a pass when |x - mu| <= sigmas * sigma for that pass's statistics of its
+    key (a zero sigma means all values are equal, and nothing is removed). The kept set after
+    any number of passes is the input filtered by every earlier pass, so only the short per-key
+    list of (mu, limit) is carried between passes: the values are checkpointed once and read
+    once per pass, never rewritten. A key has settled when a pass keeps as many values as the
+    one before; settled keys drop out of later passes.
+    """
     spark = values.sparkSession
     checkpoint_root(spark)
-    kept = values.select(key, value).where(F.col(value).isNotNull()).checkpoint()
-    initial = kept.groupBy(key).agg(F.count(F.lit(1)).alias("n0"))
-    use_broadcast = None
-    removals = []
-    for pass_no in range(1, MAX_PASSES + 1):
-        stats = kept.groupBy(key).agg(F.avg(value).alias("mu"), F.stddev_pop(value).alias("sigma"))
-        if use_broadcast is None:
-            use_broadcast = stats is not bounded_broadcast(stats, STATS_BROADCAST_ROWS)
-        side = F.broadcast(stats) if use_broadcast else stats
-        tagged = (
-            kept.join(side, key)
-            .withColumn("_out", F.abs(F.col(value) - F.col("mu")) > F.lit(sigmas) * F.col("sigma"))
-            .checkpoint()
+    data = values.select(key, value).where(F.col(value).isNotNull()).checkpoint()
+    state = (
+        data.groupBy(key)
+        .agg(F.count(F.lit(1)).alias("n0"))
+        .select(
+            key,
+            "n0",
+            F.lit(None).cast("long").alias("n_prev"),
+            F.array().cast(_PASSES).alias("passes"),
+            F.lit(False).alias("done"),
+            F.lit(None).cast("double").alias("baseline_mean"),
+            F.lit(None).cast("long").alias("kept"),
         )
-        dropped = tagged.where("_out").groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-        if dropped.limit(1).count() == 0:
-            final = tagged.groupBy(key).agg(F.first("mu").alias("mu"))
+        .checkpoint()
+    )
+    use_broadcast = state is not bounded_broadcast(state, STATS_BROADCAST_ROWS)
+    for _ in range(MAX_PASSES):
+        open_keys = state.where(~F.col("done")).select(key, "passes")
+        if open_keys.limit(1).count() == 0:
             break
-        removals.append(dropped.select(key, F.lit(pass_no).alias("pass_no")))
-        kept = tagged.where(~F.col("_out")).select(key, value)
+        side = F.broadcast(open_keys) if use_broadcast else open_keys
+        x = F.col(value)
+        kept = data.join(side, key).where(
+            F.forall("passes", lambda p: (p["limit"] == 0) | (F.abs(x - p["mu"]) <= p["limit"])))
+        stats = kept.groupBy(key).agg(
+            F.avg(value).alias("mu"), F.stddev_pop(value).alias("sigma"), F.count(F.lit(1)).alias("n"))
+        merged = state.join(stats, key, "left")
+        done = F.col("done")
+        settled = ~done & F.coalesce(F.col("n") == F.col("n_prev"), F.lit(False))
+        new_pass = F.array(F.struct(F.col("mu").alias("mu"), (F.lit(sigmas) * F.col("sigma")).alias("limit")))
+        state = merged.select(
+            key,
+            "n0",
+            F.when(done, F.col("n_prev")).otherwise(F.col("n")).alias("n_prev"),
+            F.when(done | settled, F.col("passes")).otherwise(F.concat("passes", new_pass)).alias("passes"),
+            (done | settled).alias("done"),
+            F.when(settled, F.col("mu")).otherwise(F.col("baseline_mean")).alias("baseline_mean"),
+            F.when(settled, F.col("n")).otherwise(F.col("kept")).alias("kept"),
+        ).checkpoint()
     else:
         raise RuntimeError("sigma clipping did not settle")
-    kept_n = kept.groupBy(key).agg(F.count(F.lit(1)).alias("kept"))
-    out = initial.join(final.select(key, F.col("mu").alias("baseline_mean")), key).join(kept_n, key)
-    out = out.withColumn("removed", F.col("n0") - F.col("kept"))
-    if removals:
-        passes = removals[0]
-        for more in removals[1:]:
-            passes = passes.unionByName(more)
-        out = out.join(passes.groupBy(key).agg(F.count(F.lit(1)).alias("rounds")), key, "left")
-    else:
-        out = out.withColumn("rounds", F.lit(0))
-    return out.select(key, "baseline_mean", "kept", "removed",
-                      F.coalesce(F.col("rounds"), F.lit(0)).cast("int").alias("rounds"))
+    return state.select(
+        key,
+        "baseline_mean",
+        "kept",
+        (F.col("n0") - F.col("kept")).alias("removed"),
+        (F.size("passes") - 1).cast("int").alias("rounds"),
+    )

@@ -11,7 +11,6 @@ from gridimpact.functions.numbers import nan_to_null
 from gridimpact.functions.time import parse_instant
 from gridimpact.operators import cohort
 from gridimpact.operators.geography import attach_geography
-from gridimpact.operators.readings import one_per_reading
 from gridimpact.plans.inputs import stored_loads, stored_prices
 from gridimpact.session import output_dir, prepare
 from gridimpact.sources import tables
@@ -82,12 +81,12 @@ def nodal_impact_market_clock(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def load_impact_deduplicated(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load summary counting each delivered reading once."""
-    return cohort.load_impact(one_per_reading(stored_loads(spark, base_dir)))
+    return cohort.load_impact(stored_loads(spark, base_dir), one_per="reading_id")
 
 
 def nodal_impact_deduplicated(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nodal summary (no geography) counting each delivered reading once."""
-    return cohort.nodal_impact(one_per_reading(stored_prices(spark, base_dir)))
+    return cohort.nodal_impact(stored_prices(spark, base_dir), one_per="reading_id")
 
 
 def nodal_impact_by_market(spark: SparkSession, base_dir: str) -> DataFrame:
