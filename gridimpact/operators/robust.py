@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridimpact.session import bounded_broadcast, checkpoint_root
+from gridimpact.session import bounded_broadcast, cut_lineage
 
 SIGMAS = 3.0
 _PASSES = "array<struct<mu:double,limit:double>>"
@@ -34,10 +34,8 @@ def sigma_clip(values: DataFrame, key: str = "location", value: str = "value", s
     once per pass, never rewritten. A key has settled when a pass keeps as many values as the
     one before; settled keys drop out of later passes.
     """
-    spark = values.sparkSession
-    checkpoint_root(spark)
-    data = values.select(key, value).where(F.col(value).isNotNull()).checkpoint()
-    state = (
+    data = cut_lineage(values.select(key, value).where(F.col(value).isNotNull()))
+    state = cut_lineage(
         data.groupBy(key)
         .agg(F.count(F.lit(1)).alias("n0"))
         .select(
@@ -49,7 +47,6 @@ def sigma_clip(values: DataFrame, key: str = "location", value: str = "value", s
             F.lit(None).cast("double").alias("baseline_mean"),
             F.lit(None).cast("long").alias("kept"),
         )
-        .checkpoint()
     )
     use_broadcast = state is not bounded_broadcast(state, STATS_BROADCAST_ROWS)
     for _ in range(MAX_PASSES):
@@ -66,7 +63,7 @@ def sigma_clip(values: DataFrame, key: str = "location", value: str = "value", s
         done = F.col("done")
         settled = ~done & F.coalesce(F.col("n") == F.col("n_prev"), F.lit(False))
         new_pass = F.array(F.struct(F.col("mu").alias("mu"), (F.lit(sigmas) * F.col("sigma")).alias("limit")))
-        state = merged.select(
+        state = cut_lineage(merged.select(
             key,
             "n0",
             F.when(done, F.col("n_prev")).otherwise(F.col("n")).alias("n_prev"),
@@ -74,7 +71,7 @@ def sigma_clip(values: DataFrame, key: str = "location", value: str = "value", s
             (done | settled).alias("done"),
             F.when(settled, F.col("mu")).otherwise(F.col("baseline_mean")).alias("baseline_mean"),
             F.when(settled, F.col("n")).otherwise(F.col("kept")).alias("kept"),
-        ).checkpoint()
+        ))
     else:
         raise RuntimeError("sigma clipping did not settle")
     return state.select(

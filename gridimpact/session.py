@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,3 +53,17 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
 def output_dir(spark: SparkSession, name: str) -> str:
     """The stable output folder of a named job below the checkpoint root; reruns overwrite it."""
     return f"{checkpoint_root(spark)}/gridimpact/output/{name}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared checkpoint folder, computing it only once.
+
+    A reliable checkpoint writes its files in a second job; keeping the frame while that job
+    runs saves recomputing the whole lineage for it.
+    """
+    checkpoint_root(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
