@@ -1,22 +1,23 @@
 """Event-versus-baseline summaries maintained by Structured Streaming.
 
 The stream keeps per-key cohort sums and counts as aggregation state in its checkpoint. Every
-micro-batch publishes the keys it changed (update mode) into a snapshot store, keyed by the
-epoch id, so a restart that replays an epoch never counts it twice. There is no watermark:
-files that arrive late, however late, still land in the right cohort.
+micro-batch publishes the keys it changed (update mode) as one partition ``epoch=<id>`` of an
+updates table, written with dynamic partition overwrite: a restart that replays an epoch
+rewrites that epoch's partition instead of adding to it, so nothing is counted twice. The
+current summary is, per key, its row from the latest epoch. There is no watermark: files that
+arrive late, however late, still land in the right cohort, and the state stays one row per key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridimpact.operators import cohort
 from gridimpact.operators.readings import load_readings, price_readings
-from gridimpact.sources.store import SnapshotStore, replace_rows
 from gridimpact.sources.tables import LOAD_SCHEMA, PRICE_SCHEMA
 from gridimpact.study import DEFAULT_STUDY, Study
 
@@ -29,20 +30,19 @@ def read_arrivals(spark: SparkSession, landing_dir: str, schema, files_per_batch
     return reader.parquet(landing_dir)
 
 
-def start_impact_stream(readings: DataFrame, keys: Sequence[str], measures: Sequence[str], store: SnapshotStore,
+def start_impact_stream(readings: DataFrame, keys: Sequence[str], measures: Sequence[str], updates_dir: str,
                         checkpoint_dir: str, study: Study = DEFAULT_STUDY, name: str | None = None) -> StreamingQuery:
-    """Start the stateful aggregation; each epoch upserts its changed keys into ``store``."""
+    """Start the stateful aggregation; each epoch writes its changed keys under ``updates_dir``."""
     state = cohort.cohort_state(readings, keys, measures, study)
-    combine = replace_rows(keys)
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        # The upsert reads the batch twice (keys to replace, rows to add); keep it so the
-        # micro-batch runs once.
-        batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            store.merge(f"epoch-{epoch_id:012d}", batch, combine)
-        finally:
-            batch.unpersist()
+        (
+            batch.withColumn("epoch", F.lit(epoch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("epoch")
+            .parquet(updates_dir)
+        )
 
     writer = (
         state.writeStream.outputMode("update")
@@ -54,23 +54,29 @@ def start_impact_stream(readings: DataFrame, keys: Sequence[str], measures: Sequ
     return writer.start()
 
 
-def start_nodal_stream(spark: SparkSession, landing_dir: str, store: SnapshotStore, checkpoint_dir: str,
+def latest_rows(spark: SparkSession, updates_dir: str, keys: Sequence[str]) -> DataFrame:
+    """Per key, its row from the latest epoch that changed it."""
+    updates = spark.read.parquet(updates_dir)
+    values = [c for c in updates.columns if c not in (*keys, "epoch")]
+    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("_row"))
+    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+
+
+def start_nodal_stream(spark: SparkSession, landing_dir: str, updates_dir: str, checkpoint_dir: str,
                        study: Study = DEFAULT_STUDY) -> StreamingQuery:
     readings = price_readings(read_arrivals(spark, landing_dir, PRICE_SCHEMA))
-    return start_impact_stream(readings, cohort.NODE_KEYS, cohort.PRICE_MEASURES, store, checkpoint_dir, study)
+    return start_impact_stream(readings, cohort.NODE_KEYS, cohort.PRICE_MEASURES, updates_dir, checkpoint_dir, study)
 
 
-def start_load_stream(spark: SparkSession, landing_dir: str, store: SnapshotStore, checkpoint_dir: str,
+def start_load_stream(spark: SparkSession, landing_dir: str, updates_dir: str, checkpoint_dir: str,
                       study: Study = DEFAULT_STUDY) -> StreamingQuery:
     readings = load_readings(read_arrivals(spark, landing_dir, LOAD_SCHEMA))
-    return start_impact_stream(readings, cohort.LOAD_KEYS, cohort.LOAD_MEASURES, store, checkpoint_dir, study)
+    return start_impact_stream(readings, cohort.LOAD_KEYS, cohort.LOAD_MEASURES, updates_dir, checkpoint_dir, study)
 
 
-def nodal_summary_from_store(store: SnapshotStore) -> DataFrame | None:
-    state = store.read()
-    return None if state is None else cohort.nodal_from_state(state)
+def nodal_summary_from_updates(spark: SparkSession, updates_dir: str) -> DataFrame:
+    return cohort.nodal_from_state(latest_rows(spark, updates_dir, cohort.NODE_KEYS))
 
 
-def load_summary_from_store(store: SnapshotStore) -> DataFrame | None:
-    state = store.read()
-    return None if state is None else cohort.load_from_state(state)
+def load_summary_from_updates(spark: SparkSession, updates_dir: str) -> DataFrame:
+    return cohort.load_from_state(latest_rows(spark, updates_dir, cohort.LOAD_KEYS))
