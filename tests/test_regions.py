@@ -69,3 +69,20 @@ def test_price_shift_components_match_reference_sql(spark, data_root):
     got = impact.price_shift_components(spark, base).toPandas()
     want = run_duckdb(base, reference_sql(impact.__name__, "price_shift_components"))
     assert_same_rows(got, want, key=["location"], rel=1e-7)
+
+
+def test_region_defaults_fill_only_missing_regions(spark):
+    from gridimpact.operators.regions import region_load_comparison
+
+    summary = spark.createDataFrame(
+        [("Z1", "CAISO", 100.0, 90.0, 10.0, 11.1), ("A0", "California ISO", None, 80.0, None, None)],
+        "entity_id string, market_region string, game_load_mw double, baseline_load_mw double, "
+        "load_delta_mw double, load_pct_change double")
+    plain = {r.us_state: r for r in region_load_comparison(spark, summary).collect()}
+    assert plain["California"].load_delta is None and plain["California"].base_load_fmt == "80"
+    assert plain["Texas"].load_delta is None
+    filled = {r.us_state: r for r in region_load_comparison(
+        spark, summary, defaults={"California": (1.0, 2.0, 3.0), "Texas": (-5.0, 10.0, 12.0)}).collect()}
+    assert filled["California"].load_delta is None
+    assert (filled["Texas"].load_delta, filled["Texas"].game_height, filled["Texas"].total_stacked_height) == (
+        -5.0, 100.0, 120.0)
