@@ -71,19 +71,6 @@ def cohort_state(
     return w.groupBy(*keys).agg(*state_aggregates(measures))
 
 
-def merge_states(a: DataFrame, b: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Add two cohort states key by key (a full outer merge of sums and counts)."""
-    cols = state_columns(measures)
-    both = a.select(*keys, *cols).unionByName(b.select(*keys, *cols))
-    return both.groupBy(*keys).agg(*[_sum_keep_null(c) for c in cols])
-
-
-def _sum_keep_null(c: str) -> Column:
-    if c.endswith("_sum"):
-        return F.sum(c).alias(c)
-    return F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
-
-
 def means_and_changes(
     state: DataFrame,
     keys: Sequence[str],

@@ -51,7 +51,3 @@ def load_readings(intervals: DataFrame) -> DataFrame:
         nan_to_null("load").alias("load_mw"),
     )
 
-
-def one_per_reading(readings: DataFrame) -> DataFrame:
-    """Keep one row per reading_id; re-delivered copies of a reading are identical rows."""
-    return readings.dropDuplicates(["reading_id"])

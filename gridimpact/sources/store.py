@@ -34,16 +34,6 @@ def add_rows(keys: Sequence[str], columns: Sequence[str]) -> Combine:
     return combine
 
 
-def replace_rows(keys: Sequence[str]) -> Combine:
-    """Merge by key, the batch's row replacing the stored one."""
-
-    def combine(current: DataFrame, batch: DataFrame) -> DataFrame:
-        kept = current.join(batch.select(*keys), list(keys), "left_anti")
-        return kept.unionByName(batch.select(*current.columns))
-
-    return combine
-
-
 class SnapshotStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
