@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridimpact.functions.time import in_window, wall_date
+from gridimpact.session import bounded_broadcast, cut_lineage
 from gridimpact.study import DEFAULT_STUDY, Study
 
 MICROS_PER_HOUR = 3_600_000_000
+# Largest table of repeated (node, instant) keys shipped to every task instead of shuffled.
+REPEATED_BROADCAST_ROWS = 2_000_000
 # Tolerance for an LMP to count as the sum of its components, $/MWh.
 COMPONENT_TOLERANCE = 0.0001
 
@@ -31,18 +34,25 @@ def duplicate_readings(intervals: DataFrame) -> DataFrame:
 
 
 def repeated_intervals(readings: DataFrame) -> DataFrame:
-    """(location, instant) delivered at least twice, and whether the delivered prices agree."""
-    return (
-        readings.where(F.col("location").isNotNull() & F.col("ts").isNotNull())
-        .groupBy("location", F.col("ts").alias("ts_utc"))
-        .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count_distinct("source_file").alias("n_files"),
-            F.count_distinct("price").alias("n_prices"),
-            F.min("price").alias("min_price"),
-            F.max("price").alias("max_price"),
-        )
-        .where(F.col("n_rows") >= 2)
+    """(location, instant) delivered at least twice, and whether the delivered prices agree.
+
+    Most intervals arrive once, so the keys delivered more than once are found first (a count
+    with map-side combining) and the distinct counts run only on their rows. The key table is
+    checkpointed once and broadcast to the semi-join when its size is checked to be small.
+    """
+    valid = readings.where(F.col("location").isNotNull() & F.col("ts").isNotNull()).select(
+        "location", "ts", "source_file", "price")
+    repeated = cut_lineage(
+        valid.groupBy("location", "ts").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
+        .select("location", "ts")
+    )
+    subset = valid.join(bounded_broadcast(repeated, REPEATED_BROADCAST_ROWS), ["location", "ts"], "left_semi")
+    return subset.groupBy("location", F.col("ts").alias("ts_utc")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct("source_file").alias("n_files"),
+        F.count_distinct("price").alias("n_prices"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
     )
 
 
