@@ -72,6 +72,7 @@ def optional_table(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 REGISTRY_SCHEMA = "node_id string, us_state string, latitude double, longitude double"
+PLACES_SCHEMA = "location string, city string, us_state string, latitude double, longitude double"
 
 
 def read_registry(spark: SparkSession, path: str) -> DataFrame:
