@@ -1,9 +1,10 @@
 """Event-versus-baseline cohort means.
 
 Splitting windowed readings into an event cohort and a baseline cohort, averaging each per key
-and outer-joining the two is one conditional aggregate here: a single scan and a single shuffle, with map-side partial aggregation that absorbs hot keys (hubs and
-system totals). The aggregate state is plain sums and counts, so it can also be merged
-incrementally or maintained by a stream.
+and outer-joining the two is one conditional aggregate here: a single scan and a single
+shuffle, with map-side partial aggregation that absorbs hot keys (hubs and system totals). The
+aggregate state is plain sums and counts, so it can also be merged incrementally or maintained
+by a stream.
 """
 
 from __future__ import annotations

@@ -98,7 +98,7 @@ def nodal_impact_by_market(spark: SparkSession, base_dir: str) -> DataFrame:
 def market_price_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per market, event versus baseline mean price over all window readings of all its nodes."""
     state = cohort.cohort_state(stored_prices(spark, base_dir), ["market_region"], ["price"])
-    counted = state.withColumn("game_rows", F.col("game_price_n")).withColumn("baseline_rows", F.col("baseline_price_n"))
+    counted = state.withColumns({"game_rows": F.col("game_price_n"), "baseline_rows": F.col("baseline_price_n")})
     return cohort.means_and_changes(counted, ["market_region"], ["price"], cohort.PRICE_NAMES,
                                     carry=["game_rows", "baseline_rows"])
 

@@ -18,7 +18,7 @@ from gridimpact.sources.store import SnapshotStore, add_rows
 from gridimpact.study import DEFAULT_STUDY, Study
 
 
-def mergestored_loads(store: SnapshotStore, readings: DataFrame, loads: Sequence[tuple[str, Column]],
+def merge_loads(store: SnapshotStore, readings: DataFrame, loads: Sequence[tuple[str, Column]],
                 keys: Sequence[str], measures: Sequence[str], study: Study = DEFAULT_STUDY) -> DataFrame:
     """Merge each (load id, row condition) of ``readings`` into ``store``; return the stored state."""
     combine = add_rows(keys, cohort.state_columns(measures))
@@ -27,7 +27,7 @@ def mergestored_loads(store: SnapshotStore, readings: DataFrame, loads: Sequence
     return store.read()
 
 
-def arrivalstored_loads(cutoff: str = LATE_CUTOFF) -> list[tuple[str, Column]]:
+def arrival_loads(cutoff: str = LATE_CUTOFF) -> list[tuple[str, Column]]:
     late = received_late(cutoff)
     return [(f"received-before-{cutoff}", ~late), (f"received-from-{cutoff}", late)]
 
@@ -35,12 +35,14 @@ def arrivalstored_loads(cutoff: str = LATE_CUTOFF) -> list[tuple[str, Column]]:
 def incremental_load_impact_merge(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load summary kept as a stored state: early files first, late files merged in by entity."""
     store = SnapshotStore(spark, store_dir or fresh_dir(spark, "incremental_load_impact"))
-    state = mergestored_loads(store, stored_loads(spark, base_dir), arrivalstored_loads(), cohort.LOAD_KEYS, cohort.LOAD_MEASURES)
+    readings = stored_loads(spark, base_dir)
+    state = merge_loads(store, readings, arrival_loads(), cohort.LOAD_KEYS, cohort.LOAD_MEASURES)
     return cohort.load_from_state(state)
 
 
 def incremental_nodal_impact_merge(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """Nodal summary kept as a stored state: early files first, late files merged in by node."""
     store = SnapshotStore(spark, store_dir or fresh_dir(spark, "incremental_nodal_impact"))
-    state = mergestored_loads(store, stored_prices(spark, base_dir), arrivalstored_loads(), cohort.NODE_KEYS, cohort.PRICE_MEASURES)
+    readings = stored_prices(spark, base_dir)
+    state = merge_loads(store, readings, arrival_loads(), cohort.NODE_KEYS, cohort.PRICE_MEASURES)
     return cohort.nodal_from_state(state)
