@@ -31,8 +31,16 @@ def read_arrivals(spark: SparkSession, landing_dir: str, schema, files_per_batch
 
 
 def start_impact_stream(readings: DataFrame, keys: Sequence[str], measures: Sequence[str], updates_dir: str,
-                        checkpoint_dir: str, study: Study = DEFAULT_STUDY, name: str | None = None) -> StreamingQuery:
-    """Start the stateful aggregation; each epoch writes its changed keys under ``updates_dir``."""
+                        checkpoint_dir: str, study: Study = DEFAULT_STUDY, name: str | None = None,
+                        state_partitions: int | None = None) -> StreamingQuery:
+    """Start the stateful aggregation; each epoch writes its changed keys under ``updates_dir``.
+
+    ``state_partitions`` sets how many partitions hold the aggregation state (default: the
+    cluster's parallelism). A stream fixes it at its first start and keeps it in its checkpoint;
+    restarts reuse the stored value.
+    """
+    spark = readings.sparkSession
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
     state = cohort.cohort_state(readings, keys, measures, study)
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
@@ -51,7 +59,12 @@ def start_impact_stream(readings: DataFrame, keys: Sequence[str], measures: Sequ
     )
     if name:
         writer = writer.queryName(name)
-    return writer.start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def latest_rows(spark: SparkSession, updates_dir: str, keys: Sequence[str]) -> DataFrame:
