@@ -64,8 +64,9 @@ def test_layer_documents_set_properties_and_keep_others(spark, data_root):
         assert (doc["geometry"] or {}).get("type") == expected.geometry_type
 
 
-def test_price_shift_components_match_reference_sql(spark, data_root):
-    base = os.path.join(data_root, "sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_price_shift_components_match_reference_sql(spark, data_root, scale):
+    base = os.path.join(data_root, scale)
     got = impact.price_shift_components(spark, base).toPandas()
     want = run_duckdb(base, reference_sql(impact.__name__, "price_shift_components"))
     assert_same_rows(got, want, key=["location"], rel=1e-7)
