@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
 
 from gridimpact.llm.text import chunks
 from gridimpact.session import cut_lineage
@@ -28,7 +29,7 @@ LEAST_SLOTS = 1 << 16
 _GROUP = 10_000
 
 
-@F.arrow_udf("long")
+@F.arrow_udf(LongType())
 def count_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Number of words of each text; 0 for null."""
     for column in batches:
@@ -36,7 +37,7 @@ def count_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array(np.concatenate([np.zeros(0, np.int64), *counts]))
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def cut_words(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """The part of each text from its ``start``-th word on (counted from 0), ``count`` words long."""
     for column, start, count in batches:
