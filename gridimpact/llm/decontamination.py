@@ -1,7 +1,7 @@
 """Find benchmark questions in documents, also with their numbers, names and units changed.
 
-Words become templates: a number, a unit after a number, and a capitalised word inside a sentence
-turn into typed placeholders. Windows of template words are hash-joined with those of the
+Words become templates: a number, a unit after a number, and a capitalised word (a name, or the
+start of a sentence) turn into typed placeholders. Windows of template words are hash-joined with those of the
 benchmark. A match counts if the placeholders fit one consistent change: wherever the question
 repeats a value, the document repeats one too.
 
@@ -14,10 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridimpact.session import bounded_broadcast
+from gridimpact.session import bounded_broadcast, cut_lineage
 
-WINDOW = 10
-STRIDE = 4
+WINDOW = 9
+STRIDE = 5
 BROADCAST_WINDOWS = 500_000
 BROADCAST_IDS = 5_000_000
 
@@ -33,51 +33,62 @@ UNITS = [
 NAME, NUMBER, UNIT = "\u0001", "\u0002", "\u0003"
 
 
-def _windows(rows: DataFrame, text: Column, stride: int) -> DataFrame:
-    """``rows`` (without text) for each window: ``at``, template ``hash``, its ``words`` and which are ``slots``."""
-    # A capitalised word behind a small letter, comma or semicolon and a space is a name.
-    marked = F.regexp_replace(F.coalesce(text, F.lit("")), r"([a-zß-öø-ÿ,;] )(\p{Lu}\p{Ll})", f"$1{NAME}$2")
-    # Dots and commas stay inside numbers.
-    words = F.split(marked, rf"(?:[^\p{{L}}\p{{N}}{NAME}.,]|[.,](?!\p{{N}}))+")
+def _is_small(word: Column) -> Column:
+    """Whether a word starts with a small letter."""
+    return (word >= "a") & ~word.between("\u00c0", "\u00df")
 
-    def template(word: Column, i: Column) -> Column:
-        low = F.lower(word)
-        first = F.substring(word, 1, 1)
-        after_number = F.substring(F.get("_words", i - 1), 1, 1).between("0", "9")
-        return F.when(first == NAME, NAME).when(first.between("0", "9"), NUMBER).when(low.isin(UNITS) & after_number, UNIT).otherwise(low)
 
-    kept = rows.columns
-    split = rows.select(*(c for c in kept if c != "_text"), words.alias("_words"))
-    both = split.withColumn("_template", F.transform("_words", template))
-    starts = F.when(F.size("_words") >= WINDOW, F.sequence(F.lit(0), F.size("_words") - WINDOW, F.lit(stride)))
+def _template(word: Column, i: Column) -> Column:
+    """A word in small letters, or the placeholder of its type. Words all in capitals are no names."""
+    unit = word.isin(UNITS) & (F.get("_words", i - 1) < ":")
+    name = _is_small(F.substring(word, 2, 1))
+    return F.when(_is_small(word), F.when(unit, UNIT).otherwise(word)).when(word < ":", NUMBER).when(name, NAME).otherwise(F.lower(word))
 
-    def window(at: Column) -> Column:
-        return F.struct(at.alias("at"), F.xxhash64(F.slice("_template", at + 1, WINDOW)).alias("hash"), F.slice("_words", at + 1, WINDOW).alias("words"))
 
-    return both.select(*(c for c in kept if c != "_text"), F.inline(F.transform(starts, window)))
+def _templates(rows: DataFrame) -> DataFrame:
+    """``rows`` with their ``_text`` as ``_words`` and ``_template``."""
+    # Dots and commas between digits belong to the number.
+    words = F.split(F.concat("_text", F.lit(" ")), r"[.,]*[\s\p{Punct}&&[^.,]]+")
+    return rows.withColumn("_words", words).drop("_text").withColumn("_template", F.transform("_words", _template))
 
 
+def _hash(at: Column) -> Column:
+    return F.xxhash64(F.slice("_template", at + 1, WINDOW))
+
+
+def _starts(stride: int) -> Column:
+    return F.when(F.size("_words") >= WINDOW, F.sequence(F.lit(0), F.size("_words") - WINDOW, F.lit(stride)))
+
+
+def _windows(rows: DataFrame, stride: int) -> DataFrame:
+    """A row for each window: where it starts (``at``), its template's ``hash`` and its ``words``."""
+    window = F.transform(_starts(stride), lambda at: F.struct(at.alias("at"), _hash(at).alias("hash"), F.slice("_words", at + 1, WINDOW).alias("words")))
+    split = _templates(rows)
+    return split.select(*(c for c in rows.columns if c != "_text"), F.inline(window))
+
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """One row for each document and benchmark item that share a passage.
 
     Returns the document's id, the item's id, ``n_windows`` that match, ``first_word`` (number of
     the first matching word in the document) and ``changed`` (whether a value differs). Passages
-    of 13 words or more are found; items of under ten words and windows that are mostly
+    of 13 words or more are found; items of under nine words and windows that are mostly
     placeholders match nothing. Null and empty texts match nothing. Ids may be of any type.
     """
-    items = _windows(benchmark.select(F.col(item_col).alias("_item"), F.col(item_text_col).alias("_text")), F.col("_text"), 1)
-    texts = _windows(docs.select(F.col(id_col).alias("_doc"), F.col(text_col).alias("_text")), F.col("_text"), STRIDE)
-
-    def literal(word: Column) -> Column:
-        return ~F.substring(word, 1, 1).between("0", "9") & ~word.startswith(NAME)
-
-    telling = items.where(F.size(F.filter("words", literal)) * 2 >= WINDOW).distinct()
-    telling = telling.select("_item", F.col("at").alias("_item_at"), "hash", F.col("words").alias("_item_words"))
-    matched = texts.join(bounded_broadcast(telling, BROADCAST_WINDOWS), "hash")
+    items = benchmark.select(F.col(item_col).alias("_item"), F.col(item_text_col).alias("_text"))
+    # In small letters too, as texts all in capitals show no names.
+    items = _windows(items.unionAll(items.withColumn("_text", F.lower("_text"))), 1)
+    texts = docs.select(F.col(id_col).alias("_doc"), F.col(text_col).alias("_text"))
+    telling = items.where(F.size(F.filter("words", _is_small)) * 2 >= WINDOW).dropDuplicates(["_item", "at", "hash"])
+    telling = cut_lineage(telling.select("_item", F.col("at").alias("_item_at"), "hash", F.col("words").alias("_item_words")))
+    # First only the hashes of all texts; words are compared in the few texts that share one.
+    hashes = _templates(texts).select("_doc", F.explode(F.transform(_starts(STRIDE), _hash)).alias("hash"))
+    hits = cut_lineage(hashes.join(bounded_broadcast(telling.select("hash").distinct(), BROADCAST_WINDOWS), "hash", "left_semi").select("_doc").distinct())
+    suspects = texts.join(bounded_broadcast(hits, BROADCAST_IDS), "_doc", "left_semi")
+    matched = _windows(suspects, STRIDE).join(bounded_broadcast(telling, BROADCAST_WINDOWS), "hash")
     pairs = F.arrays_zip(F.col("_item_words").alias("item"), F.col("words").alias("doc"))
     differing = F.filter(pairs, lambda p: F.lower(p["item"]) != F.lower(p["doc"]))
-    slots = F.filter(pairs, lambda p: ~literal(p["item"]) | (F.lower(p["item"]) != F.lower(p["doc"])))
+    slots = F.filter(pairs, lambda p: ~_is_small(p["item"]) | (F.lower(p["item"]) != F.lower(p["doc"])))
     # All windows of one copy of an item lie at the same distance; an item's length bounds them.
     copies = (
         matched.select("_doc", "_item", "at", (F.col("at") - F.col("_item_at")).alias("shift"), slots.alias("slots"), (F.size(differing) > 0).alias("differs"))
