@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 CHUNK_BYTES = 4_000_000
 """Texts are handled this many bytes at a time; a longer text is handled alone."""
 
+CHUNK_ROWS = 50_000
+
 WHITE = np.zeros(256, bool)
 WHITE[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -110,7 +112,7 @@ def chunks(column: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[tuple[sli
     total, at = np.cumsum(sizes), 0
     while at < len(column):
         done = total[at - 1] if at else 0
-        end = max(at + 1, int(np.searchsorted(total, done + max_bytes, side="right")))
+        end = max(at + 1, min(at + CHUNK_ROWS, int(np.searchsorted(total, done + max_bytes, side="right"))))
         yield slice(at, end), Texts(column.slice(at, end - at))
         at = end
 
