@@ -25,7 +25,7 @@ from gridimpact.session import cut_lineage
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 MAX_BLOCK = 4096
-LEAST_SLOTS = 1 << 16
+LEAST_SLOTS = 1 << 14
 _GROUP = 10_000
 
 
@@ -96,7 +96,7 @@ def schedule(rows: DataFrame, sizes: dict, targets: dict) -> DataFrame:
     """The mix as pieces of documents: ``slot``, ``id``, ``start`` and ``words``, in order of slot and ``place``.
 
     ``rows`` and ``sizes`` come from ``measured``. Blocks have up to 4096 words, fewer when the mix
-    would have under 65,536 slots. Equal input gives an equal schedule. Empty documents have no piece.
+    would have under 16,384 slots. Equal input gives an equal schedule. Empty documents have no piece.
     """
     spark = rows.sparkSession
     order = [s for s in sorted(sizes, key=lambda s: (s is None, s or "")) if sizes[s]]
