@@ -26,7 +26,7 @@ from gridimpact.llm.text import LOWER, WHITE, HashTable, Texts, chunks, counted,
 from gridimpact.session import cut_lineage
 
 DEPTH = 6
-PART_ENTRIES = 8_000_000
+PART_ENTRIES = 4_000_000
 """Model entries broadcast at once, about 12 bytes each."""
 
 STRINGS, WORDS = 0, 1
@@ -334,7 +334,7 @@ def _parts(strings: DataFrame, words: DataFrame, limit: int, totals: np.ndarray)
     held, size, given = ([], [], [], []), 0, False
 
     def part():
-        return tuple(np.concatenate([np.zeros(0, kind), *arrays]) for arrays, kind in zip(held, (np.uint64, np.float32, np.uint64, np.int64)))
+        return tuple(np.concatenate([np.zeros(0, kind), *arrays]) for arrays, kind in zip(held, (np.uint64, np.float32, np.uint64, np.int32)))
 
     for first, frame, kind in ((0, strings, np.float32), (2, words, np.int64)):
         for keys, values in frame.toLocalIterator():
@@ -345,7 +345,7 @@ def _parts(strings: DataFrame, words: DataFrame, limit: int, totals: np.ndarray)
                 yield part()
                 held, size, given = ([], [], [], []), 0, True
             held[first].append(keys)
-            held[first + 1].append(values)
+            held[first + 1].append(values.astype(np.float32 if first == 0 else np.int32))
             size += len(keys)
     if size or not given:
         yield part()

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 2_000_000
 """Texts are handled this many bytes at a time; a longer text is handled alone."""
 
 CHUNK_ROWS = 50_000
