@@ -15,15 +15,23 @@ def nan_to_null(c: Column | str) -> Column:
     return F.nanvl(_col(c).cast("double"), F.lit(None).cast("double"))
 
 
+# Decimal numbers with an optional exponent, infinities and NaN; the cast alone also takes Java literals.
+NUMBER_TEXT = r"(?i)^\s*[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?\s*\z|^\s*[+-]?(inf|infinity|nan)\s*\z"
+
+
+def _number(c: Column | str) -> Column:
+    return F.when(_col(c).cast("string").rlike(NUMBER_TEXT), _col(c).try_cast("double"))
+
+
 def numeric_or_zero(c: Column | str) -> Column:
     """Missing, NaN or non-numeric text becomes 0.0."""
     zero = F.lit(0.0)
-    return F.coalesce(F.nanvl(_col(c).try_cast("double"), zero), zero)
+    return F.coalesce(F.nanvl(_number(c), zero), zero)
 
 
 def parse_number(c: Column | str) -> Column:
     """Text to double: non-numbers, null tokens and NaN give null."""
-    return nan_to_null(_col(c).try_cast("double"))
+    return nan_to_null(_number(c))
 
 
 def pct_change(delta: Column | str, base: Column | str) -> Column:

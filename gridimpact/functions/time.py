@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gridimpact.study import MARKET_CLOCK, UTC_CLOCK, Study
 
 # Accepted interval-start text, anchored at both ends.
-INSTANT_TEXT = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})?$"
+INSTANT_TEXT = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})?\z"
 MICROS_PER_DAY = 86_400_000_000
 
 

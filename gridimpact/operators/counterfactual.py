@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridimpact.functions.numbers import pct_change
-from gridimpact.functions.time import utc_slot, wall_date
+from gridimpact.functions.time import study_zone, utc_slot, wall_date, wall_micros
 from gridimpact.operators.cohort import windowed
 from gridimpact.study import DEFAULT_STUDY, Study
 
@@ -25,7 +25,7 @@ def slot_fits(readings: DataFrame, keys: Sequence[str], measure: str = "load_mw"
               study: Study = DEFAULT_STUDY) -> DataFrame:
     """Per key and slot: the baseline trend line, its prediction and the observed event mean."""
     w = windowed(readings, study, keys).where(F.col(measure).isNotNull())
-    day = F.unix_date(wall_date(F.unix_micros("ts"))).cast("double")
+    day = F.unix_date(wall_date(wall_micros("ts", study_zone(study)))).cast("double")
     base = ~F.col("is_game")
     y, x = F.when(base, F.col(measure)), F.when(base, day)
     fits = w.groupBy(*keys, utc_slot("ts").alias("slot")).agg(

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridimpact.functions.numbers import mean_of, pct_change
-from gridimpact.functions.time import utc_slot, wall_date
+from gridimpact.functions.time import study_zone, utc_slot, wall_date, wall_micros
 from gridimpact.operators.cohort import windowed
 from gridimpact.study import DEFAULT_STUDY, Study
 
@@ -33,9 +33,9 @@ def _short(measure: str) -> str:
 
 
 def daily_window_sums(readings: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Per (location, UTC date) with a window row: sum and count of non-null prices."""
+    """Per location and date (on the study's clock) with a window row: sum and count of non-null prices."""
     w = windowed(readings, study, ["location"])
-    return w.groupBy("location", wall_date(F.unix_micros("ts")).alias("utc_date")).agg(
+    return w.groupBy("location", wall_date(wall_micros("ts", study_zone(study))).alias("utc_date")).agg(
         F.sum("price").alias("price_sum"), F.count("price").alias("n_prices"))
 
 
@@ -66,11 +66,16 @@ def event_day_rank(daily: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
 
 def all_dates_as_event(daily_sums: DataFrame) -> DataFrame:
     """Every date of every node as the event date, against all its other dates pooled."""
-    per_node = Window.partitionBy("location")
-    total_sum = F.sum("price_sum").over(per_node)
-    total_n = F.sum("n_prices").over(per_node)
+    per_node = Window.partitionBy("location").orderBy("utc_date")
+    # Sums before and after the date: taking the date off the total would leave rounding errors.
+    sides = (per_node.rowsBetween(Window.unboundedPreceding, -1), per_node.rowsBetween(1, Window.unboundedFollowing))
+
+    def others(column: str) -> Column:
+        before, after = (F.coalesce(F.sum(column).over(side), F.lit(0)) for side in sides)
+        return before + after
+
     game = mean_of("price_sum", "n_prices")
-    base = mean_of(total_sum - F.coalesce(F.col("price_sum"), F.lit(0.0)), total_n - F.col("n_prices"))
+    base = mean_of(others("price_sum"), others("n_prices"))
     out = daily_sums.select(
         "location", F.col("utc_date").alias("event_date"), game.alias("game_price"), base.alias("baseline_price"))
     delta = F.col("game_price") - F.col("baseline_price")

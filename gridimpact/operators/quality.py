@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridimpact.functions.time import in_window, wall_date
+from gridimpact.functions.time import in_window, study_zone, wall_date, wall_micros
 from gridimpact.study import DEFAULT_STUDY, Study
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -82,9 +82,9 @@ def file_arrival_lag(readings: DataFrame) -> DataFrame:
 
 
 def window_completeness(readings: DataFrame, study: Study = DEFAULT_STUDY, step_minutes: int = 5) -> DataFrame:
-    """Per (location, UTC date): distinct window instants delivered, missing and off-grid ones."""
+    """Per (location, date on the study's clock): distinct window instants delivered, missing and off-grid ones."""
     expected = (study.end_micros - study.start_micros) // (step_minutes * 60_000_000) + 1
-    micros = F.unix_micros("ts")
+    micros = wall_micros("ts", study_zone(study))
     inside = readings.where(F.col("location").isNotNull() & in_window(micros, study))
     off_grid = F.pmod(micros, F.lit(step_minutes * 60_000_000)) != 0
     agg = inside.groupBy("location", wall_date(micros).alias("utc_date")).agg(
@@ -96,8 +96,8 @@ def window_completeness(readings: DataFrame, study: Study = DEFAULT_STUDY, step_
 
 
 def window_reading_counts(readings: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Per (market, UTC date): readable readings, those inside the window, and the cohort."""
-    micros = F.unix_micros("ts")
+    """Per (market, date on the study's clock): readable readings, those inside the window, and the cohort."""
+    micros = wall_micros("ts", study_zone(study))
     inside = in_window(micros, study)
     agg = readings.where(F.col("ts").isNotNull()).groupBy("market_region", wall_date(micros).alias("utc_date")).agg(
         F.count(F.lit(1)).alias("n_readings"), F.count(F.when(inside, F.lit(1))).alias("n_window"))

@@ -1,11 +1,10 @@
 """Bootstrap confidence intervals for event shifts, computed as one distributed aggregate.
 
-Resampling uses the Poisson bootstrap: in replicate ``b`` every delivered reading is taken
-``w ~ Poisson(1)`` times, with ``w`` drawn from a hash of (reading, replicate). Weights are
-therefore reproducible after any task retry, and no resample is ever materialised: each
-replicate is a weighted sum folded into the same aggregate as the plain estimate (replicate 0
-has weight 1 everywhere). Re-delivered copies of a reading share its weight, so the
-resampling unit is the delivered reading. Per node only the replicate deltas (a fixed
+Readings are first summed by key and quarter of an hour: neighbouring prices move together, so
+such blocks, not single readings, are the independent units, and only their sums are repeated.
+Resampling is the Poisson bootstrap: in replicate ``b`` every block is taken ``w ~ Poisson(1)``
+times, with ``w`` drawn from a hash of (key, block, replicate). Weights are therefore reproducible
+after any task retry. Replicate 0 has weight 1 everywhere and gives the plain estimate. Per node only the replicate deltas (a fixed
 number) meet in one place, for the percentiles.
 """
 
@@ -24,16 +23,16 @@ from gridimpact.study import DEFAULT_STUDY, Study
 REPLICATES = 200
 CONFIDENCE = 0.95
 SEED = 20251026
-_MAX_DRAW = 12
+BLOCK_SECONDS = 900
 
 
-def _poisson_cdf(max_k: int = _MAX_DRAW) -> list[float]:
-    """P(X <= k) for X ~ Poisson(1), k = 0..max_k."""
-    cdf, term, total = [], math.exp(-1.0), 0.0
-    for k in range(max_k + 1):
-        total += term
-        cdf.append(total)
-        term /= k + 1
+def _poisson_cdf() -> list[float]:
+    """P(X <= k) for X ~ Poisson(1), for every k that a 53-bit uniform can exceed."""
+    cdf, term, k = [], math.exp(-1.0), 0
+    while term > 2.0**-54:
+        cdf.append((cdf[-1] if cdf else 0.0) + term)
+        k += 1
+        term /= k
     return cdf
 
 
@@ -48,17 +47,19 @@ def poisson_weight(*cols: Column, seed: int = SEED) -> Column:
 
 
 def bootstrap_shift(readings: DataFrame, keys: Sequence[str] = ("location",), measure: str = "price",
-                    unit: str = "reading_id", replicates: int = REPLICATES, confidence: float = CONFIDENCE,
+                    block_seconds: int = BLOCK_SECONDS, replicates: int = REPLICATES, confidence: float = CONFIDENCE,
                     study: Study = DEFAULT_STUDY) -> DataFrame:
     """Per key: event and baseline means, their difference and a percentile bootstrap interval."""
     w = windowed(readings, study, keys).where(F.col(measure).isNotNull())
-    reps = w.select(*keys, "is_game", measure, unit, F.explode(F.sequence(F.lit(0), F.lit(replicates))).alias("b"))
-    weight = F.when(F.col("b") == 0, F.lit(1)).otherwise(poisson_weight(F.col(unit), F.col("b")))
+    block = F.floor(F.unix_seconds("ts") / block_seconds)
+    blocks = w.groupBy(*keys, "is_game", block.alias("block")).agg(F.sum(measure).alias("total"), F.count("*").alias("n"))
+    reps = blocks.withColumn("b", F.explode(F.sequence(F.lit(0), F.lit(replicates))))
+    weight = F.when(F.col("b") == 0, F.lit(1)).otherwise(poisson_weight(*map(F.col, keys), F.col("block"), F.col("b")))
     weighted = reps.withColumn("w", weight.cast("double"))
     g = F.col("is_game")
     sums = weighted.groupBy(*keys, "b").agg(
-        F.sum(F.when(g, F.col("w") * F.col(measure))).alias("gs"), F.sum(F.when(g, F.col("w"))).alias("gw"),
-        F.sum(F.when(~g, F.col("w") * F.col(measure))).alias("bs"), F.sum(F.when(~g, F.col("w"))).alias("bw"),
+        F.sum(F.when(g, F.col("w") * F.col("total"))).alias("gs"), F.sum(F.when(g, F.col("w") * F.col("n"))).alias("gw"),
+        F.sum(F.when(~g, F.col("w") * F.col("total"))).alias("bs"), F.sum(F.when(~g, F.col("w") * F.col("n"))).alias("bw"),
     )
     delta = mean_of("gs", "gw") - mean_of("bs", "bw")
     per_rep = sums.select(*keys, "b", mean_of("gs", "gw").alias("game"), mean_of("bs", "bw").alias("base"),

@@ -19,9 +19,6 @@ SIGMAS = 3.0
 _PASSES = "array<struct<mu:double,limit:double>>"
 # Largest per-node statistics table shipped to every task instead of shuffled.
 STATS_BROADCAST_ROWS = 500_000
-# Safety stop: clipping removes at least one value per pass, so it always ends; this only
-# bounds the number of passes for pathological inputs.
-MAX_PASSES = 1000
 
 
 def sigma_clip(values: DataFrame, key: str = "location", value: str = "value", sigmas: float = SIGMAS) -> DataFrame:
@@ -34,13 +31,15 @@ def sigma_clip(values: DataFrame, key: str = "location", value: str = "value", s
     once per pass, never rewritten. A key has settled when a pass keeps as many values as the
     one before; settled keys drop out of later passes.
     """
-    data = cut_lineage(values.select(key, value).where(F.col(value).isNotNull()))
+    # Equal values of a key share every pass's fate, so they are folded into one row with a count.
+    data = cut_lineage(values.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count("*").alias("copies")))
     state = cut_lineage(
         data.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("n0"))
+        .agg(F.sum("copies").alias("n0"), (F.sum(F.col(value) * F.col("copies")) / F.sum("copies")).alias("centre"))
         .select(
             key,
             "n0",
+            "centre",
             F.lit(None).cast("long").alias("n_prev"),
             F.array().cast(_PASSES).alias("passes"),
             F.lit(False).alias("done"),
@@ -49,16 +48,23 @@ def sigma_clip(values: DataFrame, key: str = "location", value: str = "value", s
         )
     )
     use_broadcast = state is not bounded_broadcast(state, STATS_BROADCAST_ROWS)
-    for _ in range(MAX_PASSES):
-        open_keys = state.where(~F.col("done")).select(key, "passes")
+    # Every pass drops at least one value of an open key or settles it, so this ends.
+    while True:
+        open_keys = state.where(~F.col("done")).select(key, "passes", "centre")
         if open_keys.limit(1).count() == 0:
             break
         side = F.broadcast(open_keys) if use_broadcast else open_keys
         x = F.col(value)
         kept = data.join(side, key).where(
             F.forall("passes", lambda p: (p["limit"] == 0) | (F.abs(x - p["mu"]) <= p["limit"])))
+        # Moments around the key's centre keep their precision; equal values have no spread at all.
+        off, copies = x - F.col("centre"), F.col("copies")
+        total = F.sum(copies)
+        shift = F.sum(off * copies) / total
+        spread = F.sqrt(F.greatest(F.lit(0.0), F.sum(off * off * copies) / total - shift * shift))
         stats = kept.groupBy(key).agg(
-            F.avg(value).alias("mu"), F.stddev_pop(value).alias("sigma"), F.count(F.lit(1)).alias("n"))
+            F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.max("centre") + shift).alias("mu"),
+            F.when(F.min(value) == F.max(value), F.lit(0.0)).otherwise(spread).alias("sigma"), total.alias("n"))
         merged = state.join(stats, key, "left")
         done = F.col("done")
         settled = ~done & F.coalesce(F.col("n") == F.col("n_prev"), F.lit(False))
@@ -66,14 +72,13 @@ def sigma_clip(values: DataFrame, key: str = "location", value: str = "value", s
         state = cut_lineage(merged.select(
             key,
             "n0",
+            "centre",
             F.when(done, F.col("n_prev")).otherwise(F.col("n")).alias("n_prev"),
             F.when(done | settled, F.col("passes")).otherwise(F.concat("passes", new_pass)).alias("passes"),
             (done | settled).alias("done"),
             F.when(settled, F.col("mu")).otherwise(F.col("baseline_mean")).alias("baseline_mean"),
             F.when(settled, F.col("n")).otherwise(F.col("kept")).alias("kept"),
         ))
-    else:
-        raise RuntimeError("sigma clipping did not settle")
     return state.select(
         key,
         "baseline_mean",

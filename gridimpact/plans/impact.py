@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridimpact.functions.numbers import nan_to_null
@@ -12,10 +12,9 @@ from gridimpact.functions.time import parse_instant
 from gridimpact.operators import cohort
 from gridimpact.operators.geography import attach_geography
 from gridimpact.plans.inputs import stored_loads, stored_prices
-from gridimpact.session import output_dir, prepare
+from gridimpact.session import cut_lineage, fresh_dir, prepare
 from gridimpact.sources import tables
 from gridimpact.sources.summaries import (
-    LOAD_SUMMARY_SCHEMA,
     NODAL_SUMMARY_SCHEMA,
     read_summary,
     write_summary,
@@ -38,23 +37,31 @@ def load_summary_frame(spark: SparkSession, base_dir: str, study: Study = DEFAUL
     return cohort.load_impact(stored_loads(spark, base_dir), study)
 
 
-def load_impact_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Load summary per (entity_id, market_region), written as a headed CSV in key order."""
-    path = output_dir(spark, "load_impact_summary")
-    write_summary(load_summary_frame(spark, base_dir), path, cohort.LOAD_KEYS)
-    return read_summary(spark, path, LOAD_SUMMARY_SCHEMA)
+def load_impact_summary(spark: SparkSession, base_dir: str, study: Study = DEFAULT_STUDY,
+                        out_dir: str | None = None) -> DataFrame:
+    """Load summary per (entity_id, market_region), also written as a headed CSV in key order.
 
+    The file goes to ``out_dir``, or else to a new folder for each run.
+    """
+    summary = cut_lineage(load_summary_frame(spark, base_dir, study))
+    write_summary(summary, out_dir or fresh_dir(spark, "load_impact_summary"), cohort.LOAD_KEYS)
+    return summary
 
-def nodal_impact_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Nodal summary with geography, written as a headed 17-column CSV in location order."""
-    path = output_dir(spark, "nodal_impact_summary")
-    write_summary(nodal_summary_frame(spark, base_dir), path, cohort.NODE_KEYS)
-    return read_summary(spark, path, NODAL_SUMMARY_SCHEMA)
+
+def nodal_impact_summary(spark: SparkSession, base_dir: str, study: Study = DEFAULT_STUDY,
+                         out_dir: str | None = None) -> DataFrame:
+    """Nodal summary with geography, also written as a headed 17-column CSV in location order.
+
+    The file goes to ``out_dir``, or else to a new folder for each run.
+    """
+    summary = cut_lineage(nodal_summary_frame(spark, base_dir, study))
+    write_summary(summary, out_dir or fresh_dir(spark, "nodal_impact_summary"), cohort.NODE_KEYS)
+    return summary
 
 
 def nodal_summary_csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the nodal summary for the dashboard, then read it back by column name."""
-    path = output_dir(spark, "nodal_summary_csv")
+    path = fresh_dir(spark, "nodal_summary_csv")
     write_summary(nodal_summary_frame(spark, base_dir), path, cohort.NODE_KEYS)
     return read_summary(spark, path, NODAL_SUMMARY_SCHEMA)
 
@@ -123,13 +130,9 @@ def load_cohort_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 LATE_CUTOFF = "2025-10-28 00:00:00"
 
 
-def late_cutoff_micros(cutoff: str = LATE_CUTOFF) -> int:
-    t = dt.datetime.fromisoformat(cutoff).replace(tzinfo=dt.timezone.utc)
-    return int(t.timestamp()) * 1_000_000
-
-
-def received_late(cutoff: str = LATE_CUTOFF):
-    return F.unix_micros("received_at") >= F.lit(late_cutoff_micros(cutoff))
+def received_late(cutoff: str = LATE_CUTOFF) -> Column:
+    """Whether a file arrived from ``cutoff`` (UTC) on; a plain comparison, so scans can skip rows by it."""
+    return F.col("received_at") >= F.lit(dt.datetime.fromisoformat(cutoff).replace(tzinfo=dt.timezone.utc))
 
 
 def late_arrival_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -144,20 +147,15 @@ def market_load_price_joint(spark: SparkSession, base_dir: str) -> DataFrame:
     A node counts in every market among the files of its window rows.
     """
     load = load_summary_frame(spark, base_dir)
-    system = load.where(F.col("entity_id") == F.concat(F.col("market_region"), F.lit("_SYSTEM_TOTAL"))).groupBy(
-        "market_region").agg(F.first("load_delta_mw").alias("load_delta_mw"))
-    load_markets = load.select("market_region").distinct()
+    is_system = F.col("entity_id") == F.concat(F.col("market_region"), F.lit("_SYSTEM_TOTAL"))
+    system = load.groupBy("market_region").agg(F.max(F.when(is_system, F.col("load_delta_mw"))).alias("load_delta_mw"))
     nodes = cohort.nodal_impact_with_markets(stored_prices(spark, base_dir)).select(
         "price_delta", F.explode("markets").alias("market_region"))
     prices = nodes.groupBy("market_region").agg(
         F.avg("price_delta").alias("mean_price_delta"), F.count("price_delta").alias("n_nodes"))
-    markets = load_markets.unionByName(prices.select("market_region")).distinct()
-    return (
-        markets.join(system, "market_region", "left")
-        .join(prices, "market_region", "left")
-        .select("market_region", "load_delta_mw", "mean_price_delta",
-                F.coalesce("n_nodes", F.lit(0)).cast("bigint").alias("n_nodes"))
-    )
+    return system.join(prices, "market_region", "full").select(
+        "market_region", "load_delta_mw", "mean_price_delta",
+        F.coalesce("n_nodes", F.lit(0)).cast("bigint").alias("n_nodes"))
 
 
 COMPONENT_MEASURES = ("lmp", "energy", "congestion", "loss")

@@ -60,7 +60,8 @@ def approx_distinct_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
     a huge number of readings costs one small sketch per task.
     """
     r = stored_prices(spark, base_dir).where(F.col("ts").isNotNull())
-    sketch = F.hll_sketch_agg("location", DISTINCT_LG_K)
+    # The sketch skips empty text, which is a location like any other.
+    sketch = F.hll_sketch_agg(F.concat(F.lit("n"), "location"), DISTINCT_LG_K)
     return r.groupBy("market_region", wall_date(F.unix_micros("ts")).alias("utc_date")).agg(
         F.hll_sketch_estimate(sketch).cast("double").alias("approx_nodes"))
 

@@ -11,7 +11,7 @@ from gridimpact.functions.time import parse_instant, wall_clock
 from gridimpact.operators import quality
 from gridimpact.operators.geography import registry_conflicts as conflicts
 from gridimpact.plans.inputs import stored_prices
-from gridimpact.session import output_dir, prepare
+from gridimpact.session import fresh_dir, prepare
 from gridimpact.sources import tables
 
 
@@ -44,7 +44,7 @@ def unparseable_time_quarantine(spark: SparkSession, base_dir: str) -> DataFrame
     raw = tables.read_table(spark, base_dir, "price_intervals",
                             ["reading_id", "source_file", "location", "interval_start_local"])
     bad = quality.unreadable_times(raw.withColumn("ts", parse_instant("interval_start_local")))
-    path = output_dir(spark, "unparseable_time_quarantine")
+    path = fresh_dir(spark, "unparseable_time_quarantine")
     bad.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

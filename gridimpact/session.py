@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+SPLIT_CONF = "spark.sql.files.minPartitionNum"
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -16,6 +17,9 @@ def prepare(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    # Files read twice in one job must split alike even if executors come or go in between.
+    if spark.conf.get(SPLIT_CONF, None) is None:
+        spark.conf.set(SPLIT_CONF, str(spark.sparkContext.defaultParallelism))
     return spark
 
 
@@ -50,11 +54,6 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
-def output_dir(spark: SparkSession, name: str) -> str:
-    """The stable output folder of a named job below the checkpoint root; reruns overwrite it."""
-    return f"{checkpoint_root(spark)}/gridimpact/output/{name}"
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` to the shared checkpoint folder, computing it only once.
 

@@ -67,10 +67,12 @@ def start_impact_stream(readings: DataFrame, keys: Sequence[str], measures: Sequ
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
-def latest_rows(spark: SparkSession, updates_dir: str, keys: Sequence[str]) -> DataFrame:
-    """Per key, its row from the latest epoch that changed it."""
-    updates = spark.read.parquet(updates_dir)
-    values = [c for c in updates.columns if c not in (*keys, "epoch")]
+def latest_rows(spark: SparkSession, updates_dir: str, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Per key, its row from the latest epoch that changed it; no rows if no epoch changed any."""
+    values = cohort.state_columns(measures)
+    counts = {c for c in values if c.endswith(("_n", "_rows"))}
+    schema = [*(f"{k} string" for k in keys), *(f"{c} {'long' if c in counts else 'double'}" for c in values), "epoch long"]
+    updates = spark.read.schema(", ".join(schema)).parquet(updates_dir)
     latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
@@ -88,8 +90,8 @@ def start_load_stream(spark: SparkSession, landing_dir: str, updates_dir: str, c
 
 
 def nodal_summary_from_updates(spark: SparkSession, updates_dir: str) -> DataFrame:
-    return cohort.nodal_from_state(latest_rows(spark, updates_dir, cohort.NODE_KEYS))
+    return cohort.nodal_from_state(latest_rows(spark, updates_dir, cohort.NODE_KEYS, cohort.PRICE_MEASURES))
 
 
 def load_summary_from_updates(spark: SparkSession, updates_dir: str) -> DataFrame:
-    return cohort.load_from_state(latest_rows(spark, updates_dir, cohort.LOAD_KEYS))
+    return cohort.load_from_state(latest_rows(spark, updates_dir, cohort.LOAD_KEYS, cohort.LOAD_MEASURES))
