@@ -8,7 +8,7 @@ weighted Jaccard similarity. Time passes in layers only until every coordinate i
 document hardly depends on its length.
 
 Documents with equal bands are compared exactly with the band's first one, and those that differ
-from it with the next, until all have met a centre. Copies with the same words count as one
+from it with the next, until all have met a centre; the last few are settled band by band. Copies with the same words count as one
 document before that.
 """
 
@@ -28,9 +28,13 @@ from gridimpact.session import bounded_broadcast, cut_lineage
 
 SHINGLE = 5
 LEAST_SIMILARITY = 0.8
-ROWS = 8
-BANDS = 40
-"""At similarity 0.8 a pair shares none of 40 bands of 8 with a chance of 0.0006."""
+ROWS = 6
+BANDS = 24
+"""At similarity 0.8 a pair shares none of 24 bands of 6 with a chance of 0.0007. Corpora in which
+very many documents share half their text want more rows and bands."""
+
+LAST_ROWS = 20_000
+"""So few members of bands are compared band by band, each in one task."""
 
 BROADCAST_IDS = 5_000_000
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -117,28 +121,45 @@ def _sketch(bands: int, rows: int):
 
 
 def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles of every text, each as often as it occurs, as one packed row of sorted hashes."""
+    """Shingles of every text, each as often as it occurs, as one packed row of sorted 32-bit hashes."""
     for batch in batches:
         for piece, texts in chunks(batch.column("text")):
             owner, elements, counts, _ = shingles(texts)
             number = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-            every, who = mix(np.repeat(elements, counts) + number.astype(np.uint64) * _GOLDEN), np.repeat(owner, counts)
+            every, who = (mix(np.repeat(elements, counts) + number.astype(np.uint64) * _GOLDEN) >> np.uint64(32)).astype(np.uint32), np.repeat(owner, counts)
             bounds = np.searchsorted(who, np.arange(len(texts) + 1))
             packed = [np.sort(every[a:b]).tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
             yield pa.RecordBatch.from_arrays([batch.column("id").slice(piece.start, len(texts)), pa.array(packed, pa.binary())], ["id", "elements"])
 
 
+def _jaccard(a: np.ndarray, b: np.ndarray) -> float:
+    both = np.sort(np.concatenate([a, b]))
+    shared = np.count_nonzero(both[1:] == both[:-1])
+    return shared / max(1, len(both) - shared)
+
+
 @F.arrow_udf(DoubleType())
 def _similarity(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """Weighted Jaccard similarity of packed shingles."""
-    for left, right in batches:
-        out = np.zeros(len(left))
-        for i, (a, b) in enumerate(zip(left, right)):
-            both = np.concatenate([np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)])
-            both.sort()
-            shared = np.count_nonzero(both[1:] == both[:-1])
-            out[i] = shared / max(1, len(both) - shared)
-        yield pa.array(out)
+    for columns in batches:
+        pairs = zip(*([np.frombuffer(x.as_buffer(), np.uint32) for x in column] for column in columns))
+        yield pa.array([_jaccard(a, b) for a, b in pairs], pa.float64())
+
+
+def _settle(least: float):
+    """Links of one band's members to centres: the first member, then the first that is unlike it, and so on."""
+
+    def run(table: pa.Table) -> pa.Table:
+        rows = sorted(zip(table["id"].to_pylist(), (np.frombuffer(x.as_buffer(), np.uint32) for x in table["elements"])), key=lambda x: x[0])
+        links = []
+        while rows:
+            (centre, elements), *others = rows
+            alike = [_jaccard(elements, x) >= least for _, x in others]
+            links += [(i, centre) for (i, _), linked in zip(others, alike) if linked]
+            rows = [x for x, linked in zip(others, alike) if not linked]
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    return run
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = LEAST_SIMILARITY, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
@@ -159,11 +180,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     suspects = bounded_broadcast(cut_lineage(members.select("id").distinct()), BROADCAST_IDS)
     elements = cut_lineage(texts.join(suspects, "id", "left_semi").mapInArrow(_elements, "id long, elements binary"))
     links = []
-    while members.limit(1).count():
+    while (left := members.count()) > 0:
+        if left <= LAST_ROWS:
+            links.append(members.join(elements, "id").groupBy("key").applyInArrow(_settle(least), "a long, b long"))
+            break
         centres = members.groupBy("key").agg(F.min("id").alias("centre"))
         met = members.join(centres, "key").where("id > centre")
-        pairs = met.select("id", "centre").distinct()
-        both = pairs.join(elements, "id").join(elements.select(F.col("id").alias("centre"), F.col("elements").alias("others")), "centre")
+        pairs = cut_lineage(met.select("id", "centre").distinct())
+        needed = bounded_broadcast(pairs.select(F.explode(F.array("id", "centre")).alias("id")).distinct(), BROADCAST_IDS)
+        own = elements.join(needed, "id", "left_semi")
+        both = pairs.join(own, "id").join(own.select(F.col("id").alias("centre"), F.col("elements").alias("others")), "centre")
         judged = cut_lineage(both.select("id", "centre", (_similarity("elements", "others") >= least).alias("alike")))
         links.append(judged.where("alike").select(F.col("id").alias("a"), F.col("centre").alias("b")))
         members = cut_lineage(met.join(judged.where("not alike"), ["id", "centre"], "left_semi").select("key", "id"))
