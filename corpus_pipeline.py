@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridimpact.llm import dart_minhash, decontamination, language_bitmask, repeated_lines, source_mixing
+from gridimpact.llm.text import use_small_batches
 from gridimpact.session import fresh_dir
 
 LEAST_LANGUAGE_SHARE = 0.2
@@ -60,7 +61,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, each written to the shared folder and read again."""
     folder = fresh_dir(spark, "corpus")
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    docs = use_small_batches(spark).read.parquet(f"{sf_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")

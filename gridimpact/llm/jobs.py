@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridimpact.llm import context_tree, dart_minhash, decontamination, language_bitmask, page_text, range_join, repeated_lines, repeated_windows, source_mixing, token_lengths
+from gridimpact.llm.text import use_small_batches
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{base_dir}/{name}.parquet")
+    return use_small_batches(spark).read.parquet(f"{base_dir}/{name}.parquet")
 
 
 def in_fold(folds: int, fold: int, id_col: str = "doc_id") -> Column:

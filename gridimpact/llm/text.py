@@ -13,12 +13,16 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 CHUNK_BYTES = 2_000_000
 """Texts are handled this many bytes at a time; a longer text is handled alone."""
 
 CHUNK_ROWS = 50_000
 
+BATCH_ROWS = 1000
+"""Texts that Spark hands to a Python worker at once."""
+
 WHITE = np.zeros(256, bool)
 WHITE[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -27,6 +31,12 @@ LOWER[ord("A") : ord("Z") + 1] += 32
 """A-Z to a-z; every other byte stays, so UTF-8 stays whole."""
 
 
+def use_small_batches(spark: SparkSession) -> SparkSession:
+    """Texts can be long: Spark's usual 10,000 rows at once take hundreds of megabytes of an executor."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    return spark
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A 64-bit finaliser: every input bit affects every output bit."""
     x = x ^ (x >> np.uint64(30))
