@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
@@ -26,8 +27,8 @@ WINDOW = 20
 RUN = 4
 """Words of the runs that minimisers are chosen from."""
 
-BUCKET_BYTES = 24_000_000
-_PACKED = "bucket int, ids binary, starts binary, packed binary"
+BUCKET_BYTES = 8_000_000
+_PACKED = "bucket int, settled boolean, ids binary, starts binary, packed binary"
 _SPANS = "id long, first int, last int"
 
 
@@ -64,8 +65,10 @@ def _plain(texts: Texts) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _pack(size: int, buckets: int):
-    """Super-k-mers of every piece of text by bucket; those with an earlier copy in the piece come
-    out as words to cut, marked by bucket -1."""
+    """Super-k-mers of every piece of text by bucket; those with an earlier copy in the piece are
+    ``settled``: they come as spans of words to cut, in a bucket chosen by the piece."""
+
+    names = ["bucket", "settled", "ids", "starts", "packed"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,7 +96,8 @@ def _pack(size: int, buckets: int):
                 if again.any():
                     cut = _joined_spans(ids[again], place[again], (place + b - a + size - 1)[again])
                     parts = [c.to_numpy().tobytes() for c in cut.columns]
-                    yield pa.RecordBatch.from_arrays([pa.array([-1], pa.int32()), *(pa.array([x], pa.binary()) for x in parts)], ["bucket", "ids", "starts", "packed"])
+                    to = int(mix(hashes[:1])[0]) % buckets
+                    yield pa.RecordBatch.from_arrays([pa.array([to], pa.int32()), pa.array([True]), *(pa.array([x], pa.binary()) for x in parts)], names)
                 once = np.flatnonzero(~again)
                 to = (mix(least[a[once]]) % np.uint64(buckets)).astype(np.int32)
                 order = np.argsort(to, kind="stable")
@@ -106,22 +110,27 @@ def _pack(size: int, buckets: int):
                     packed = len(text).to_bytes(8, "little") + pa.compress(text, "zstd", asbytes=True)
                     for column, value in zip(columns, (to[i], ids[own].tobytes(), place[own].astype(np.int32).tobytes(), packed)):
                         column.append(value)
-                yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])], ["bucket", "ids", "starts", "packed"])
+                settled = pa.array([False] * len(columns[0]), pa.bool_())
+                yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), settled, *(pa.array(c, pa.binary()) for c in columns[1:])], names)
 
     return run
 
 
-def _settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in zip(*(batch.column(c) for c in ("ids", "starts", "packed"))):
-            ids, first, last = (np.frombuffer(x.as_buffer(), kind) for x, kind in zip(row, (np.int64, np.int32, np.int32)))
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(first), pa.array(last)], ["id", "first", "last"])
+def _settled(rows: pa.Table) -> list[np.ndarray]:
+    """The spans that pieces of text have settled themselves: ids, first words and ends."""
+    columns = zip(("ids", "starts", "packed"), (np.int64, np.int32, np.int32))
+    return [np.concatenate([np.zeros(0, kind), *(np.frombuffer(x.as_buffer(), kind) for x in rows[c])]) for c, kind in columns]
 
 
 def _repeats(size: int):
-    """Words of a bucket's windows that have an earlier copy."""
+    """Words of a bucket's windows that have an earlier copy, and the settled spans."""
 
     def run(table: pa.Table) -> pa.Table:
+        known = pa.table(_settled(table.filter(table["settled"])), ["id", "first", "last"])
+        open_ = table.filter(pc.invert(table["settled"]))
+        return pa.concat_tables([known, found_in(open_)]) if len(open_) else known
+
+    def found_in(table: pa.Table) -> pa.Table:
         ids = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in table["ids"]])
         place = np.concatenate([np.frombuffer(x.as_buffer(), np.int32) for x in table["starts"]])
         packed = [x.as_buffer() for x in table["packed"]]
@@ -199,8 +208,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # Super-k-mers overlap: together they are about three times as long as the texts.
     buckets = max(1, math.ceil(3 * total / BUCKET_BYTES))
     packed = rows.mapInArrow(_pack(size, buckets), _PACKED)
-    packed = packed.repartition(max(buckets, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))), "bucket")
-    return packed.where("bucket >= 0").groupBy("bucket").applyInArrow(_repeats(size), _SPANS).unionAll(packed.where("bucket < 0").mapInArrow(_settled, _SPANS))
+    return packed.groupBy("bucket").applyInArrow(_repeats(size), _SPANS)
 
 
 def cut_repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = WINDOW) -> DataFrame:
