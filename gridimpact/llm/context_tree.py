@@ -29,6 +29,9 @@ DEPTH = 6
 PART_ENTRIES = 4_000_000
 """Model entries broadcast at once, about 12 bytes each."""
 
+HELD_ENTRIES = 2_000_000
+"""Counts that a task holds before it hands them on."""
+
 STRINGS, WORDS = 0, 1
 _PACKED = "kind int, shard int, keys binary, counts binary"
 
@@ -75,6 +78,23 @@ def merge_counts(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.n
     return every[first], np.add.reduceat(weights, first) if len(first) else weights
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """Whole numbers as compressed steps from one to the next: sorted keys and small counts take few bytes."""
+    steps = np.diff(values.astype(np.uint64), prepend=np.uint64(0))
+    return len(steps).to_bytes(8, "little") + pa.compress(steps.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, kind=np.uint64) -> np.ndarray:
+    steps = pa.decompress(packed[8:], 8 * int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
+    return np.cumsum(np.frombuffer(steps, np.uint64), dtype=np.uint64).astype(kind)
+
+
+def _unpacked(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys and counts of one row after the other."""
+    for keys, counts in zip(rows["keys"], rows["counts"]):
+        yield _unpack(keys.as_py()), _unpack(counts.as_py(), np.int64)
+
+
 def _packed(kind: int, shards: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch | None:
     order = np.argsort(shards, kind="stable")
     shards, keys, counts = shards[order], keys[order], counts[order]
@@ -84,8 +104,8 @@ def _packed(kind: int, shards: np.ndarray, keys: np.ndarray, counts: np.ndarray)
         [
             pa.array(np.full(len(first), kind, np.int32)),
             pa.array(shards[first].astype(np.int32)),
-            pa.array([keys[a:b].tobytes() for a, b in zip(first, ends)], pa.binary()),
-            pa.array([counts[a:b].astype(np.int64).tobytes() for a, b in zip(first, ends)], pa.binary()),
+            pa.array([_pack(keys[a:b]) for a, b in zip(first, ends)], pa.binary()),
+            pa.array([_pack(counts[a:b]) for a, b in zip(first, ends)], pa.binary()),
         ],
         ["kind", "shard", "keys", "counts"],
     )
@@ -94,6 +114,11 @@ def _packed(kind: int, shards: np.ndarray, keys: np.ndarray, counts: np.ndarray)
 def _gather(depth: int, shards: int):
     """Counts the byte strings and words of a task's texts; strings of other texts count 0."""
 
+    def handed_on(kind: int, lists: tuple[list, list]) -> pa.RecordBatch:
+        keys, counts = merge_counts(*lists)
+        by = keys >> np.uint64(8 * (depth - 1)) if kind == STRINGS else keys
+        return _packed(kind, (by * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)) % np.uint64(shards), keys, counts)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = {STRINGS: ([], []), WORDS: ([], [])}
         for batch in batches:
@@ -113,25 +138,23 @@ def _gather(depth: int, shards: int):
                         keys, counts = counted(found[~own])
                         held[kind][0].append(keys)
                         held[kind][1].append(np.zeros_like(counts))
-            for kind, (keys, counts) in held.items():
-                if len(keys) > 16:
-                    held[kind] = tuple([x] for x in merge_counts(keys, counts))
+                for kind, (keys, _) in held.items():
+                    if sum(map(len, keys)) > HELD_ENTRIES:
+                        merged = merge_counts(*held[kind])
+                        held[kind] = tuple([x] for x in merged)
+                        if len(merged[0]) > HELD_ENTRIES // 2:
+                            yield handed_on(kind, held[kind])
+                            held[kind] = ([], [])
         for kind, lists in held.items():
-            keys, counts = merge_counts(*lists)
-            by = keys >> np.uint64(8 * (depth - 1)) if kind == STRINGS else keys
-            yield _packed(kind, (by * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)) % np.uint64(shards), keys, counts)
+            yield handed_on(kind, lists)
 
     return run
 
 
-def _unpack(column: pa.ChunkedArray, kind) -> list[np.ndarray]:
-    return [np.frombuffer(x.as_buffer(), kind) for x in column]
-
-
 def _merge(table: pa.Table) -> pa.Table:
-    keys, counts = merge_counts(_unpack(table["keys"], np.uint64), _unpack(table["counts"], np.int64))
+    keys, counts = merge_counts(*map(list, zip(*_unpacked(table))))
     return pa.table(
-        {"kind": table["kind"][:1], "shard": table["shard"][:1], "keys": pa.array([keys.tobytes()], pa.binary()), "counts": pa.array([counts.tobytes()], pa.binary())}
+        {"kind": table["kind"][:1], "shard": table["shard"][:1], "keys": pa.array([_pack(keys)], pa.binary()), "counts": pa.array([_pack(counts)], pa.binary())}
     )
 
 
@@ -193,7 +216,7 @@ class Subtrees:
 def _top_sums(depth: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for keys, counts in zip(_unpack(batch.column("keys"), np.uint64), _unpack(batch.column("counts"), np.int64)):
+            for keys, counts in _unpacked(batch):
                 if not len(keys):
                     continue
                 tree = Subtrees(keys, counts, depth)
@@ -252,9 +275,9 @@ def string_scores(keys: np.ndarray, counts: np.ndarray, depth: int, top: Top) ->
 def _scored_strings(depth: int, top: Top):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = zip(_unpack(batch.column("keys"), np.uint64), _unpack(batch.column("counts"), np.int64))
-            scores = [string_scores(keys, counts, depth, top).astype(np.float32).tobytes() for keys, counts in pairs]
-            yield pa.RecordBatch.from_arrays([batch.column("keys"), pa.array(scores, pa.binary())], ["keys", "scores"])
+            for packed, (keys, counts) in zip(batch.column("keys"), _unpacked(batch)):
+                scores = string_scores(keys, counts, depth, top).astype(np.float32).tobytes()
+                yield pa.RecordBatch.from_arrays([pa.array([packed.as_py()], pa.binary()), pa.array([scores], pa.binary())], ["keys", "scores"])
 
     return run
 
@@ -336,9 +359,9 @@ def _parts(strings: DataFrame, words: DataFrame, limit: int, totals: np.ndarray)
     def part():
         return tuple(np.concatenate([np.zeros(0, kind), *arrays]) for arrays, kind in zip(held, (np.uint64, np.float32, np.uint64, np.int32)))
 
-    for first, frame, kind in ((0, strings, np.float32), (2, words, np.int64)):
+    for first, frame in ((0, strings), (2, words)):
         for keys, values in frame.toLocalIterator():
-            keys, values = np.frombuffer(keys, np.uint64), np.frombuffer(values, kind)
+            keys, values = _unpack(keys), np.frombuffer(values, np.float32) if first == 0 else _unpack(values, np.int64)
             if first == 2:
                 totals += values.sum(), len(values)
             if size and size + len(keys) > limit:

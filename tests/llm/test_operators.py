@@ -68,7 +68,7 @@ def test_tree_gives_each_context_a_whole_distribution():
     import pyarrow as pa
 
     tree = context_tree._top_sums(3)
-    batch = pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in (every, counts)], ["keys", "counts"])
+    batch = pa.RecordBatch.from_arrays([pa.array([context_tree._pack(x)], pa.binary()) for x in (every, counts)], ["keys", "counts"])
     sums = pa.Table.from_batches(list(tree([batch]))).group_by(["near", "path"]).aggregate([(c, "sum") for c in ("log_p", "zeros", "ones")])
     top = context_tree.Top(sums.rename_columns(["near", "path", "log_p", "zeros", "ones"]))
     scores = context_tree.string_scores(every, counts, 3, top)
