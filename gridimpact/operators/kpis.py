@@ -8,10 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridimpact.functions.numbers import money_label
+from gridimpact.functions.numbers import format_whole_grouped, money_label, nan_to_null
+
+# Labels of the load figures, and what a market region's name contains to count for each.
+LOAD_LABELS = (
+    ("CAISO Load Delta", ("caiso", "california")),
+    ("ERCOT Load Delta", ("ercot", "spp", "texas")),
+)
 
 
 def _extremes():
@@ -47,3 +53,17 @@ def overall_mean_kpis(view: DataFrame) -> DataFrame:
         F.col("_min.city").alias("min_city"),
         F.col("_min.value").alias("min_value"),
     )
+
+
+def load_kpis(summary: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Each market's load change in MW, from its first row in ``order``; null without such a row."""
+    region = F.lower("market_region")
+    figures = []
+    for label, names in LOAD_LABELS:
+        matches = F.lit(False)
+        for name in names:
+            matches = matches | region.contains(name)
+        first = F.min_by(F.struct(nan_to_null("load_delta_mw").alias("mw")), F.when(matches, F.struct(*order)))["mw"]
+        figures.append(F.struct(F.lit(label).alias("label"), first.alias("load_delta_mw")))
+    rows = summary.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+    return rows.withColumn("value", F.concat(format_whole_grouped("load_delta_mw"), F.lit(" MW")))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridimpact.operators import regions
+from gridimpact.functions.numbers import nan_to_null
+from gridimpact.operators import kpis, regions
 from gridimpact.plans.impact import load_summary_frame
 from gridimpact.session import prepare
 from gridimpact.sources import tables
@@ -35,6 +37,16 @@ def load_summary_from_combined(spark: SparkSession, base_dir: str) -> DataFrame:
     return regions.load_from_combined(tables.impact_metrics(spark, base_dir))
 
 
+def load_view_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each market's load change labelled in MW; from the combined table when no loads are stored."""
+    prepare(spark)
+    if tables.load_intervals(spark, base_dir).isEmpty():
+        load = nan_to_null("load_delta_mw")
+        order = ["market_region", load.isNull().alias("unknown"), load.alias("load")]
+        return kpis.load_kpis(load_summary_from_combined(spark, base_dir), order)
+    return kpis.load_kpis(load_summary_frame(spark, base_dir), ["entity_id", "market_region"])
+
+
 def region_match(spark: SparkSession, base_dir: str) -> DataFrame:
     """Combined-table load rows assigned to the California and Texas map regions."""
     rows = load_summary_from_combined(spark, base_dir)
