@@ -6,11 +6,11 @@ preceding bytes the model keeps a Krichevsky-Trofimov estimate, and weighs the e
 depths by how well each context, against its longer ones, coded the training texts. A context
 that training never saw at a choice passes the choice on to the next shorter one.
 
-The corpus is counted where it lies; counts of equal byte strings meet by the two bytes that
-precede the predicted one, so each part of the tree is weighed by itself and only the top two
-levels (at most 256 x 255 choices) meet on the driver. Scoring broadcasts the model in parts of
-a fixed number of entries and adds up the parts' shares, so nothing broadcast grows with the
-corpus; only the number of passes does.
+The texts are worked on in blocks. Each block asks for the byte strings and words that it holds;
+equal ones of all blocks meet by the two bytes that precede the predicted one, so each part of the
+tree is counted and weighed by itself, and answers every block with the scores of its strings. Only
+the top two levels (at most 256 x 255 choices) meet on the driver. The model is never in one place,
+and the work grows in step with the corpus.
 """
 
 from __future__ import annotations
@@ -19,21 +19,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridimpact.llm.text import LOWER, WHITE, HashTable, Texts, chunks, counted, sums_by_text, word_hashes
+from gridimpact.llm.text import CHUNK_BYTES, LOWER, WHITE, HashTable, Texts, chunks, counted, sums_by_text, word_hashes
 from gridimpact.session import cut_lineage
 
 DEPTH = 6
-PART_ENTRIES = 4_000_000
-"""Model entries broadcast at once, about 12 bytes each."""
+BLOCK_BYTES = 32_000_000
+"""Texts of a block, in bytes; a longer text is a block of its own."""
 
-HELD_ENTRIES = 2_000_000
-"""Counts that a task holds before it hands them on."""
+BLOCK_ENTRIES = 2_000_000
+"""A block also ends when it holds half as many different strings."""
 
-STRINGS, WORDS = 0, 1
-_PACKED = "kind int, shard int, keys binary, counts binary"
+STRINGS, WORDS, TEXTS = 0, 1, 2
+_ASKED = "block long, kind int, shard int, keys binary, counts binary"
+_COUNTED = "kind int, shard int, keys binary, counts binary, total long, known long"
+_ANSWERED = "block long, kind int, keys binary, found binary"
 
 
 def byte_stream(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -95,67 +98,88 @@ def _unpacked(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[np.ndarray, np.
         yield _unpack(keys.as_py()), _unpack(counts.as_py(), np.int64)
 
 
-def _packed(kind: int, shards: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch | None:
+def _asked(block: int, kind: int, shards: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """One row for every shard that knows some of the keys."""
     order = np.argsort(shards, kind="stable")
     shards, keys, counts = shards[order], keys[order], counts[order]
     first = np.flatnonzero(np.concatenate([[True], shards[1:] != shards[:-1]])) if len(shards) else np.zeros(0, np.int64)
     ends = np.append(first[1:], len(shards))
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array(np.full(len(first), kind, np.int32)),
-            pa.array(shards[first].astype(np.int32)),
-            pa.array([_pack(keys[a:b]) for a, b in zip(first, ends)], pa.binary()),
-            pa.array([_pack(counts[a:b]) for a, b in zip(first, ends)], pa.binary()),
-        ],
-        ["kind", "shard", "keys", "counts"],
+    return _rows(
+        np.full(len(first), block),
+        np.full(len(first), kind),
+        shards[first],
+        [_pack(keys[a:b]) for a, b in zip(first, ends)],
+        [_pack(counts[a:b]) for a, b in zip(first, ends)],
     )
 
 
-def _gather(depth: int, shards: int):
-    """Counts the byte strings and words of a task's texts; strings of other texts count 0."""
+def _rows(blocks, kinds, shards, keys: list[bytes], counts: list[bytes]) -> pa.RecordBatch:
+    columns = [pa.array(blocks, pa.int64()), pa.array(kinds, pa.int32()), pa.array(np.asarray(shards, np.int32)), pa.array(keys, pa.binary()), pa.array(counts, pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, ["block", "kind", "shard", "keys", "counts"])
 
-    def handed_on(kind: int, lists: tuple[list, list]) -> pa.RecordBatch:
-        keys, counts = merge_counts(*lists)
-        by = keys >> np.uint64(8 * (depth - 1)) if kind == STRINGS else keys
-        return _packed(kind, (by * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)) % np.uint64(shards), keys, counts)
+
+def _stored(batches: list[pa.RecordBatch]) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batches[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        for batch in batches:
+            out.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _blocks(depth: int, shards: int, block_bytes: int):
+    """Puts a task's texts into blocks, each with its byte strings and words; those of texts not learned from count 0."""
+
+    def ended(block: int, texts: list[pa.RecordBatch], held: dict) -> Iterator[pa.RecordBatch]:
+        yield _rows([block], [TEXTS], [0], [_stored(texts)], [b""])
+        for kind, lists in held.items():
+            keys, counts = merge_counts(*lists)
+            by = keys >> np.uint64(8 * (depth - 1)) if kind == STRINGS else keys
+            yield _asked(block, kind, (by * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)) % np.uint64(shards), keys, counts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = {STRINGS: ([], []), WORDS: ([], [])}
+        block = TaskContext.get().partitionId() << 32
+        kept, size, held = [], 0, {STRINGS: ([], []), WORDS: ([], [])}
         for batch in batches:
             learns = batch.column("learns").to_numpy(zero_copy_only=False)
-            for rows, texts in chunks(batch.column("text")):
+            for rows, texts in chunks(batch.column("text"), min(CHUNK_BYTES, block_bytes)):
                 starts, ends = texts.word_spans()
                 stream, bounds = byte_stream(texts, starts, ends)
                 strings = context_strings(stream, bounds, depth)
                 words = word_hashes(LOWER[texts.data], starts, ends)
-                train = learns[rows]
                 for kind, found, sizes in ((STRINGS, strings, np.diff(bounds)), (WORDS, words, np.diff(texts.words_before(starts)))):
-                    own = np.repeat(train, sizes)
-                    keys, counts = counted(found[own])
-                    held[kind][0].append(keys)
-                    held[kind][1].append(counts)
-                    if kind == STRINGS and not own.all():
-                        keys, counts = counted(found[~own])
+                    own = np.repeat(learns[rows], sizes)
+                    for part, weight in ((found[own], 1), (found[~own], 0)):
+                        keys, counts = counted(part)
                         held[kind][0].append(keys)
-                        held[kind][1].append(np.zeros_like(counts))
+                        held[kind][1].append(counts * weight)
+                kept.append(batch.select(["id", "text"]).slice(rows.start, len(texts)))
+                size += len(texts.data)
+                full = size >= block_bytes
                 for kind, (keys, _) in held.items():
-                    if sum(map(len, keys)) > HELD_ENTRIES:
-                        merged = merge_counts(*held[kind])
-                        held[kind] = tuple([x] for x in merged)
-                        if len(merged[0]) > HELD_ENTRIES // 2:
-                            yield handed_on(kind, held[kind])
-                            held[kind] = ([], [])
-        for kind, lists in held.items():
-            yield handed_on(kind, lists)
+                    if sum(map(len, keys)) > BLOCK_ENTRIES:
+                        held[kind] = tuple([x] for x in merge_counts(*held[kind]))
+                        full = full or len(held[kind][0][0]) > BLOCK_ENTRIES // 2
+                if full:
+                    yield from ended(block, kept, held)
+                    block += 1
+                    kept, size, held = [], 0, {STRINGS: ([], []), WORDS: ([], [])}
+        if kept:
+            yield from ended(block, kept, held)
 
     return run
 
 
 def _merge(table: pa.Table) -> pa.Table:
-    keys, counts = merge_counts(*map(list, zip(*_unpacked(table))))
-    return pa.table(
-        {"kind": table["kind"][:1], "shard": table["shard"][:1], "keys": pa.array([_pack(keys)], pa.binary()), "counts": pa.array([_pack(counts)], pa.binary())}
-    )
+    """Counts of one shard over all blocks."""
+    held = [], []
+    for found in _unpacked(table):
+        for values, new in zip(held, found):
+            values.append(new)
+        if sum(map(len, held[0])) > 2 * len(held[0][0]) + BLOCK_ENTRIES:
+            held = tuple([x] for x in merge_counts(*held))
+    keys, counts = merge_counts(*held)
+    columns = {"keys": pa.array([_pack(keys)], pa.binary()), "counts": pa.array([_pack(counts)], pa.binary())}
+    return pa.table({"kind": table["kind"][:1], "shard": table["shard"][:1], **columns, "total": [int(counts.sum())], "known": [int(np.count_nonzero(counts))]})
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -272,23 +296,31 @@ def string_scores(keys: np.ndarray, counts: np.ndarray, depth: int, top: Top) ->
     return total
 
 
-def _scored_strings(depth: int, top: Top):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for packed, (keys, counts) in zip(batch.column("keys"), _unpacked(batch)):
-                scores = string_scores(keys, counts, depth, top).astype(np.float32).tobytes()
-                yield pa.RecordBatch.from_arrays([pa.array([packed.as_py()], pa.binary()), pa.array([scores], pa.binary())], ["keys", "scores"])
+def _answers(depth: int, top: Top):
+    """Tells every block the scores of its strings and the counts of its words."""
+
+    def run(asked: pa.Table, known: pa.Table) -> pa.Table:
+        keys, values = next(_unpacked(known))
+        if known["kind"][0].as_py() == STRINGS:
+            values = string_scores(keys, values, depth, top).astype(np.float32)
+        found = [values[np.searchsorted(keys, wanted)].tobytes() for wanted, _ in _unpacked(asked)]
+        return asked.select(["block", "kind", "keys"]).append_column("found", pa.array(found, pa.binary()))
 
     return run
 
 
-def _score(depth: int, part):
-    """Every text's share of the score from the strings and words of one part of the model."""
+def _table(answers: pa.Table, kind: int, values: type) -> HashTable:
+    rows = [(_unpack(k.as_py()), np.frombuffer(v.as_py(), values)) for of, k, v in zip(answers["kind"], answers["keys"], answers["found"]) if of.as_py() == kind]
+    keys, found = zip((np.zeros(0, np.uint64), np.zeros(0, values)), *rows)
+    return HashTable(np.concatenate(keys), np.concatenate(found), 0)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        strings, values, words, word_counts = part.value
-        strings, words = HashTable(strings, values, 0.0), HashTable(words, word_counts, 0)
-        for batch in batches:
+
+def _score(depth: int):
+    """Scores the texts of one block."""
+
+    def run(stored: pa.Table, answers: pa.Table) -> pa.Table:
+        strings, words, out = _table(answers, STRINGS, np.float32), _table(answers, WORDS, np.int64), []
+        for batch in pa.ipc.open_stream(stored["keys"][0].as_py()):
             for rows, texts in chunks(batch.column("text")):
                 starts, ends = texts.word_spans()
                 stream, bounds = byte_stream(texts, starts, ends)
@@ -303,42 +335,37 @@ def _score(depth: int, part):
                     pa.array(sums_by_text(np.log10(counts + 1.0), by_text)),
                     pa.array(sums_by_text(scores, bounds)),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "n_tokens", "n_bytes", "n_known", "log_counts", "score"])
+                out.append(pa.RecordBatch.from_arrays(columns, ["id", "n_tokens", "n_bytes", "n_known", "log_counts", "score"]))
+        return pa.Table.from_batches(out)
 
     return run
 
 
-def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_col: str = "text", depth: int = DEPTH, part_entries: int = PART_ENTRIES) -> DataFrame:
+def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_col: str = "text", depth: int = DEPTH, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Score every text with a model learned from the rows where ``learns`` is true.
 
     Returns one row per input row: the id, ``n_tokens`` (words and one end), ``n_bytes`` coded,
     ``n_known`` (tokens that training has), ``train_tokens``, ``base_score`` (log10 probability
     under add-one word frequencies), ``score`` (under the context tree) and ``bits_per_byte``.
-    A null or blank text is its end alone. Repeated ids keep a row each while the model fits one
-    part; with more parts ids must be distinct. Other columns are ignored. An empty table gives
-    no rows; with no training text at all every bit has probability one half.
+    A null or blank text is its end alone. Repeated ids keep a row each. Other columns are
+    ignored. An empty table gives no rows; with no training text at all every bit has
+    probability one half.
     """
-    spark = docs.sparkSession
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(learns, F.lit(False)).alias("learns"))
-    counts = cut_lineage(rows.select("text", "learns").mapInArrow(_gather(depth, shards), _PACKED).groupBy("kind", "shard").applyInArrow(_merge, _PACKED))
-    n_learned = rows.where("learns").count()
-    strings = counts.where(F.col("kind") == STRINGS)
-    sums = strings.mapInArrow(_top_sums(depth), "near int, path int, log_p double, zeros double, ones double")
+    blocks = cut_lineage(rows.mapInArrow(_blocks(depth, shards, block_bytes), _ASKED))
+    asked = blocks.where(F.col("kind") != TEXTS)
+    known = cut_lineage(asked.groupBy("kind", "shard").applyInArrow(_merge, _COUNTED))
+    sums = known.where(F.col("kind") == STRINGS).select("keys", "counts").mapInArrow(_top_sums(depth), "near int, path int, log_p double, zeros double, ones double")
     top = Top(sums.groupBy("near", "path").agg(*(F.sum(c).alias(c) for c in ("log_p", "zeros", "ones"))).toArrow())
-    scored = strings.mapInArrow(_scored_strings(depth, top), "keys binary, scores binary")
-    words = counts.where(F.col("kind") == WORDS).select("keys", "counts")
-
-    out, totals = None, np.zeros(2)
-    for part in _parts(scored, words, part_entries, totals):
-        shared = spark.sparkContext.broadcast(part)
-        share = rows.select("id", "text").mapInArrow(_score(depth, shared), f"id {docs.schema[id_col].dataType.simpleString()}, n_tokens long, n_bytes long, n_known long, log_counts double, score double")
-        out = share if out is None else out.unionAll(share)
-        several = out is not share
-    if several:
-        out = out.groupBy("id", "n_tokens", "n_bytes").agg(*(F.sum(c).alias(c) for c in ("n_known", "log_counts", "score")))
+    answers = asked.groupBy("kind", "shard").cogroup(known.groupBy("kind", "shard")).applyInArrow(_answers(depth, top), _ANSWERED)
+    out = blocks.where(F.col("kind") == TEXTS).groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        _score(depth), f"id {docs.schema[id_col].dataType.simpleString()}, n_tokens long, n_bytes long, n_known long, log_counts double, score double"
+    )
     # The end of a text is one more token, seen once in every training text.
-    tokens, distinct = int(totals[0]) + n_learned, int(totals[1]) + (n_learned > 0)
+    n_learned = rows.where("learns").count()
+    words = known.where(F.col("kind") == WORDS).agg(F.sum("total"), F.sum("known")).first()
+    tokens, distinct = (words[0] or 0) + n_learned, (words[1] or 0) + (n_learned > 0)
     base = F.col("log_counts") + float(np.log10(n_learned + 1.0)) - F.col("n_tokens") * float(np.log10(max(1, tokens + distinct + 1)))
     return out.select(
         F.col("id").alias(id_col),
@@ -350,25 +377,3 @@ def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_co
         "score",
         (-F.col("score") * float(np.log2(10)) / F.col("n_bytes")).alias("bits_per_byte"),
     )
-
-
-def _parts(strings: DataFrame, words: DataFrame, limit: int, totals: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """The model in parts of about ``limit`` entries, read one shard at a time."""
-    held, size, given = ([], [], [], []), 0, False
-
-    def part():
-        return tuple(np.concatenate([np.zeros(0, kind), *arrays]) for arrays, kind in zip(held, (np.uint64, np.float32, np.uint64, np.int32)))
-
-    for first, frame in ((0, strings), (2, words)):
-        for keys, values in frame.toLocalIterator():
-            keys, values = _unpack(keys), np.frombuffer(values, np.float32) if first == 0 else _unpack(values, np.int64)
-            if first == 2:
-                totals += values.sum(), len(values)
-            if size and size + len(keys) > limit:
-                yield part()
-                held, size, given = ([], [], [], []), 0, True
-            held[first].append(keys)
-            held[first + 1].append(values.astype(np.float32 if first == 0 else np.int32))
-            size += len(keys)
-    if size or not given:
-        yield part()
