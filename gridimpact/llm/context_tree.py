@@ -30,8 +30,11 @@ DEPTH = 6
 BLOCK_BYTES = 32_000_000
 """Texts of a block, in bytes; a longer text is a block of its own."""
 
-BLOCK_ENTRIES = 2_000_000
-"""A block also ends when it holds half as many different strings."""
+BLOCK_ENTRIES = 2_500_000
+"""A block also ends when it holds this many different strings."""
+
+PENDING = 1_000_000
+"""Counts that wait in memory before they are merged with those before them."""
 
 STRINGS, WORDS, TEXTS = 0, 1, 2
 _ASKED = "block long, kind int, shard int, keys binary, counts binary"
@@ -82,14 +85,15 @@ def merge_counts(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.n
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Whole numbers as compressed steps from one to the next: sorted keys and small counts take few bytes."""
-    steps = np.diff(values.astype(np.uint64), prepend=np.uint64(0))
-    return len(steps).to_bytes(8, "little") + pa.compress(steps.tobytes(), "zstd", asbytes=True)
+    """Numbers as compressed planes of equal bytes: sorted keys share their high bytes, counts are mostly small."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
-def _unpack(packed: bytes, kind=np.uint64) -> np.ndarray:
-    steps = pa.decompress(packed[8:], 8 * int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
-    return np.cumsum(np.frombuffer(steps, np.uint64), dtype=np.uint64).astype(kind)
+def _unpack(packed: bytes, kind: type = np.uint64) -> np.ndarray:
+    n, width = int.from_bytes(packed[:8], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(packed[8:], n * width, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, n).T).view(kind).reshape(n)
 
 
 def _unpacked(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -156,9 +160,9 @@ def _blocks(depth: int, shards: int, block_bytes: int):
                 size += len(texts.data)
                 full = size >= block_bytes
                 for kind, (keys, _) in held.items():
-                    if sum(map(len, keys)) > BLOCK_ENTRIES:
+                    if sum(map(len, keys[1:])) > PENDING:
                         held[kind] = tuple([x] for x in merge_counts(*held[kind]))
-                        full = full or len(held[kind][0][0]) > BLOCK_ENTRIES // 2
+                        full = full or len(held[kind][0][0]) > BLOCK_ENTRIES
                 if full:
                     yield from ended(block, kept, held)
                     block += 1
@@ -175,7 +179,7 @@ def _merge(table: pa.Table) -> pa.Table:
     for found in _unpacked(table):
         for values, new in zip(held, found):
             values.append(new)
-        if sum(map(len, held[0])) > 2 * len(held[0][0]) + BLOCK_ENTRIES:
+        if sum(map(len, held[0][1:])) > len(held[0][0]) + PENDING:
             held = tuple([x] for x in merge_counts(*held))
     keys, counts = merge_counts(*held)
     columns = {"keys": pa.array([_pack(keys)], pa.binary()), "counts": pa.array([_pack(counts)], pa.binary())}
@@ -303,14 +307,14 @@ def _answers(depth: int, top: Top):
         keys, values = next(_unpacked(known))
         if known["kind"][0].as_py() == STRINGS:
             values = string_scores(keys, values, depth, top).astype(np.float32)
-        found = [values[np.searchsorted(keys, wanted)].tobytes() for wanted, _ in _unpacked(asked)]
+        found = [_pack(values[np.searchsorted(keys, wanted)]) for wanted, _ in _unpacked(asked)]
         return asked.select(["block", "kind", "keys"]).append_column("found", pa.array(found, pa.binary()))
 
     return run
 
 
 def _table(answers: pa.Table, kind: int, values: type) -> HashTable:
-    rows = [(_unpack(k.as_py()), np.frombuffer(v.as_py(), values)) for of, k, v in zip(answers["kind"], answers["keys"], answers["found"]) if of.as_py() == kind]
+    rows = [(_unpack(k.as_py()), _unpack(v.as_py(), values)) for of, k, v in zip(answers["kind"], answers["keys"], answers["found"]) if of.as_py() == kind]
     keys, found = zip((np.zeros(0, np.uint64), np.zeros(0, values)), *rows)
     return HashTable(np.concatenate(keys), np.concatenate(found), 0)
 
