@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridimpact.functions.numbers import mean_of, pct_change
-from gridimpact.functions.time import in_window, is_event_day, study_zone, wall_micros
+from gridimpact.functions.time import in_window, is_event_day, study_zone, wall_date, wall_micros
 from gridimpact.study import DEFAULT_STUDY, Study
 
 COHORTS = ("game", "baseline")
@@ -169,3 +169,19 @@ def restated_deltas(state: DataFrame, keys: Sequence[str] = NODE_KEYS) -> DataFr
 
     return state.where(F.col("late_rows") > 0).select(
         *keys, delta("before").alias("delta_before"), delta("after").alias("delta_after"), "late_rows")
+
+
+def weekday_matched_impact(readings: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """The nodal comparison with only dates on the event's weekday as baseline.
+
+    ``baseline_dates`` counts the baseline dates on which the node has a price. Readings are
+    first folded per node and date, so counting dates adds no copies of readings.
+    """
+    day = wall_date(wall_micros("ts", study_zone(study)))
+    same_weekday = F.weekday(day) == study.event_day.weekday()
+    daily = windowed(readings, study, NODE_KEYS).where(same_weekday).groupBy(*NODE_KEYS, day.alias("day")).agg(*state_aggregates(PRICE_MEASURES))
+    state = daily.groupBy(*NODE_KEYS).agg(
+        *(F.sum(c).alias(c) for c in state_columns(PRICE_MEASURES)),
+        F.count(F.when(F.col("baseline_price_n") > 0, F.lit(1))).alias("baseline_dates"),
+    )
+    return means_and_changes(state, NODE_KEYS, PRICE_MEASURES, PRICE_NAMES, carry=["baseline_dates"])

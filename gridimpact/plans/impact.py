@@ -11,6 +11,7 @@ from gridimpact.functions.numbers import nan_to_null
 from gridimpact.functions.time import parse_instant
 from gridimpact.operators import cohort
 from gridimpact.operators.geography import attach_geography
+from gridimpact.operators.readings import price_readings
 from gridimpact.plans.inputs import stored_loads, stored_prices
 from gridimpact.session import cut_lineage, fresh_dir, prepare
 from gridimpact.sources import tables
@@ -102,6 +103,12 @@ def nodal_impact_by_market(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select(*[c for c in out.columns if c != "market_region"], "market_region")
 
 
+def nodal_impact_weekday_matched(spark: SparkSession, base_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Nodal summary of ``season_prices``, whose days span all weekdays, against the event's weekday only."""
+    prepare(spark)
+    return cohort.weekday_matched_impact(price_readings(tables.read_table(spark, base_dir, "season_prices")), study)
+
+
 def market_price_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per market, event versus baseline mean price over all window readings of all its nodes."""
     state = cohort.cohort_state(stored_prices(spark, base_dir), ["market_region"], ["price"])
