@@ -7,9 +7,10 @@ earliest hit of each is kept, so two documents agree on a coordinate with the pr
 weighted Jaccard similarity. Time passes in layers only until every coordinate is hit: the work per
 document hardly depends on its length.
 
-Documents with equal bands are compared exactly with the band's first one, and those that differ
-from it with the next, until all have met a centre; the last few are settled band by band. Copies with the same words count as one
-document before that.
+Documents that share a band are compared exactly. First each is compared with the band's centre, the
+member with most company in its bands, which ties most groups together. In bands that still hold
+several groups, all members of different groups are compared, tile by tile; tiles return ties between
+groups, not pairs. Copies with the same words count as one document before that.
 """
 
 from __future__ import annotations
@@ -33,8 +34,8 @@ BANDS = 24
 """At similarity 0.8 a pair shares none of 24 bands of 6 with a chance of 0.0007. Corpora in which
 very many documents share half their text want more rows and bands."""
 
-LAST_ROWS = 20_000
-"""So few members of bands are compared band by band, each in one task."""
+TILE = 2_000_000
+"""Shingles aimed at on either side of a tile; a band with more is dealt out over several."""
 
 BROADCAST_IDS = 5_000_000
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -146,23 +147,70 @@ def _similarity(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Arr
         yield pa.array([_jaccard(a, b) for a, b in pairs], pa.float64())
 
 
-def _settle(least: float):
-    """Links of one band's members to centres: the first member, then the first that is unlike it, and so on."""
+def group_ties(groups: np.ndarray, elements: list[np.ndarray], least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Ties (group, group) that connect all groups with members whose similarity is at least ``least``.
 
+    Members of one group count as connected and are not compared.
+    """
+    order = np.argsort([len(x) for x in elements], kind="stable")
+    groups, elements = groups[order], [elements[i] for i in order]
+    sizes = np.array([len(x) for x in elements])
+    names, codes = np.unique(np.concatenate(elements), return_inverse=True)
+    own = np.split(codes, np.cumsum(sizes)[:-1])
+    marked, open_ = np.zeros(len(names), np.int32), np.ones(len(groups), bool)
+    # Members to compare with, by size, and their shingles end to end; closed ones go now and then.
+    at, flat, bounds = np.arange(len(groups)), codes, np.concatenate([[0], np.cumsum(sizes)])
+    labels, label, counts = np.unique(groups, return_inverse=True, return_counts=True)
+    members = np.split(np.argsort(label, kind="stable"), np.cumsum(counts)[:-1])
+    ties = []
+    for first in np.argsort(counts, kind="stable"):
+        if not open_[members[first][0]]:
+            continue
+        open_[members[first]] = False
+        waiting = list(members[first])
+        while waiting:
+            if 4 * np.count_nonzero(open_[at]) < 3 * len(at):
+                stay = open_[at]
+                flat, at = flat[np.repeat(stay, sizes[at])], at[stay]
+                bounds = np.concatenate([[0], np.cumsum(sizes[at])])
+            if not len(at):
+                break
+            one = waiting.pop()
+            # Sizes further apart than this leave no room for the similarity.
+            low, high = np.searchsorted(sizes[at], [np.floor(least * sizes[one]), np.ceil(sizes[one] / least) + 1])
+            marked[own[one]] = 1
+            sums = np.concatenate([[0], np.cumsum(marked[flat[bounds[low] : bounds[high]]])])
+            marked[own[one]] = 0
+            shared = np.diff(sums[bounds[low : high + 1] - bounds[low]])
+            alike = at[low:high][shared >= least * np.maximum(1, sizes[one] + sizes[at[low:high]] - shared)]
+            for new in np.unique(label[alike[open_[alike]]]):
+                ties.append((labels[new], labels[first]))
+                open_[members[new]] = False
+                waiting.extend(members[new])
+    a, b = np.array(ties, np.int64).reshape(-1, 2).T
+    return a, b
+
+
+def _compare_tile(least: float):
     def run(table: pa.Table) -> pa.Table:
-        rows = sorted(zip(table["id"].to_pylist(), (np.frombuffer(x.as_buffer(), np.uint32) for x in table["elements"])), key=lambda x: x[0])
-        links = []
-        while rows:
-            (centre, elements), *others = rows
-            alike = [_jaccard(elements, x) >= least for _, x in others]
-            links += [(i, centre) for (i, _), linked in zip(others, alike) if linked]
-            rows = [x for x, linked in zip(others, alike) if not linked]
-        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+        a, b = group_ties(table["group"].to_numpy(), [np.frombuffer(x.as_buffer(), np.uint32) for x in table["elements"]], least)
+        return pa.table({"a": a, "b": b})
 
     return run
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = LEAST_SIMILARITY, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+def _ties_within_bands(members: DataFrame, elements: DataFrame, least: float, tile: int) -> DataFrame:
+    """Ties between the groups of ``members`` (key, id, group) that meet in a band."""
+    sized = members.join(elements.select("id", (F.length("elements") / 4).alias("size")), "id")
+    parts = sized.groupBy("key").agg(F.ceil(F.sum("size") / tile).cast("int").alias("parts"))
+    # Every two parts of a band meet in a tile (i, j), i < j; a band of one part is a tile.
+    dealt = members.join(parts, "key").withColumn("part", F.expr("cast(pmod(xxhash64(id), parts) as int)"))
+    other = F.explode(F.when(F.col("parts") < 2, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), F.col("part"))))
+    tiles = dealt.withColumn("other", other).select("key", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "id", "group")
+    return tiles.join(elements, "id").groupBy("key", "i", "j").applyInArrow(_compare_tile(least), "a long, b long")
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = LEAST_SIMILARITY, bands: int = BANDS, rows: int = ROWS, tile: int = TILE) -> DataFrame:
     """Every document's group of near duplicates.
 
     Returns one row per input row: the id, ``group_id`` (least id that a chain of near duplicates
@@ -175,30 +223,25 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sketches = cut_lineage(texts.mapInArrow(_sketch(bands, rows), "id long, one long, two long, bands array<long>"))
     copies = sketches.groupBy("one", "two").agg(F.min("id").alias("rep"))
     members = sketches.join(copies, F.col("id") == F.col("rep"), "left_semi").select("id", F.explode("bands").alias("key"))
-    shared = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    members = cut_lineage(members.join(shared, "key"))
-    suspects = bounded_broadcast(cut_lineage(members.select("id").distinct()), BROADCAST_IDS)
+    # Bands with the same members count once.
+    bands_of = members.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("who")).where("n > 1")
+    members = cut_lineage(members.join(bands_of.groupBy("n", "who").agg(F.min("key").alias("key")).select("key", "n"), "key"))
+    company = cut_lineage(members.groupBy("id").agg(F.sum("n").alias("company")))
+    suspects = bounded_broadcast(company.select("id"), BROADCAST_IDS)
     elements = cut_lineage(texts.join(suspects, "id", "left_semi").mapInArrow(_elements, "id long, elements binary"))
-    links = []
-    while (left := members.count()) > 0:
-        if left <= LAST_ROWS:
-            links.append(members.join(elements, "id").groupBy("key").applyInArrow(_settle(least), "a long, b long"))
-            break
-        centres = members.groupBy("key").agg(F.min("id").alias("centre"))
-        met = members.join(centres, "key").where("id > centre")
-        pairs = cut_lineage(met.select("id", "centre").distinct())
-        needed = bounded_broadcast(pairs.select(F.explode(F.array("id", "centre")).alias("id")).distinct(), BROADCAST_IDS)
-        own = elements.join(needed, "id", "left_semi")
-        both = pairs.join(own, "id").join(own.select(F.col("id").alias("centre"), F.col("elements").alias("others")), "centre")
-        judged = cut_lineage(both.select("id", "centre", (_similarity("elements", "others") >= least).alias("alike")))
-        links.append(judged.where("alike").select(F.col("id").alias("a"), F.col("centre").alias("b")))
-        members = cut_lineage(met.join(judged.where("not alike"), ["id", "centre"], "left_semi").select("key", "id"))
-    grouped = copies
-    if links:
-        pairs = links[0]
-        for more in links[1:]:
-            pairs = pairs.unionAll(more)
-        grouped = copies.join(least_reachable(pairs).withColumnRenamed("id", "rep"), "rep", "left")
-    group = F.coalesce("component", "rep") if links else F.col("rep")
-    found = sketches.select("id", "one", "two").join(grouped, ["one", "two"]).withColumn("group_id", group)
+
+    centres = members.join(company, "id").groupBy("key").agg(F.max_by("id", F.struct("company", -F.col("id"))).alias("centre"))
+    pairs = cut_lineage(members.join(centres, "key").where("id <> centre").select(F.greatest("id", "centre").alias("id"), F.least("id", "centre").alias("centre")).distinct())
+    both = pairs.join(elements, "id").join(elements.select(F.col("id").alias("centre"), F.col("elements").alias("others")), "centre")
+    alike = both.where(_similarity("elements", "others") >= least).select(F.col("id").alias("a"), F.col("centre").alias("b"))
+    tied = cut_lineage(least_reachable(alike))
+
+    grouped = members.join(tied, "id", "left").select("key", "id", "n", F.coalesce("component", "id").alias("group"))
+    # Bands of two are settled by their centre.
+    several = grouped.where("n > 2").groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
+    unsettled = cut_lineage(grouped.join(several, "key", "left_semi").select("key", "id", "group"))
+    ties = _ties_within_bands(unsettled, elements, least, tile)
+    together = least_reachable(tied.select(F.col("id").alias("a"), F.col("component").alias("b")).unionAll(ties))
+    grouped = copies.join(together.withColumnRenamed("id", "rep"), "rep", "left")
+    found = sketches.select("id", "one", "two").join(grouped, ["one", "two"]).withColumn("group_id", F.coalesce("component", "rep"))
     return found.select(F.col("id").alias(id_col), "group_id", (F.col("id") == F.col("group_id")).alias("kept"))

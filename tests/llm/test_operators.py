@@ -106,14 +106,41 @@ def test_vector_links_match_all_pairs(spark, cell):
     assert all(got[i].n_links == 0 and got[i].kept for i in [*range(100, 106), 200])
 
 
-@pytest.mark.parametrize("last", [0, 20_000])
-def test_near_copies_share_a_group(docs, none, monkeypatch, last):
-    monkeypatch.setattr(dart_minhash, "LAST_ROWS", last)
-    got = {i: r.group_id for i, r in _by_id(dart_minhash.near_duplicates(docs)).items()}
+@pytest.mark.parametrize("tile", [300, 2_000_000])
+def test_near_copies_share_a_group(docs, none, tile):
+    got = {i: r.group_id for i, r in _by_id(dart_minhash.near_duplicates(docs, tile=tile)).items()}
     assert {i: g for i, g in got.items() if g != i} == {1: 0, 2: 0, 6: 5, 7: 5}
     assert dart_minhash.near_duplicates(none).count() == 0
 
 
+@pytest.mark.parametrize("tile", [5_000, 2_000_000])
+def test_edited_copies_stay_with_their_original(spark, tile):
+    """The copies are like the original, but hardly like each other."""
+    original, rng = [f"w{i}" for i in range(200)], np.random.default_rng(8)
+    texts = []
+    for i in range(300):
+        copy = list(original)
+        for at in rng.choice(200, 4, replace=False) if i != 150 else []:
+            copy[at] = f"new{i}"
+        texts.append((i, " ".join(copy)))
+    got = dart_minhash.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), tile=tile)
+    assert {r.group_id for r in got.collect()} == {0}
+
+
+def test_group_ties_match_all_pairs():
+    rng = np.random.default_rng(4)
+    stock = [rng.choice(10_000, 60, replace=False).astype(np.uint32) for _ in range(8)]
+    sets = [np.unique(np.concatenate([rng.choice(stock[i % 8], 55, replace=False), rng.choice(10_000, i % 5)]).astype(np.uint32)) for i in range(80)]
+    alike = np.array([[dart_minhash._jaccard(a, b) >= 0.8 for b in sets] for a in sets])
+    groups = np.where(np.arange(80) < 4, 0, np.arange(80))
+    a, b = dart_minhash.group_ties(groups, sets, 0.8)
+    linked, tied = alike | (groups[:, None] == groups), np.eye(80, dtype=bool) | (groups[:, None] == groups)
+    tied[a, b] = tied[b, a] = True
+    for _ in range(7):
+        linked, tied = linked @ linked, tied @ tied
+    assert (linked == tied).all() and 1 < len(np.unique(linked, axis=0)) < 77
+
+
 def test_darts_agree_as_often_as_sets_are_similar():
     left, right = np.arange(1, 41, dtype=np.uint64), np.arange(11, 51, dtype=np.uint64)
     weights = np.where(np.arange(40) % 2, 1.0, 2.5)
