@@ -1,9 +1,10 @@
 """Mix sources to target weights along a low-discrepancy schedule.
 
-The mix is a row of slots of equal length. Slot i takes the i-th multiple of the golden ratio,
-modulo 1, through the cumulative weights to a source; any stretch of such points is spread evenly,
-so every part of the mix, not just the whole, holds the sources in their shares. The k-th slot of
-a source is filled with the k-th block of its documents, laid end to end in shuffled order and
+The mix is a row of slots. Every source has as many as its target fills, all of equal length but its
+last, which holds the rest. A source's slots lie at equal distances over the whole mix, shifted by a
+multiple of the golden ratio, modulo 1, so that sources with few slots spread out too; every part of
+the mix, not just the whole, holds the sources in their shares. The k-th slot of a source is filled
+with the k-th block of its documents, laid end to end in shuffled order and
 repeated as often as needed. Ranks and running totals are taken in two steps (within small groups,
 then over the groups), so a source may hold any share of the rows.
 """
@@ -95,29 +96,35 @@ def measured(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
 def schedule(rows: DataFrame, sizes: dict, targets: dict) -> DataFrame:
     """The mix as pieces of documents: ``slot``, ``id``, ``start`` and ``words``, in order of slot and ``place``.
 
-    ``rows`` and ``sizes`` come from ``measured``. Blocks have up to 4096 words, fewer when the mix
-    would have under 16,384 slots. Equal input gives an equal schedule. Empty documents have no piece.
+    ``rows`` and ``sizes`` come from ``measured``. Every source gives its target, rounded to whole
+    words. Blocks have up to 4096 words, fewer when the mix would have under 16,384 slots. Equal input gives an equal schedule. Empty documents have no piece.
     """
     spark = rows.sparkSession
     order = [s for s in sorted(sizes, key=lambda s: (s is None, s or "")) if sizes[s]]
     total = sum(sizes.values())
     block = max(1, min(MAX_BLOCK, total // LEAST_SLOTS))
-    shares = np.cumsum([targets[s] for s in order]) / max(1, total)
+    wanted = [round(targets[s]) for s in order]
+    counts = [-(-words // block) for words in wanted]
+    firsts = np.cumsum([0, *counts]).tolist()
     number = F.coalesce(*(F.when(F.col("source").eqNullSafe(F.lit(s)), i) for i, s in enumerate(order)), F.lit(-1))
 
-    point = F.col("slot") * float((math.sqrt(5) - 1) / 2) % 1
-    taker = F.size(F.filter(F.array(*(F.lit(float(x)) for x in [*shares[:-1], 2.0])), lambda x: x <= point))
-    slots = spark.range(math.ceil(total / block)).select(F.col("id").alias("slot")).withColumn("taker", taker)
-    slots = _running(slots, "taker", F.floor(F.col("slot") / _GROUP), ["slot"], F.lit(1)).withColumnRenamed("before", "block")
+    def of_taker(values: list) -> Column:
+        return F.element_at(F.array(*(F.lit(x) for x in values)), F.col("taker") + 1)
+
+    taker = F.size(F.filter(F.array(*(F.lit(int(x)) for x in firsts[1:])), lambda x: x <= F.col("number")))
+    slots = spark.range(firsts[-1]).withColumnRenamed("id", "number").withColumn("taker", taker).withColumn("block", F.col("number") - of_taker(firsts))
+    shifts = [(i + 1) * (math.sqrt(5) - 1) / 2 % 1 for i in range(len(order))]
+    slots = slots.withColumn("point", (F.col("block") + of_taker([*shifts, 0.0])) / of_taker([*counts, 1])).withColumn("mix", F.lit(0))
+    slots = _running(slots, "mix", F.floor(F.col("point") * math.ceil(firsts[-1] / _GROUP)), ["point", "taker"], F.lit(1)).select("taker", "block", F.col("before").alias("slot"))
 
     buckets = max(1, rows.count() // _GROUP)
     placed = rows.where("size > 0").withColumn("taker", number).withColumn("deal", F.xxhash64("id"))
     bucket = F.floor((F.col("deal") / 2.0**64 + 0.5) * buckets)
     placed = _running(placed, "taker", bucket, ["deal", "id"], F.col("size"))
-    length = F.element_at(F.array(*(F.lit(int(sizes[s])) for s in order), F.lit(1)), F.col("taker") + 1)
+    length = of_taker([*(int(sizes[s]) for s in order), 1])
     passes = placed.withColumn("again", F.explode(F.sequence(F.lit(0), F.lit(MAX_REPEATS - 1)))).withColumn("place", F.col("before") + F.col("again") * length)
-    ends = F.col("place") + F.col("size")
-    pieces = passes.withColumn("block", F.explode(F.sequence(F.floor(F.col("place") / block), F.floor((ends - 1) / block))))
+    ends = F.least(F.col("place") + F.col("size"), of_taker([*wanted, 0]))
+    pieces = passes.where(F.col("place") < of_taker([*wanted, 0])).withColumn("block", F.explode(F.sequence(F.floor(F.col("place") / block), F.floor((ends - 1) / block))))
     opens = F.greatest("place", F.col("block") * block)
     cut = pieces.select("id", "taker", "block", "place", (opens - F.col("place")).alias("start"), (F.least(ends, (F.col("block") + 1) * block) - opens).alias("words"))
     return cut.join(slots, ["taker", "block"]).select("slot", "place", "id", "start", "words")

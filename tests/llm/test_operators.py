@@ -222,6 +222,22 @@ def test_mix_comes_near_its_targets(docs, none):
     assert source_mixing.mix_summary(none).count() == 0 and source_mixing.mixed_texts(none).count() == 0
 
 
+def test_small_sources_reach_their_targets_in_a_large_mix(spark):
+    """Sources far smaller than a slot's share of the mix, and slots spread over all of it."""
+    texts = [(i, "word " * 20_000, "large") for i in range(100)] + [(1000 + i, "word " * (10 + i), f"small{i:02}") for i in range(30)]
+    frame = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    rows = source_mixing.mix_summary(frame).collect()
+    taken = Counter()
+    for r in rows:
+        assert r.taken <= 3 * r.size
+        taken[r.target] += r.taken
+    assert all(abs(taken[r.target] - r.target) <= 0.5 for r in rows)
+    slots = source_mixing.mixed_texts(frame).groupBy("slot").agg(F.min("source").alias("source"), F.countDistinct("source").alias("n")).orderBy("slot").collect()
+    assert [r.slot for r in slots] == list(range(len(slots))) and all(r.n == 1 for r in slots)
+    small = [r.slot / len(slots) for r in slots if r.source != "large"]
+    assert all(any(i / 5 <= x < (i + 1) / 5 for x in small) for i in range(5))
+
+
 def test_capped_targets_are_shared_by_weight():
     assert source_mixing.target_sizes({"a": 10, "b": 100, None: 90}) == {"a": 30.0, "b": 170 * 2 / 3, None: 170 / 3}
 
