@@ -4,6 +4,7 @@ Paragraphs give points for their length and commas to the elements around them,
 their text that is links. The element with most points holds the article; siblings that score
 well, or are long paragraphs themselves, belong to it too. Parts that are never the article
 (menus, forms, adverts, notices, comments and the like) are left out by tag or by name beforehand.
+A name alone does not do it: an element that holds the article, or most of the page's text, stays.
 """
 
 from __future__ import annotations
@@ -34,6 +35,14 @@ BESIDE = {
     "sidebar", "aside", "widget", "related", "recommended", "share", "sharing", "social", "search", "login", "form",
     "comment", "comments", "disqus", "replies", "respond", "complementary", "contentinfo",
 }
+# Those of them that tell what the text is, not where it stands: however long, it is not the article.
+NEVER_MAIN = {
+    "ad", "ads", "advert", "advertisement", "adverts", "advertising", "sponsor", "sponsored", "cookie", "cookies", "consent", "newsletter",
+    "comment", "comments", "disqus", "replies", "respond",
+}
+# Names like has-sidebar and no-sidebar tell of another element.
+_OF_OTHERS = re.compile(r"(?<![a-z])(?:has|no|with|without|hide)[-_]+[a-z]+")
+_OWN_HEADER = re.compile(r"(?<![a-z])(?:article|post|entry|story)[-_]+header(?![a-z])")
 BLOCKS = {
     "address", "article", "blockquote", "body", "center", "dd", "details", "div", "dl", "dt", "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6",
     "header", "hgroup", "hr", "html", "li", "main", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
@@ -42,13 +51,23 @@ PARAGRAPHS = {"p", "pre", "blockquote", "li", "dd", "dt", "td", "th", "h1", "h2"
 ITEMS = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"table", "tr"}, "th": {"table", "tr"}}
 
 
-def _is_beside(tag: str, attributes: str, in_article: bool) -> bool:
+def _is_left_out(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element is left out whatever it holds."""
     if tag in LEFT_OUT or (tag == "header" and not in_article):
         return True
-    if not attributes or tag in ("html", "body", "article", "main"):
-        return False
-    names = " ".join(m.strip("\"'").lower() for m in _NAMES.findall(attributes))
-    return bool(names and BESIDE.intersection(re.split(r"[^a-z]+", names))) or bool(_HIDDEN.search(attributes))
+    return tag not in ("html", "body", "article", "main") and bool(_HIDDEN.search(attributes))
+
+
+def _names(attributes: str) -> str:
+    return " ".join(m.strip("\"'").lower() for m in _NAMES.findall(attributes)) if attributes else ""
+
+
+def _beside_words(names: str, in_article: bool) -> set[str]:
+    """Words of an element's names that mark it as a part beside the article."""
+    if not names:
+        return set()
+    words = BESIDE.intersection(re.split(r"[^a-z]+", _OWN_HEADER.sub(" ", _OF_OTHERS.sub(" ", names))))
+    return words - {"header"} if in_article else words
 
 
 class _Tree:
@@ -57,6 +76,10 @@ class _Tree:
     def __init__(self, html: str):
         self.parent, self.tag = [-1], [""]
         self.blocks: list[tuple[int, str, float]] = []
+        self.headers: set[int] = set()  # elements named as the article's header
+        beside: dict[int, set[str]] = {}  # elements named like parts beside the article
+        around: set[int] = set()  # elements around the first article or a main element
+        first_article = True
         open_: list[tuple[str, int]] = [("", 0)]
         out_at = 0  # depth of the outermost open element that is left out
         text: list[str] = []
@@ -120,14 +143,41 @@ class _Tree:
                         break
             self.parent.append(open_[-1][1])
             self.tag.append(tag)
-            if not out_at and _is_beside(tag, found[3], articles > 0):
-                out_at = len(open_)
+            if not out_at:
+                names, node = _names(found[3]), len(self.tag) - 1
+                words = _beside_words(names, articles > 0)
+                if _is_left_out(tag, found[3], articles > 0):
+                    out_at = len(open_)
+                elif tag == "main" or tag == "article" and first_article and not words:
+                    around.update(self.above(node))
+                    first_article = first_article and tag == "main"
+                elif words and tag in BLOCKS and tag not in ("html", "body", "article"):
+                    beside[node] = words
+                elif words and tag not in BLOCKS:
+                    out_at = len(open_)
+                elif _OWN_HEADER.search(names):
+                    self.headers.add(node)
             open_.append((tag, len(self.tag) - 1))
             links += tag == "a"
             articles += tag in ("article", "main")
         if at < len(html) and not out_at:
             text.append(html[at:])
         end_block()
+        if beside:
+            self._leave_out(beside, around)
+
+    def _leave_out(self, beside: dict[int, set[str]], around: set[int]) -> None:
+        """Drops the blocks in elements ``beside`` the article, but for those that hold the article or most of the text."""
+        inside = [next((n for n in self.above(owner) if n in beside), 0) for owner, _, _ in self.blocks]
+        if not around:
+            sizes: dict[int, float] = {}
+            for node, (_, text, linked) in zip(inside, self.blocks):
+                sizes[node] = sizes.get(node, 0.0) + len(text) * (1 - linked)
+            for node, size in sizes.items():
+                if node and 2 * size >= sum(sizes.values()) and not any(NEVER_MAIN & beside.get(n, set()) for n in self.above(node)):
+                    around.update(self.above(node))
+        out = beside.keys() - around
+        self.blocks = [block for node, block in zip(inside, self.blocks) if not node or out.isdisjoint(self.above(node))]
 
     def above(self, node: int) -> Iterator[int]:
         while node > 0:
@@ -159,7 +209,7 @@ def main_text(html: str | None) -> str:
         if best not in around:
             beside = next((n for n in around if tree.parent[n] == tree.parent[best]), None)
             long_paragraph = beside == owner and tree.tag[owner] == "p" and len(text) > 80 and linked < 0.25
-            if whole or beside is None or not (score.get(beside, 0.0) >= least or long_paragraph):
+            if beside not in tree.headers and (whole or beside is None or not (score.get(beside, 0.0) >= least or long_paragraph)):
                 continue
         kept.append(text)
     return "\n".join(kept)

@@ -197,6 +197,20 @@ def test_main_text_leaves_out_what_stands_beside():
     assert page_text.main_text(f"<body><div><a href=x>one</a> <a href=y>two</a></div><div><p>{prose}</p><p>{prose}</p></div></body>") == "\n".join([prose.strip()] * 2)
 
 
+def test_named_wrappers_keep_the_article():
+    prose = "A long sentence, with commas, that goes on for a while and holds the reader. " * 3
+    article, text = f"<h1>Title</h1><p>{prose}</p><p>{prose}</p>", "\n".join(["Title", *[prose.strip()] * 2])
+    for name in ("content has-sidebar", "no-sidebar", "sidebar-layout", "comments-open"):
+        assert page_text.main_text(f'<body><div class="{name}"><article>{article}</article></div></body>') == text
+    for name in ("content has-sidebar", "no-sidebar", "sidebar-layout", "search-page"):
+        assert page_text.main_text(f'<body><div class="{name}"><div>{article}</div></div><div class="ad">Buy</div></body>') == text
+    parts = f'<div class="article-header"><h1>Title</h1></div><div class="text"><p>{prose}</p><p>{prose}</p></div>'
+    assert page_text.main_text(f"<article>{parts}</article>") == page_text.main_text(f"<body><div>{parts}</div></body>") == text
+    comments = f'<div class="comments"><article class="comment"><p>{prose * 9}</p></article></div>'
+    assert page_text.main_text(f"<body><div>{article}</div>{comments}</body>") == text
+    assert page_text.main_text(f'<body><article>{article}</article><div class="cookie-notice"><p>{prose * 9}</p></div></body>') == text
+
+
 def test_repeated_lines_match_a_plain_scan(docs, none):
     def key(line):
         return line.strip(" \t\n\x0b\x0c\r").translate({c: c + 32 for c in range(65, 91)})
