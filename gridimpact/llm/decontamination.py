@@ -1,7 +1,8 @@
 """Find benchmark questions in documents, also with their numbers, names and units changed.
 
 Words become templates: a number, a unit after a number, and a capitalised word (a name, or the
-start of a sentence) turn into typed placeholders. Windows of template words are hash-joined with those of the
+start of a sentence) turn into typed placeholders. A name of several words is one word here, so it can
+change into one of any length. Windows of template words are hash-joined with those of the
 benchmark. A match counts if the placeholders fit one consistent change: wherever the question
 repeats a value, the document repeats one too.
 
@@ -11,7 +12,7 @@ so any shared passage of ``WINDOW + STRIDE - 1`` words or more is found.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridimpact.session import bounded_broadcast, cut_lineage
@@ -31,6 +32,15 @@ UNITS = [
 ]
 
 NAME, NUMBER, UNIT = "\u0001", "\u0002", "\u0003"
+JOINT = "\u0004"
+"""Stands between the words of one name."""
+
+_CAPITAL, _SMALL = "[A-Z\u00c0-\u00de]", "[a-z\u00e0-\uffff]"
+# A capitalised word or initials, and what parts them from the next word of the name.
+_NAME_GAP = (
+    rf"(?<![^\s\p{{Punct}}])(?:({_CAPITAL}{_SMALL}[^\s\p{{Punct}}]*+)(?:\s+|['-])|({_CAPITAL})['-]|((?:{_CAPITAL}\.)+)\s+)"
+    rf"(?=(?:(?:{_CAPITAL}\.)+\s+)*{_CAPITAL}{_SMALL})"
+)
 
 
 def _is_small(word: Column) -> Column:
@@ -41,14 +51,15 @@ def _is_small(word: Column) -> Column:
 def _template(word: Column, i: Column) -> Column:
     """A word in small letters, or the placeholder of its type. Words all in capitals are no names."""
     unit = word.isin(UNITS) & (F.get("_words", i - 1) < ":")
-    name = _is_small(F.substring(word, 2, 1))
+    name = _is_small(F.substring(word, 2, 1)) | word.contains(JOINT)
     return F.when(_is_small(word), F.when(unit, UNIT).otherwise(word)).when(word < ":", NUMBER).when(name, NAME).otherwise(F.lower(word))
 
 
 def _templates(rows: DataFrame) -> DataFrame:
     """``rows`` with their ``_text`` as ``_words`` and ``_template``."""
     # Dots and commas between digits belong to the number.
-    words = F.split(F.concat("_text", F.lit(" ")), r"[.,]*[\s\p{Punct}&&[^.,]]+")
+    joined = F.regexp_replace("_text", _NAME_GAP, f"$1$2$3{JOINT}")
+    words = F.array_remove(F.split(F.concat(joined, F.lit(" ")), r"[.,]*[\s\p{Punct}&&[^.,]]+"), "")
     return rows.withColumn("_words", words).drop("_text").withColumn("_template", F.transform("_words", _template))
 
 
@@ -77,27 +88,47 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     """
     items = benchmark.select(F.col(item_col).alias("_item"), F.col(item_text_col).alias("_text"))
     # In small letters too, as texts all in capitals show no names.
-    items = _windows(items.unionAll(items.withColumn("_text", F.lower("_text"))), 1)
+    items = items.withColumn("_cased", F.lit(True)).unionAll(items.select("_item", F.lower("_text").alias("_text"), F.lit(False)))
+    items = _windows(items, 1).withColumn("_end", F.max(F.col("at") + F.size("words")).over(Window.partitionBy("_item", "_cased")))
     texts = docs.select(F.col(id_col).alias("_doc"), F.col(text_col).alias("_text"))
-    telling = items.where(F.size(F.filter("words", _is_small)) * 2 >= WINDOW).dropDuplicates(["_item", "at", "hash"])
-    telling = cut_lineage(telling.select("_item", F.col("at").alias("_item_at"), "hash", F.col("words").alias("_item_words")))
+    telling = items.where(F.size(F.filter("words", _is_small)) * 2 >= WINDOW).dropDuplicates(["_item", "_cased", "at", "hash"])
+    telling = cut_lineage(telling.select("_item", "_cased", "_end", F.col("at").alias("_item_at"), "hash", F.col("words").alias("_item_words")))
     # First only the hashes of all texts; words are compared in the few texts that share one.
     hashes = _templates(texts).select("_doc", F.explode(F.transform(_starts(STRIDE), _hash)).alias("hash"))
     hits = cut_lineage(hashes.join(bounded_broadcast(telling.select("hash").distinct(), BROADCAST_WINDOWS), "hash", "left_semi").select("_doc").distinct())
     suspects = texts.join(bounded_broadcast(hits, BROADCAST_IDS), "_doc", "left_semi")
     matched = _windows(suspects, STRIDE).join(bounded_broadcast(telling, BROADCAST_WINDOWS), "hash")
     pairs = F.arrays_zip(F.col("_item_words").alias("item"), F.col("words").alias("doc"))
-    differing = F.filter(pairs, lambda p: F.lower(p["item"]) != F.lower(p["doc"]))
-    slots = F.filter(pairs, lambda p: ~_is_small(p["item"]) | (F.lower(p["item"]) != F.lower(p["doc"])))
+
+    def differs(p: Column) -> Column:
+        return F.lower(p["item"]) != F.lower(p["doc"])
+
+    def runs_on(p: Column, i: Column) -> Column:
+        """Whether a name at either end of the item takes in capitalised words around the copy."""
+        at = F.col("_item_at") + i
+        return ((at == 0) | (at == F.col("_end") - 1)) & p["doc"].contains(JOINT) & differs(p)
+
+    def holds_item(p: Column) -> Column:
+        item, doc = F.lower(p["item"]), F.lower(p["doc"])
+        return doc.endswith(F.concat(F.lit(JOINT), item)) | doc.startswith(F.concat(item, F.lit(JOINT)))
+
+    differing = F.filter(pairs, lambda p, i: differs(p) & ~(runs_on(p, i) & holds_item(p)))
+    slots = F.filter(pairs, lambda p, i: (~_is_small(p["item"]) | differs(p)) & ~runs_on(p, i))
     # All windows of one copy of an item lie at the same distance; an item's length bounds them.
     copies = (
-        matched.select("_doc", "_item", "at", (F.col("at") - F.col("_item_at")).alias("shift"), slots.alias("slots"), (F.size(differing) > 0).alias("differs"))
-        .groupBy("_doc", "_item", "shift")
+        matched.select("_doc", "_item", "_cased", "at", (F.col("at") - F.col("_item_at")).alias("shift"), slots.alias("slots"), (F.size(differing) > 0).alias("differs"))
+        .groupBy("_doc", "_item", "_cased", "shift")
         .agg(F.count("*").alias("n"), F.min("at").alias("at"), F.max("differs").alias("differs"), F.array_distinct(F.flatten(F.collect_list("slots"))).alias("slots"))
     )
+    # The spelling with more matches counts.
+    copies = copies.withColumn("all", F.sum("n").over(Window.partitionBy("_doc", "_item", "_cased")))
+    copies = copies.withColumn("best", F.max(F.struct("all", "_cased")).over(Window.partitionBy("_doc", "_item"))).where("_cased = best._cased")
     consistent = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda p: p["item"])))
-    found = copies.where(consistent).groupBy("_doc", "_item").agg(F.sum("n").alias("n_windows"), F.min("at").alias("first_word"), F.min("differs").alias("changed"))
-    return found.select(F.col("_doc").alias(id_col), F.col("_item").alias(item_col), "n_windows", "first_word", "changed")
+    found = copies.where(consistent).groupBy("_doc", "_item").agg(F.sum("n").alias("n_windows"), F.min("at").alias("at"), F.min("differs").alias("changed"))
+    earlier = F.concat_ws(" ", F.slice("_words", 1, F.col("at")))
+    first = F.col("at") + F.length(earlier) - F.length(F.translate(earlier, JOINT, ""))
+    placed = found.join(_templates(suspects).select("_doc", "_words"), "_doc")
+    return placed.select(F.col("_doc").alias(id_col), F.col("_item").alias(item_col), "n_windows", first.cast("int").alias("first_word"), "changed")
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

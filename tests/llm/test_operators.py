@@ -173,6 +173,15 @@ def test_changed_questions_are_found(spark, docs, none):
     assert decontamination.drop_leaks(docs, none.select(F.col("doc_id").alias("item_id"), "text")).count() == len(_rows())
 
 
+def test_names_change_into_names_of_other_lengths(spark):
+    item = "How many people live in the old town of Boston if every second house there is empty"
+    texts = [(i, f"Some words first. {item.replace('Boston', name)}?") for i, name in enumerate(["Boston", "New York", "J. K. Rowling", "Stratford-Upon Avon"])]
+    twice = "Boston has 12 more parks than all of the towns around it, so how many parks are there in Boston"
+    texts += [(10, f"Next Question {twice.replace('Boston', 'New York')}"), (11, f"Next Question\n{twice} Then more"), (12, item.upper())]
+    got = _by_id(decontamination.leaked_items(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame([(1, item), (2, twice)], "item_id long, text string")))
+    assert {i: (r.item_id, r.changed) for i, r in got.items()} == {0: (1, False), 1: (1, True), 2: (1, True), 3: (1, True), 10: (2, True), 11: (2, False), 12: (1, False)}
+
+
 def test_repeated_windows_match_a_plain_scan(docs, none):
     got, seen = _by_id(repeated_windows.cut_repeated_windows(docs)), set()
     for i, text, *_ in _rows():
