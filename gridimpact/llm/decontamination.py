@@ -6,8 +6,8 @@ change into one of any length. Windows of template words are hash-joined with th
 benchmark. A match counts if the placeholders fit one consistent change: wherever the question
 repeats a value, the document repeats one too.
 
-Documents are covered by overlapping windows every ``STRIDE`` words and questions by all windows,
-so any shared passage of ``WINDOW + STRIDE - 1`` words or more is found.
+Windows start at every word of documents and questions, so any shared passage of ``WINDOW`` words or
+more is found. A shorter question is one window of its own length.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from gridimpact.session import bounded_broadcast, cut_lineage
 
 WINDOW = 9
-STRIDE = 5
 BROADCAST_WINDOWS = 500_000
 BROADCAST_IDS = 5_000_000
 
@@ -63,19 +62,24 @@ def _templates(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_words", words).drop("_text").withColumn("_template", F.transform("_words", _template))
 
 
-def _hash(at: Column) -> Column:
-    return F.xxhash64(F.slice("_template", at + 1, WINDOW))
+def _starts(size: int) -> Column:
+    return F.when(F.size("_words") >= size, F.sequence(F.lit(0), F.size("_words") - size)).otherwise(F.array().cast("array<int>"))
 
 
-def _starts(stride: int) -> Column:
-    return F.when(F.size("_words") >= WINDOW, F.sequence(F.lit(0), F.size("_words") - WINDOW, F.lit(stride)))
+def _hashes(size: int) -> Column:
+    return F.transform(_starts(size), lambda at: F.xxhash64(F.slice("_template", at + 1, size)))
 
 
-def _windows(rows: DataFrame, stride: int) -> DataFrame:
-    """A row for each window: where it starts (``at``), its template's ``hash`` and its ``words``."""
-    window = F.transform(_starts(stride), lambda at: F.struct(at.alias("at"), _hash(at).alias("hash"), F.slice("_words", at + 1, WINDOW).alias("words")))
-    split = _templates(rows)
-    return split.select(*(c for c in rows.columns if c != "_text"), F.inline(window))
+def _placed(size: int) -> Column:
+    return F.transform(
+        _starts(size),
+        lambda at: F.struct(at.alias("at"), F.xxhash64(F.slice("_template", at + 1, size)).alias("hash"), F.slice("_words", at + 1, size).alias("words")),
+    )
+
+
+def _windows(split: DataFrame, sizes: list[int]) -> DataFrame:
+    """A row for each window of the given sizes: where it starts (``at``), its template's ``hash`` and its ``words``."""
+    return split.select(*(c for c in split.columns if c not in ("_words", "_template")), F.inline(F.concat(*map(_placed, sizes))))
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
@@ -83,21 +87,23 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
     Returns the document's id, the item's id, ``n_windows`` that match, ``first_word`` (number of
     the first matching word in the document) and ``changed`` (whether a value differs). Passages
-    of 13 words or more are found; items of under nine words and windows that are mostly
-    placeholders match nothing. Null and empty texts match nothing. Ids may be of any type.
+    of nine words or more are found, and items of fewer words as a whole, a name of several words
+    counting as one. Windows that are mostly placeholders match nothing. Null and empty texts match nothing. Ids may be of any type.
     """
     items = benchmark.select(F.col(item_col).alias("_item"), F.col(item_text_col).alias("_text"))
     # In small letters too, as texts all in capitals show no names.
     items = items.withColumn("_cased", F.lit(True)).unionAll(items.select("_item", F.lower("_text").alias("_text"), F.lit(False)))
-    items = _windows(items, 1).withColumn("_end", F.max(F.col("at") + F.size("words")).over(Window.partitionBy("_item", "_cased")))
+    items = cut_lineage(_templates(items).withColumn("_size", F.least(F.size("_words"), F.lit(WINDOW))).where("_size > 0"))
+    sizes = sorted(r[0] for r in items.select("_size").distinct().collect()) or [WINDOW]
+    items = _windows(items, sizes).where(F.size("words") == F.col("_size")).withColumn("_end", F.max(F.col("at") + F.size("words")).over(Window.partitionBy("_item", "_cased")))
     texts = docs.select(F.col(id_col).alias("_doc"), F.col(text_col).alias("_text"))
-    telling = items.where(F.size(F.filter("words", _is_small)) * 2 >= WINDOW).dropDuplicates(["_item", "_cased", "at", "hash"])
+    telling = items.where(F.size(F.filter("words", _is_small)) * 2 >= F.size("words")).dropDuplicates(["_item", "_cased", "at", "hash"])
     telling = cut_lineage(telling.select("_item", "_cased", "_end", F.col("at").alias("_item_at"), "hash", F.col("words").alias("_item_words")))
     # First only the hashes of all texts; words are compared in the few texts that share one.
-    hashes = _templates(texts).select("_doc", F.explode(F.transform(_starts(STRIDE), _hash)).alias("hash"))
+    hashes = _templates(texts).select("_doc", F.explode(F.concat(*map(_hashes, sizes))).alias("hash"))
     hits = cut_lineage(hashes.join(bounded_broadcast(telling.select("hash").distinct(), BROADCAST_WINDOWS), "hash", "left_semi").select("_doc").distinct())
     suspects = texts.join(bounded_broadcast(hits, BROADCAST_IDS), "_doc", "left_semi")
-    matched = _windows(suspects, STRIDE).join(bounded_broadcast(telling, BROADCAST_WINDOWS), "hash")
+    matched = _windows(_templates(suspects), sizes).join(bounded_broadcast(telling, BROADCAST_WINDOWS), "hash")
     pairs = F.arrays_zip(F.col("_item_words").alias("item"), F.col("words").alias("doc"))
 
     def differs(p: Column) -> Column:

@@ -182,6 +182,14 @@ def test_names_change_into_names_of_other_lengths(spark):
     assert {i: (r.item_id, r.changed) for i, r in got.items()} == {0: (1, False), 1: (1, True), 2: (1, True), 3: (1, True), 10: (2, True), 11: (2, False), 12: (1, False)}
 
 
+def test_short_questions_are_found_at_any_place(spark):
+    items = [(1, "what is the usual colour of a ripe banana"), (2, "who wrote the play Hamlet"), (3, "7 8 9")]
+    texts = [(10 * i + at, f"{'filler ' * at}{text} more filler 7 8 9") for i, text in items[:2] for at in range(7)]
+    texts += [(90, "who wrote the long play Hamlet"), (91, "who wrote the play King Lear?")]
+    got = decontamination.leaked_items(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.first_word) for r in got} == {(10 * i + at, i, at) for i in (1, 2) for at in range(7)} | {(91, 2, 0)}
+
+
 def test_repeated_windows_match_a_plain_scan(docs, none):
     got, seen = _by_id(repeated_windows.cut_repeated_windows(docs)), set()
     for i, text, *_ in _rows():
