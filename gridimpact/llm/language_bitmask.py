@@ -41,7 +41,7 @@ def _grams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     stream = stream + capital * np.uint8(0x20)
     grams, inside = np.zeros(len(stream), np.uint64), np.ones(len(stream), bool)
     for i in range(GRAM):
-        grams[: len(stream) - i] |= stream[i:].astype(np.uint64) << np.uint64(8 * i)
+        grams[: max(0, len(stream) - i)] |= stream[i:].astype(np.uint64) << np.uint64(8 * i)
         at = bounds[1:] - i
         inside[at[(at >= bounds[:-1]) & (i > 0)]] = False
     before = np.concatenate([[0], np.cumsum(inside)])

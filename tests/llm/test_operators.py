@@ -273,6 +273,12 @@ def test_capped_targets_are_shared_by_weight():
     assert source_mixing.target_sizes({"a": 10, "b": 100, None: 90}) == {"a": 30.0, "b": 170 * 2 / 3, None: 170 / 3}
 
 
+def test_texts_too_short_for_a_language_stay(spark):
+    texts = ["the cat and the dog went home " * 5, "A.", " b\n", "12", "qxzj", "qxz", None]
+    rows = spark.createDataFrame([(i, t, None if i else "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, rows, "").collect()} == {0, 1, 2}
+
+
 def test_pipeline_takes_odd_and_empty_tables(spark, tmp_path):
     documents = "doc_id long, text string, lang string, source string, n_chars long"
     for name, rows in (("odd", [r[:5] for r in _rows()]), ("empty", [])):
