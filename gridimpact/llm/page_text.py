@@ -39,7 +39,7 @@ BESIDE = {
 NEVER_MAIN = {
     "ad", "ads", "advert", "advertisement", "adverts", "advertising", "sponsor", "sponsored", "cookie", "cookies", "consent", "newsletter",
     "comment", "comments", "disqus", "replies", "respond",
-}
+}
 # Names like has-sidebar and no-sidebar tell of another element.
 _OF_OTHERS = re.compile(r"(?<![a-z])(?:has|no|with|without|hide)[-_]+[a-z]+")
 _OWN_HEADER = re.compile(r"(?<![a-z])(?:article|post|entry|story)[-_]+header(?![a-z])")
