@@ -3,8 +3,8 @@
 Splitting windowed readings into an event cohort and a baseline cohort, averaging each per key
 and outer-joining the two is one conditional aggregate here: a single scan and a single
 shuffle, with map-side partial aggregation that absorbs hot keys (hubs and system totals). The
-aggregate state is plain sums and counts, so it can also be merged incrementally or maintained
-by a stream.
+aggregate state is exact sums and counts, so it can also be merged incrementally or maintained
+by a stream, always with the same means.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridimpact.functions.numbers import mean_of, pct_change
+from gridimpact.functions.exact import ENDINGS, exact_mean, merged_sum, sum_aggregates
+from gridimpact.functions.numbers import pct_change
 from gridimpact.functions.time import in_window, is_event_day, study_zone, wall_date, wall_micros
 from gridimpact.study import DEFAULT_STUDY, Study
 
@@ -38,7 +39,7 @@ def state_columns(measures: Sequence[str]) -> list[str]:
     cols = ["game_rows", "baseline_rows"]
     for m in measures:
         for c in COHORTS:
-            cols += [f"{c}_{m}_sum", f"{c}_{m}_n"]
+            cols += [f"{c}_{m}_{ending}" for ending in ENDINGS]
     return cols
 
 
@@ -51,8 +52,7 @@ def state_aggregates(measures: Sequence[str], flag: Column | None = None) -> lis
     ]
     for m in measures:
         for cohort, cond in (("game", g), ("baseline", ~g)):
-            v = F.when(cond, F.col(m))
-            aggs += [F.sum(v).alias(f"{cohort}_{m}_sum"), F.count(v).alias(f"{cohort}_{m}_n")]
+            aggs += sum_aggregates(F.when(cond, F.col(m)), f"{cohort}_{m}")
     return aggs
 
 
@@ -85,15 +85,15 @@ def means_and_changes(
     Columns come out as keys, all game means, all baseline means, delta and pct per measure,
     then the ``carry`` columns unchanged.
     """
-    game, base, changes = [], [], []
+    game = [exact_mean(f"game_{m}").alias(names[m][0]) for m in measures]
+    base = [exact_mean(f"baseline_{m}").alias(names[m][1]) for m in measures]
+    changes = []
     for m in measures:
         g_name, b_name, d_name, p_name = names[m]
-        g = mean_of(F.col(f"game_{m}_sum"), F.col(f"game_{m}_n"))
-        b = mean_of(F.col(f"baseline_{m}_sum"), F.col(f"baseline_{m}_n"))
-        game.append(g.alias(g_name))
-        base.append(b.alias(b_name))
-        changes += [(g - b).alias(d_name), pct_change(g - b, b).alias(p_name)]
-    return state.select(*keys, *game, *base, *changes, *carry)
+        delta = F.col(g_name) - F.col(b_name)
+        changes += [delta.alias(d_name), pct_change(delta, b_name).alias(p_name)]
+    means = state.select(*keys, *game, *base, *carry)
+    return means.select(*keys, *[n for i in (0, 1) for n in (names[m][i] for m in measures)], *changes, *carry)
 
 
 LOAD_NAMES = {"load_mw": ("game_load_mw", "baseline_load_mw", "load_delta_mw", "load_pct_change")}
@@ -156,16 +156,14 @@ def restatement_state(readings: DataFrame, late: Column, study: Study = DEFAULT_
     aggs = []
     for subset, cond in (("before", ~F.col("_late")), ("after", F.lit(True))):
         for cohort, flag in (("game", g), ("baseline", ~g)):
-            v = F.when(cond & flag, F.col(measure))
-            aggs += [F.sum(v).alias(f"{subset}_{cohort}_sum"), F.count(v).alias(f"{subset}_{cohort}_n")]
+            aggs += sum_aggregates(F.when(cond & flag, F.col(measure)), f"{subset}_{cohort}")
     aggs.append(F.count(F.when(F.col("_late"), F.lit(1))).alias("late_rows"))
     return w.groupBy(*keys).agg(*aggs)
 
 
 def restated_deltas(state: DataFrame, keys: Sequence[str] = NODE_KEYS) -> DataFrame:
     def delta(subset: str) -> Column:
-        return mean_of(f"{subset}_game_sum", f"{subset}_game_n") - mean_of(
-            f"{subset}_baseline_sum", f"{subset}_baseline_n")
+        return exact_mean(f"{subset}_game") - exact_mean(f"{subset}_baseline")
 
     return state.where(F.col("late_rows") > 0).select(
         *keys, delta("before").alias("delta_before"), delta("after").alias("delta_after"), "late_rows")
@@ -181,7 +179,7 @@ def weekday_matched_impact(readings: DataFrame, study: Study = DEFAULT_STUDY) ->
     same_weekday = F.weekday(day) == study.event_day.weekday()
     daily = windowed(readings, study, NODE_KEYS).where(same_weekday).groupBy(*NODE_KEYS, day.alias("day")).agg(*state_aggregates(PRICE_MEASURES))
     state = daily.groupBy(*NODE_KEYS).agg(
-        *(F.sum(c).alias(c) for c in state_columns(PRICE_MEASURES)),
+        *(merged_sum(c) for c in state_columns(PRICE_MEASURES)),
         F.count(F.when(F.col("baseline_price_n") > 0, F.lit(1))).alias("baseline_dates"),
     )
     return means_and_changes(state, NODE_KEYS, PRICE_MEASURES, PRICE_NAMES, carry=["baseline_dates"])

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridimpact.functions.exact import exact_mean, sum_aggregates
 from gridimpact.functions.numbers import mean_of, pct_change
 from gridimpact.functions.time import study_zone, utc_slot, wall_date, wall_micros
 from gridimpact.operators.cohort import windowed
@@ -40,8 +41,10 @@ def daily_window_sums(readings: DataFrame, study: Study = DEFAULT_STUDY) -> Data
 
 
 def daily_window_means(readings: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
-    sums = daily_window_sums(readings, study)
-    return sums.select("location", "utc_date", mean_of("price_sum", "n_prices").alias("mean_price"), "n_prices")
+    """Per location and date with a window row: mean and count of non-null prices; equal prices give equal means."""
+    w = windowed(readings, study, ["location"])
+    sums = w.groupBy("location", wall_date(wall_micros("ts", study_zone(study))).alias("utc_date")).agg(*sum_aggregates(F.col("price"), "price"))
+    return sums.select("location", "utc_date", exact_mean("price").alias("mean_price"), F.col("price_n").alias("n_prices"))
 
 
 def event_day_rank(daily: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:

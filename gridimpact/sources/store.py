@@ -12,9 +12,10 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from gridimpact.functions.exact import merged_sum
+
 _COMMIT_SCHEMA = "seq long, batch_id string, snapshot string"
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -25,11 +26,7 @@ def add_rows(keys: Sequence[str], columns: Sequence[str]) -> Combine:
 
     def combine(current: DataFrame, batch: DataFrame) -> DataFrame:
         both = current.select(*keys, *columns).unionByName(batch.select(*keys, *columns))
-        aggs = [
-            F.sum(c).alias(c) if c.endswith("_sum") else F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
-            for c in columns
-        ]
-        return both.groupBy(*keys).agg(*aggs)
+        return both.groupBy(*keys).agg(*(merged_sum(c) for c in columns))
 
     return combine
 

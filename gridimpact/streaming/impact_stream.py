@@ -70,8 +70,7 @@ def start_impact_stream(readings: DataFrame, keys: Sequence[str], measures: Sequ
 def latest_rows(spark: SparkSession, updates_dir: str, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Per key, its row from the latest epoch that changed it; no rows if no epoch changed any."""
     values = cohort.state_columns(measures)
-    counts = {c for c in values if c.endswith(("_n", "_rows"))}
-    schema = [*(f"{k} string" for k in keys), *(f"{c} {'long' if c in counts else 'double'}" for c in values), "epoch long"]
+    schema = [*(f"{k} string" for k in keys), *(f"{c} {'double' if c.endswith('_sum_large') else 'long'}" for c in values), "epoch long"]
     updates = spark.read.schema(", ".join(schema)).parquet(updates_dir)
     latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
