@@ -38,7 +38,7 @@ def price_readings(intervals: DataFrame) -> DataFrame:
 
 
 def load_readings(intervals: DataFrame) -> DataFrame:
-    """reading_id, source_file, received_at, ts, market_region, market_tz, entity_id, load_mw."""
+    """reading_id, source_file, received_at, ts, market_region, market_tz, entity_id, is_system, load_mw."""
     market = market_region("source_file")
     return intervals.select(
         "reading_id",
@@ -48,6 +48,7 @@ def load_readings(intervals: DataFrame) -> DataFrame:
         market.alias("market_region"),
         market_tz("source_file").alias("market_tz"),
         F.coalesce(F.col("zone"), system_total_id(market)).alias("entity_id"),
+        F.col("zone").isNull().alias("is_system"),
         nan_to_null("load").alias("load_mw"),
     )
 
