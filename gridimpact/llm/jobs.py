@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridimpact.llm import context_tree, dart_minhash, decontamination, language_bitmask, page_text, range_join, repeated_lines, repeated_windows, source_mixing, token_lengths
+from gridimpact.llm import context_tree, dart_minhash, decontamination, language_bitmask, page_text, range_join, repeated_lines, repeated_windows, source_mixing, token_alignment, token_lengths, whitening
 from gridimpact.llm.text import use_small_batches
 
 
@@ -82,3 +82,13 @@ def repeated_line_cuts(spark: SparkSession, base_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words that a mix of all sources by weight takes from every document."""
     return source_mixing.mix_summary(_table(spark, base_dir, "documents"))
+
+
+def tokenizer_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's groups of tokens that two tokenizers cut alike, and how common its links are."""
+    return token_alignment.align_tokens(_table(spark, base_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All embeddings on their eight leading components, each scaled to variance 1."""
+    return whitening.whiten(_table(spark, base_dir, "embeddings"))

@@ -19,8 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-"""How the byte-pair vocabularies in rank files split a text before merging."""
+from gridimpact.llm.byte_pairs import ByteEncoder
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -36,9 +35,7 @@ def encoded_lengths(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "t
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
-
-        encode = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=shared.value, special_tokens={}).encode_ordinary
+        encode = ByteEncoder(shared.value).encode
         for batch in batches:
             lengths = np.fromiter((len(encode(x.as_py() or "")) for x in batch.column(len(keep))), np.int64, len(batch))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(lengths)], [*keep, "n_tokens"])
