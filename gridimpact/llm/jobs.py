@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridimpact.llm import context_tree, dart_minhash, decontamination, language_bitmask, page_text, range_join, repeated_lines, repeated_windows, source_mixing, token_alignment, token_lengths, whitening
+from gridimpact.llm import context_tree, dart_minhash, decontamination, language_bitmask, page_text, range_join, repeated_lines, repeated_windows, secret_scan, source_mixing, token_alignment, token_lengths, whitening
 from gridimpact.llm.text import use_small_batches
 
 
@@ -92,3 +92,10 @@ def tokenizer_links(spark: SparkSession, base_dir: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """All embeddings on their eight leading components, each scaled to variance 1."""
     return whitening.whiten(_table(spark, base_dir, "embeddings"))
+
+
+def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Secrets in every document: matches of three patterns, and strings that look random."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    found = secret_scan.scan_secrets(docs, secret_scan.train(secret_scan.samples_from(docs)))
+    return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base_spans", 256).alias("base_sha256"), "spans")
