@@ -10,14 +10,18 @@ A name alone does not do it: an element that holds the article, or most of the p
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from html import unescape
+from itertools import islice
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+T = TypeVar("T")
+
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|</?[a-zA-Z][^>]*>|<[!?/][^>]*>""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
@@ -26,7 +30,7 @@ _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|
 RAW = {"script", "style", "textarea", "title", "noscript", "noframes", "noembed", "iframe", "xmp"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 # Elements that never hold article text.
-LEFT_OUT = {"head", "nav", "footer", "aside", "form", "template", "button", "select", "svg", "canvas", "object", "audio", "video", "dialog", "menu", "map"}
+LEFT_OUT = {"head", "nav", "footer", "aside", "template", "button", "label", "select", "svg", "canvas", "object", "audio", "video", "dialog", "menu", "map"}
 # Words of class, id or role that mark parts beside the article.
 BESIDE = {
     "ad", "ads", "advert", "advertisement", "adverts", "advertising", "sponsor", "sponsored", "promo", "promotion", "banner",
@@ -45,9 +49,14 @@ _OF_OTHERS = re.compile(r"(?<![a-z])(?:has|no|with|without|hide)[-_]+[a-z]+")
 _OWN_HEADER = re.compile(r"(?<![a-z])(?:article|post|entry|story)[-_]+header(?![a-z])")
 BLOCKS = {
     "address", "article", "blockquote", "body", "center", "dd", "details", "div", "dl", "dt", "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6",
-    "header", "hgroup", "hr", "html", "li", "main", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
+    "form", "header", "hgroup", "hr", "html", "li", "main", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
 } | LEFT_OUT
 PARAGRAPHS = {"p", "pre", "blockquote", "li", "dd", "dt", "td", "th", "h1", "h2", "h3", "h4", "h5", "h6", "figcaption"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+LEVELS = 50
+"""A paragraph gives points to so many elements around it."""
+OTHER_ARTICLE = 0.1
+"""Another article beside the best one stays if it has this share of its points."""
 ITEMS = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"table", "tr"}, "th": {"table", "tr"}}
 
 
@@ -81,6 +90,8 @@ class _Tree:
         around: set[int] = set()  # elements around the first article or a main element
         first_article = True
         open_: list[tuple[str, int]] = [("", 0)]
+        depths: dict[str, list[int]] = {}  # where in open_ each tag is
+        open_blocks = [0]  # where in open_ the blocks are
         out_at = 0  # depth of the outermost open element that is left out
         text: list[str] = []
         linked = at = links = articles = 0
@@ -88,6 +99,9 @@ class _Tree:
         def close(depth: int) -> None:
             nonlocal out_at, links, articles
             for tag, _ in open_[depth:]:
+                depths[tag].pop()
+                if tag in BLOCKS:
+                    open_blocks.pop()
                 links -= tag == "a"
                 articles -= tag in ("article", "main")
             del open_[depth:]
@@ -99,12 +113,12 @@ class _Tree:
             if text:
                 joined = " ".join(unescape("".join(text)).split())
                 if joined:
-                    owner = next((n for t, n in reversed(open_) if t in BLOCKS), 0)
-                    self.blocks.append((owner, joined, min(1.0, linked / len(joined))))
+                    self.blocks.append((open_[open_blocks[-1]][1], joined, min(1.0, linked / len(joined))))
                 text.clear()
             linked = 0
 
-        for found in _TOKEN.finditer(html):
+        # No tag ends behind the last bracket.
+        for found in _TOKEN.finditer(html, 0, html.rfind(">") + 1):
             if found.start() < at:
                 continue
             if found.start() > at and not out_at:
@@ -115,11 +129,10 @@ class _Tree:
                 continue
             tag = found[2].lower()
             if found[1]:
-                depth = next((i for i in range(len(open_) - 1, 0, -1) if open_[i][0] == tag), 0)
                 if tag in BLOCKS:
                     end_block()
-                if depth:
-                    close(depth)
+                if depths.get(tag):
+                    close(depths[tag][-1])
                 continue
             if tag in RAW:
                 end = re.compile(rf"</{tag}[\s/>]", re.I).search(html, at)
@@ -134,22 +147,23 @@ class _Tree:
                 continue
             if tag in BLOCKS:
                 end_block()
-                stops = ITEMS.get(tag, set())
-                for depth in range(len(open_) - 1, 0, -1):
-                    if open_[depth][0] == "p" or stops and open_[depth][0] == tag:
-                        close(depth)
-                        break
-                    if open_[depth][0] in stops or open_[depth][0] in BLOCKS and not stops:
-                        break
+                # An open paragraph ends here, and so does an item of the same list or table.
+                near = max((depths[t][-1] for t in ("p", tag, *ITEMS[tag]) if depths.get(t)), default=0) if tag in ITEMS else open_blocks[-1]
+                if near and open_[near][0] in ("p", tag if tag in ITEMS else "p"):
+                    close(near)
             self.parent.append(open_[-1][1])
             self.tag.append(tag)
             if not out_at:
                 names, node = _names(found[3]), len(self.tag) - 1
                 words = _beside_words(names, articles > 0)
+                if tag in HEADINGS and articles or tag not in BLOCKS and (articles or open_[open_blocks[-1]][0] in HEADINGS | {"p"}):
+                    words &= NEVER_MAIN  # part of a sentence or title, whatever its name
+                if tag == "form":
+                    words = words | {"form"}
                 if _is_left_out(tag, found[3], articles > 0):
                     out_at = len(open_)
                 elif tag == "main" or tag == "article" and first_article and not words:
-                    around.update(self.above(node))
+                    self._add_above(node, around)
                     first_article = first_article and tag == "main"
                 elif words and tag in BLOCKS and tag not in ("html", "body", "article"):
                     beside[node] = words
@@ -157,6 +171,9 @@ class _Tree:
                     out_at = len(open_)
                 elif _OWN_HEADER.search(names):
                     self.headers.add(node)
+            depths.setdefault(tag, []).append(len(open_))
+            if tag in BLOCKS:
+                open_blocks.append(len(open_))
             open_.append((tag, len(self.tag) - 1))
             links += tag == "a"
             articles += tag in ("article", "main")
@@ -168,16 +185,30 @@ class _Tree:
 
     def _leave_out(self, beside: dict[int, set[str]], around: set[int]) -> None:
         """Drops the blocks in elements ``beside`` the article, but for those that hold the article or most of the text."""
-        inside = [next((n for n in self.above(owner) if n in beside), 0) for owner, _, _ in self.blocks]
+        inside, never = self.inherited(lambda n: n if n in beside else 0), self.inherited(lambda n: bool(NEVER_MAIN & beside.get(n, set())))
         if not around:
             sizes: dict[int, float] = {}
-            for node, (_, text, linked) in zip(inside, self.blocks):
-                sizes[node] = sizes.get(node, 0.0) + len(text) * (1 - linked)
+            for owner, text, linked in self.blocks:
+                sizes[inside[owner]] = sizes.get(inside[owner], 0.0) + len(text) * (1 - linked)
+            whole = sum(sizes.values())
             for node, size in sizes.items():
-                if node and 2 * size >= sum(sizes.values()) and not any(NEVER_MAIN & beside.get(n, set()) for n in self.above(node)):
-                    around.update(self.above(node))
-        out = beside.keys() - around
-        self.blocks = [block for node, block in zip(inside, self.blocks) if not node or out.isdisjoint(self.above(node))]
+                if node and 2 * size >= whole and not never[node]:
+                    self._add_above(node, around)
+        out = self.inherited(lambda n: n in beside and n not in around)
+        self.blocks = [block for block in self.blocks if not out[block[0]]]
+
+    def inherited(self, value: Callable[[int], T]) -> list[T]:
+        """For every element its own value, or else that of the nearest element around it that has one."""
+        found = [value(0)]
+        for node in range(1, len(self.parent)):
+            found.append(value(node) or found[self.parent[node]])
+        return found
+
+    def _add_above(self, node: int, around: set[int]) -> None:
+        """Adds an element and all around it to a set that is closed in this way."""
+        while node > 0 and node not in around:
+            around.add(node)
+            node = self.parent[node]
 
     def above(self, node: int) -> Iterator[int]:
         while node > 0:
@@ -193,8 +224,8 @@ def main_text(html: str | None) -> str:
     score: dict[int, float] = {}
     for owner, text, linked in tree.blocks:
         points = (1 + text.count(",") + min(3.0, len(text) / 100)) * (1 - linked)
-        around = list(tree.above(owner))
-        for level, node in enumerate(around[1:] if tree.tag[owner] in PARAGRAPHS else around):
+        outside = tree.parent[owner] if tree.tag[owner] in PARAGRAPHS else owner
+        for level, node in enumerate(islice(tree.above(outside), LEVELS)):
             score[node] = score.get(node, 0.0) + points / (level + 1)
     if not score:
         return "\n".join(text for _, text, linked in tree.blocks if linked < 0.5)
@@ -203,13 +234,16 @@ def main_text(html: str | None) -> str:
     best = next((n for n in tree.above(best) if tree.tag[n] in ("article", "main")), best)
     least = max(10.0, 0.2 * score.get(best, 0.0))
     whole = tree.tag[best] in ("article", "main")
+    # The element at the level of the best one that a block lies in.
+    places = tree.inherited(lambda n: n if n and tree.parent[n] == tree.parent[best] else 0)
     kept = []
     for owner, text, linked in tree.blocks:
-        around = list(tree.above(owner))
-        if best not in around:
-            beside = next((n for n in around if tree.parent[n] == tree.parent[best]), None)
+        beside = places[owner]
+        if beside != best and beside not in tree.headers:
             long_paragraph = beside == owner and tree.tag[owner] == "p" and len(text) > 80 and linked < 0.25
-            if beside not in tree.headers and (whole or beside is None or not (score.get(beside, 0.0) >= least or long_paragraph)):
+            points = score.get(beside, 0.0)
+            other_article = tree.tag[beside] == "article" and points >= OTHER_ARTICLE * score[best]
+            if not beside or not other_article and (whole or not (points >= least or long_paragraph)):
                 continue
         kept.append(text)
     return "\n".join(kept)
