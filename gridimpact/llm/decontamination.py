@@ -35,10 +35,12 @@ JOINT = "\u0004"
 """Stands between the words of one name."""
 
 _CAPITAL, _SMALL = "[A-Z\u00c0-\u00de]", "[a-z\u00e0-\uffff]"
-# A capitalised word or initials, and what parts them from the next word of the name.
+_INITIALS = rf"(?:{_CAPITAL}\.){{1,5}}+"
+# A capitalised word or initials, and what parts them from the next word of the name, before which
+# at most four more initials may stand.
 _NAME_GAP = (
-    rf"(?<![^\s\p{{Punct}}])(?:({_CAPITAL}{_SMALL}[^\s\p{{Punct}}]*+)(?:\s+|['-])|({_CAPITAL})['-]|((?:{_CAPITAL}\.)+)\s+)"
-    rf"(?=(?:(?:{_CAPITAL}\.)+\s+)*{_CAPITAL}{_SMALL})"
+    rf"(?<![^\s\p{{Punct}}])(?:({_CAPITAL}{_SMALL}[^\s\p{{Punct}}]*+)(?:\s+|['-])|({_CAPITAL})['-]|({_INITIALS})\s+)"
+    rf"(?=(?:{_INITIALS}\s+){{0,4}}{_CAPITAL}{_SMALL})"
 )
 
 
