@@ -135,9 +135,11 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     lines = F.split(F.coalesce(F.col(text_col), F.lit("")), "\n", -1)
     joined = docs.drop("n_lines", "n_dropped").join(repeated_lines(docs, id_col, text_col, least_chars).withColumnRenamed("dropped", "_dropped"), id_col, "left")
-    kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("_dropped", i)), "\n")
+    # Found by hash, as a text can have very many lines to drop.
+    numbers = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_dropped")
+    kept = F.array_join(F.transform(numbers, lambda i: F.get("_lines", i)), "\n")
     return (
-        joined.withColumn("n_lines", F.size(lines).cast("long"))
+        joined.withColumn("_lines", lines).withColumn("n_lines", F.size("_lines").cast("long"))
         .withColumn("n_dropped", F.coalesce(F.size("_dropped"), F.lit(0)).cast("long"))
         .withColumn(text_col, F.when(F.col("_dropped").isNull(), F.coalesce(F.col(text_col), F.lit(""))).otherwise(kept))
         .select(*docs.drop("n_lines", "n_dropped").columns, "n_lines", "n_dropped")
