@@ -24,9 +24,13 @@ def _measured(docs: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the languages that the labelled ones are in; the rest go, as do those without letters.
 
-    A text with letters that is too short for an n-gram tells no language and stays.
+    A text with letters that is too short for an n-gram tells no language and stays. If no document
+    has a language to learn from, all stay.
     """
-    found = language_bitmask.identify(docs, language_bitmask.learn_languages(docs))
+    model = language_bitmask.learn_languages(docs)
+    if not model.languages:
+        return docs
+    found = language_bitmask.identify(docs, model)
     # An n-gram may take in the text's end, which counts as one byte.
     too_short = F.octet_length(F.trim(F.regexp_replace("text", r"[ \t-\r]+", " "))) + 1 < language_bitmask.GRAM
     known = (F.col("lang_pred") != language_bitmask.UNDETERMINED) & ((F.col("lang_score") >= LEAST_LANGUAGE_SHARE) | too_short)
