@@ -33,10 +33,11 @@ def _slot(micros: Column) -> Column:
 
 
 def at_events(readings: DataFrame, events: DataFrame, columns: list[str]) -> DataFrame:
-    """``columns`` of every reading once per event it belongs to, with event_id, is_game and day.
+    """``columns`` of every reading once per event it belongs to, with event_id, is_game, day and since.
 
-    ``day`` tells how many days after the game the reading lies (0 for game readings). Readings
-    need an instant ``ts``; those without one belong to no event.
+    ``day`` tells how many days after the game the reading lies (0 for game readings), ``since``
+    how many microseconds after the start of the window on that day. Readings need an instant
+    ``ts``; those without one belong to no event.
     """
     start, end = F.unix_micros("starts_at"), F.unix_micros("ends_at")
     by_slot = usable_events(events).select(
@@ -48,8 +49,9 @@ def at_events(readings: DataFrame, events: DataFrame, columns: list[str]) -> Dat
     met = timed.withColumn("_slot", F.pmod(_slot(F.col("_micros")), F.lit(SLOTS_PER_DAY))).join(by_slot, "_slot")
     since = F.col("_micros") - F.col("_start")
     day = F.call_function("div", since - F.pmod(since, F.lit(MICROS_PER_DAY)), F.lit(MICROS_PER_DAY))
-    return met.where(F.pmod(since, F.lit(MICROS_PER_DAY)) <= F.col("_length")).select(
-        "event_id", *columns, (day == 0).alias("is_game"), day.cast("int").alias("day"))
+    within = F.pmod(since, F.lit(MICROS_PER_DAY))
+    return met.where(within <= F.col("_length")).select(
+        "event_id", *columns, (day == 0).alias("is_game"), day.cast("int").alias("day"), within.alias("since"))
 
 
 def windows_by_slot(events: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridimpact.functions.numbers import nan_to_null
 from gridimpact.operators import kpis, regions
+from gridimpact.operators.outlines import locate_nodes
 from gridimpact.plans.impact import load_summary_frame
 from gridimpact.session import prepare
 from gridimpact.sources import tables
@@ -58,3 +59,10 @@ def region_layer_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
     features = feature_documents(tables.region_shapes(spark, base_dir))
     return regions.region_layer_documents(spark, features, region_load_comparison(spark, base_dir))
+
+
+def node_region_from_outline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The map region that each node lies in, beside the states it is listed in."""
+    prepare(spark)
+    features = feature_documents(tables.region_shapes(spark, base_dir))
+    return locate_nodes(tables.node_registry(spark, base_dir), tables.node_places(spark, base_dir), features)

@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridimpact.operators import cohort
+from gridimpact.operators.course import basis_shift, energy_cost, time_curve
 from gridimpact.operators.distance import shift_by_distance
 from gridimpact.operators.elasticity import price_on_load
 from gridimpact.operators.events import at_events
+from gridimpact.operators.history import HISTORY_KEY, clean_deliveries, price_history
 from gridimpact.operators.readings import load_readings, price_readings
+from gridimpact.operators.significance import day_significance
 from gridimpact.operators.spikes import spike_episodes
-from gridimpact.plans.inputs import stored_prices
 from gridimpact.operators.sweep import window_sweep
-from gridimpact.session import prepare
+from gridimpact.plans.inputs import stored_prices
+from gridimpact.session import fresh_dir, prepare
 from gridimpact.sources import tables
 
 
@@ -65,3 +68,41 @@ def venue_distance_shift(spark: SparkSession, base_dir: str) -> DataFrame:
 def load_price_elasticity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per market: how prices follow the load from date to date, and what of the event's price shift the load explains."""
     return price_on_load(season_loads(spark, base_dir), season_prices(spark, base_dir))
+
+
+def event_shift_significance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per event and node: how often other days differ as much as the game day, corrected for many nodes."""
+    return day_significance(at_events(season_prices(spark, base_dir), study_events(spark, base_dir), ["location", "price"]))
+
+
+def event_time_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean shift of load and price by quarter hour around the start of a game, over all games."""
+    return time_curve(season_loads(spark, base_dir), season_prices(spark, base_dir), study_events(spark, base_dir))
+
+
+def event_energy_cost(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Extra dollars for energy during each game and market, split into load and price."""
+    return energy_cost(season_loads(spark, base_dir), season_prices(spark, base_dir), study_events(spark, base_dir))
+
+
+def nodal_basis_shift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each game moved a node's price against the median price of its market."""
+    return basis_shift(season_prices(spark, base_dir), study_events(spark, base_dir))
+
+
+def curated_price_history(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One price per market, node and instant from all deliveries of both price tables.
+
+    Writes ``history``, partitioned by market and UTC date so that studies read only the dates they
+    need, and ``quarantine``, the unusable readings with the reason, below ``out_dir`` or a new
+    folder. Both are replaced as a whole, so another run over the same deliveries changes nothing.
+    """
+    out = out_dir or fresh_dir(spark, "price_history")
+    # Of equal readings, those of the later table count.
+    ranked = [price_readings(tables.read_table(prepare(spark), base_dir, name)).withColumn("rank", F.lit(rank)) for rank, name in enumerate(("price_intervals", "season_prices"))]
+    deliveries = clean_deliveries(ranked[0].unionByName(ranked[1]))
+    deliveries.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
+    history = price_history(deliveries.where(F.col("reason").isNull())).withColumn("utc_date", F.to_date("ts_utc"))
+    history.repartition("market_region", "utc_date").write.mode("overwrite").partitionBy("market_region", "utc_date").parquet(f"{out}/history")
+    values = [c for c in history.columns if c not in (*HISTORY_KEY, "utc_date")]
+    return spark.read.schema(history.schema).parquet(f"{out}/history").select(*HISTORY_KEY, *values)

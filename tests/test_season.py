@@ -26,7 +26,8 @@ def utc(text: str) -> dt.datetime:
 
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["season_nodal_impact", "season_load_impact", "price_spike_episodes", "event_window_sensitivity", "venue_distance_shift", "load_price_elasticity"])
+@pytest.mark.parametrize("name", ["season_nodal_impact", "season_load_impact", "price_spike_episodes", "event_window_sensitivity", "venue_distance_shift", "load_price_elasticity",
+                                  "event_shift_significance", "event_time_curve", "event_energy_cost", "nodal_basis_shift", "curated_price_history"])
 def test_jobs_match_their_reference_sql(spark, data_root, tables, name):
     folder = os.path.join(data_root, tables)
     assert_same_rows(getattr(season, name)(spark, folder).toPandas(), run_duckdb(folder, reference_sql(season.__name__, name)))
