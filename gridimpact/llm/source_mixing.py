@@ -21,13 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from gridimpact.llm.text import chunks
-from gridimpact.session import cut_lineage
+from gridimpact.session import bounded_broadcast, cut_lineage
 
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 MAX_BLOCK = 4096
 LEAST_SLOTS = 1 << 14
+SOURCES_BROADCAST_ROWS = 1_000_000
 _GROUP = 10_000
+_STRETCH = 100_000
 
 
 @F.arrow_udf(LongType())
@@ -105,26 +107,26 @@ def schedule(rows: DataFrame, sizes: dict, targets: dict) -> DataFrame:
     block = max(1, min(MAX_BLOCK, total // LEAST_SLOTS))
     wanted = [round(targets[s]) for s in order]
     counts = [-(-words // block) for words in wanted]
-    firsts = np.cumsum([0, *counts]).tolist()
-    number = F.coalesce(*(F.when(F.col("source").eqNullSafe(F.lit(s)), i) for i, s in enumerate(order)), F.lit(-1))
-
-    def of_taker(values: list) -> Column:
-        return F.element_at(F.array(*(F.lit(x) for x in values)), F.col("taker") + 1)
-
-    taker = F.size(F.filter(F.array(*(F.lit(int(x)) for x in firsts[1:])), lambda x: x <= F.col("number")))
-    slots = spark.range(firsts[-1]).withColumnRenamed("id", "number").withColumn("taker", taker).withColumn("block", F.col("number") - of_taker(firsts))
     shifts = [(i + 1) * (math.sqrt(5) - 1) / 2 % 1 for i in range(len(order))]
-    slots = slots.withColumn("point", (F.col("block") + of_taker([*shifts, 0.0])) / of_taker([*counts, 1])).withColumn("mix", F.lit(0))
-    slots = _running(slots, "mix", F.floor(F.col("point") * math.ceil(firsts[-1] / _GROUP)), ["point", "taker"], F.lit(1)).select("taker", "block", F.col("before").alias("slot"))
+    kind = rows.schema["source"].dataType.simpleString()
+    takers = spark.createDataFrame(
+        [(s, i, int(sizes[s]), w, n, shift) for i, (s, w, n, shift) in enumerate(zip(order, wanted, counts, shifts)) if n],
+        f"source {kind}, taker int, length long, wanted long, blocks long, shift double")
+
+    # The blocks of a large source are written out by many tasks.
+    stretches = takers.withColumn("first", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1, F.lit(_STRETCH)))).repartition("taker", "first")
+    slots = stretches.withColumn("block", F.explode(F.sequence("first", F.least(F.col("first") + _STRETCH, "blocks") - 1)))
+    slots = slots.select("taker", "block", ((F.col("block") + F.col("shift")) / F.col("blocks")).alias("point"), F.lit(0).alias("mix"))
+    slots = _running(slots, "mix", F.floor(F.col("point") * math.ceil(sum(counts) / _GROUP)), ["point", "taker"], F.lit(1)).select("taker", "block", F.col("before").alias("slot"))
 
     buckets = max(1, rows.count() // _GROUP)
-    placed = rows.where("size > 0").withColumn("taker", number).withColumn("deal", F.xxhash64("id"))
+    giving = bounded_broadcast(takers.select(F.col("source").alias("_source"), "taker", "length", "wanted"), SOURCES_BROADCAST_ROWS)
+    placed = rows.where("size > 0").join(giving, F.col("source").eqNullSafe(F.col("_source"))).withColumn("deal", F.xxhash64("id"))
     bucket = F.floor((F.col("deal") / 2.0**64 + 0.5) * buckets)
     placed = _running(placed, "taker", bucket, ["deal", "id"], F.col("size"))
-    length = of_taker([*(int(sizes[s]) for s in order), 1])
-    passes = placed.withColumn("again", F.explode(F.sequence(F.lit(0), F.lit(MAX_REPEATS - 1)))).withColumn("place", F.col("before") + F.col("again") * length)
-    ends = F.least(F.col("place") + F.col("size"), of_taker([*wanted, 0]))
-    pieces = passes.where(F.col("place") < of_taker([*wanted, 0])).withColumn("block", F.explode(F.sequence(F.floor(F.col("place") / block), F.floor((ends - 1) / block))))
+    passes = placed.withColumn("again", F.explode(F.sequence(F.lit(0), F.lit(MAX_REPEATS - 1)))).withColumn("place", F.col("before") + F.col("again") * F.col("length"))
+    ends = F.least(F.col("place") + F.col("size"), F.col("wanted"))
+    pieces = passes.where(F.col("place") < F.col("wanted")).withColumn("block", F.explode(F.sequence(F.floor(F.col("place") / block), F.floor((ends - 1) / block))))
     opens = F.greatest("place", F.col("block") * block)
     cut = pieces.select("id", "taker", "block", "place", (opens - F.col("place")).alias("start"), (F.least(ends, (F.col("block") + 1) * block) - opens).alias("words"))
     return cut.join(slots, ["taker", "block"]).select("slot", "place", "id", "start", "words")
@@ -140,7 +142,7 @@ def mix_summary(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rows, sizes = measured(docs, id_col, text_col, source_col)
     targets = target_sizes(sizes)
     named = rows.sparkSession.createDataFrame([(s, int(sizes[s]), targets[s]) for s in sizes], f"source {docs.schema[source_col].dataType.simpleString()}, source_size long, target double")
-    known = rows.join(F.broadcast(named), rows["source"].eqNullSafe(named["source"])).drop("source")
+    known = rows.join(bounded_broadcast(named, SOURCES_BROADCAST_ROWS), rows["source"].eqNullSafe(named["source"])).drop("source")
     if not sum(sizes.values()):
         return known.select(F.col("id").alias(id_col), "size", "source_size", "target", F.lit(0).cast("long").alias("taken"))
     taken = schedule(rows, sizes, targets).groupBy("id").agg(F.sum("words").alias("taken"))
