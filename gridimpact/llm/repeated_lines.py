@@ -5,6 +5,12 @@ bits were set a second time. Tasks and then reducers keep both, per stretch of t
 only the second is broadcast. Lines in it are shuffled as whole text to confirm the repeats and
 find their first document; all other lines stay where they are.
 
+COMMON_LINES = 10_000
+"""At most so many common lines are sent to all tasks."""
+
+LEAST_COMMON = 100
+"""A line found no more often than this is never a common one."""
+
 The filter grows with the lines up to ``MAX_FILTER_BITS``. Beyond that more lines are suspects
 and shuffle, with the same result.
 """
@@ -119,8 +125,13 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         twice[stretch * _STRETCH // 8 : (stretch + 1) * _STRETCH // 8] = np.frombuffer(part, np.uint8)
     kind = docs.schema[id_col].dataType.simpleString()
     suspects = cut_lineage(rows.mapInArrow(_suspects(bits, least_chars, spark.sparkContext.broadcast(twice)), f"id {kind}, line int, key string"))
-    firsts = suspects.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    later = suspects.join(firsts.select("key", "first"), "key").where("id > first")
+    firsts = suspects.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("n")).where("first < last")
+    # Fewer than COMMON_LINES keys can hold more lines than this: they are sent to all tasks, so that
+    # no task gets all lines of a very common key.
+    often = suspects.count() // COMMON_LINES + LEAST_COMMON
+    common = F.broadcast(firsts.where(F.col("n") > often).select("key", "first"))
+    rare = suspects.join(common, "key", "left_anti").join(firsts.where(F.col("n") <= often).select("key", "first"), "key")
+    later = suspects.join(common, "key").unionByName(rare).where("id > first")
     return later.groupBy(F.col("id").alias(id_col)).agg(F.collect_list("line").alias("dropped"))
 
 
