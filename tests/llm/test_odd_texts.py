@@ -7,7 +7,7 @@ import time
 import pytest
 
 import corpus_pipeline
-from gridimpact.llm import decontamination, repeated_lines
+from gridimpact.llm import decontamination, repeated_lines, source_mixing
 from gridimpact.llm.page_text import main_text
 
 MANY = 100_000
@@ -54,3 +54,9 @@ def test_articles_in_forms_and_beside_each_other_stay():
 def test_names_of_words_and_headings_in_the_article_do_not_count():
     page = f"<article><p>See <span class='menu'>the menu</span> now</p><h2 class='search'>Search for it</h2>{STORY}<span class='ad'>Buy</span></article>"
     assert main_text(page) == f"See the menu now\nSearch for it\n{PLAIN}"
+
+
+def test_a_mix_of_very_many_sources_comes_near_every_target(spark):
+    docs = spark.range(20_000).selectExpr("id as doc_id", "concat('site', id div 2) as source", "repeat('word ', int(20 + id % 7)) as text")
+    found = source_mixing.mix_summary(docs).selectExpr("doc_id div 2 as site", "taken", "target").groupBy("site").sum("taken", "target").collect()
+    assert len(found) == 10_000 and all(abs(r["sum(taken)"] - r["sum(target)"] / 2) <= 0.5 for r in found)
