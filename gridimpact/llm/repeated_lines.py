@@ -5,12 +5,6 @@ bits were set a second time. Tasks and then reducers keep both, per stretch of t
 only the second is broadcast. Lines in it are shuffled as whole text to confirm the repeats and
 find their first document; all other lines stay where they are.
 
-COMMON_LINES = 10_000
-"""At most so many common lines are sent to all tasks."""
-
-LEAST_COMMON = 100
-"""A line found no more often than this is never a common one."""
-
 The filter grows with the lines up to ``MAX_FILTER_BITS``. Beyond that more lines are suspects
 and shuffle, with the same result.
 """
@@ -31,6 +25,12 @@ LEAST_CHARS = 10
 BITS_PER_LINE = 8
 MAX_FILTER_BITS = 1 << 32
 PROBES = 2
+COMMON_LINES = 10_000
+"""At most so many common lines are sent to all tasks."""
+
+LEAST_COMMON = 100
+"""A line found no more often than this is never a common one."""
+
 _STRETCH = 1 << 21
 
 
