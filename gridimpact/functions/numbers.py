@@ -20,7 +20,9 @@ NUMBER_TEXT = r"(?i)^\s*[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?\s*\z|^\s*[+-]?(inf|in
 
 
 def _number(c: Column | str) -> Column:
-    return F.when(_col(c).cast("string").rlike(NUMBER_TEXT), _col(c).try_cast("double"))
+    # The type is known when the plan is made, so a column of doubles needs no look at its text.
+    is_number = (F.typeof(_col(c)) == "double") | _col(c).cast("string").rlike(NUMBER_TEXT)
+    return F.when(is_number, _col(c).try_cast("double"))
 
 
 def numeric_or_zero(c: Column | str) -> Column:
