@@ -7,14 +7,17 @@ depths by how well each context, against its longer ones, coded the training tex
 that training never saw at a choice passes the choice on to the next shorter one.
 
 The texts are worked on in blocks. Each block asks for the byte strings and words that it holds;
-equal ones of all blocks meet by the two bytes that precede the predicted one, so each part of the
+equal ones of all blocks meet by the three bytes that precede the predicted one, so each part of the
 tree is counted and weighed by itself, and answers every block with the scores of its strings. Only
-the top two levels (at most 256 x 255 choices) meet on the driver. The model is never in one place,
-and the work grows in step with the corpus.
+the levels above meet on the driver: choices behind the pairs of bytes that texts have, a few million
+at most as UTF-8 allows no more. The model is never in one place, and the work grows in step with the
+corpus. However common three bytes are, no task holds the strings of more than ``PART_BYTES`` of text:
+counts merge part by part, and each part gets its own answers.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +29,9 @@ from pyspark.sql import functions as F
 from gridimpact.llm.text import CHUNK_BYTES, LOWER, WHITE, HashTable, Texts, chunks, counted, sums_by_text, word_hashes
 from gridimpact.session import cut_lineage
 
-DEPTH = 6
+DEPTH = 7
+"""Bytes of context; with the byte itself they fill a 64-bit key."""
+
 BLOCK_BYTES = 32_000_000
 """Texts of a block, in bytes; a longer text is a block of its own."""
 
@@ -36,10 +41,17 @@ BLOCK_ENTRIES = 2_500_000
 PENDING = 1_000_000
 """Counts that wait in memory before they are merged with those before them."""
 
+SHARD_BYTES = 4_000_000
+"""Bytes of text for every shard of the model, up to ``MAX_SHARDS``: a block asks each shard once."""
+
+MAX_SHARDS = 4096
+PART_BYTES = 8_000_000_000
+PARTS_TOGETHER = 16
+
 STRINGS, WORDS, TEXTS = 0, 1, 2
 _ASKED = "block long, kind int, shard int, keys binary, counts binary"
-_COUNTED = "kind int, shard int, keys binary, counts binary, total long, known long"
-_ANSWERED = "block long, kind int, keys binary, found binary"
+_COUNTED = "kind int, shard int, part int, keys binary, counts binary, total long, known long"
+_ANSWERED = "block long, kind int, shard int, found binary"
 
 
 def byte_stream(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -73,6 +85,13 @@ def context_strings(stream: np.ndarray, bounds: np.ndarray, depth: int) -> np.nd
     return out
 
 
+def _coded(texts: Texts, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Strings and words of all texts, each with their number before every text."""
+    starts, ends = texts.word_spans()
+    stream, bounds = byte_stream(texts, starts, ends)
+    return context_strings(stream, bounds, depth), bounds, word_hashes(LOWER[texts.data], starts, ends), texts.words_before(starts)
+
+
 def merge_counts(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order, with the sum of their counts."""
     if not keys:
@@ -102,10 +121,18 @@ def _unpacked(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[np.ndarray, np.
         yield _unpack(keys.as_py()), _unpack(counts.as_py(), np.int64)
 
 
-def _asked(block: int, kind: int, shards: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+def _by_shard(kind: int, keys: np.ndarray, depth: int, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shards that know the keys, in order, and the keys' places in that order."""
+    by = keys >> np.uint64(8 * (depth - 2)) if kind == STRINGS else keys
+    of = (by * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)) % np.uint64(shards)
+    order = np.argsort(of, kind="stable")
+    return of[order], order
+
+
+def _asked(block: int, kind: int, keys: np.ndarray, counts: np.ndarray, depth: int, shards: int) -> pa.RecordBatch:
     """One row for every shard that knows some of the keys."""
-    order = np.argsort(shards, kind="stable")
-    shards, keys, counts = shards[order], keys[order], counts[order]
+    shards, order = _by_shard(kind, keys, depth, shards)
+    keys, counts = keys[order], counts[order]
     first = np.flatnonzero(np.concatenate([[True], shards[1:] != shards[:-1]])) if len(shards) else np.zeros(0, np.int64)
     ends = np.append(first[1:], len(shards))
     return _rows(
@@ -136,9 +163,7 @@ def _blocks(depth: int, shards: int, block_bytes: int):
     def ended(block: int, texts: list[pa.RecordBatch], held: dict) -> Iterator[pa.RecordBatch]:
         yield _rows([block], [TEXTS], [0], [_stored(texts)], [b""])
         for kind, lists in held.items():
-            keys, counts = merge_counts(*lists)
-            by = keys >> np.uint64(8 * (depth - 1)) if kind == STRINGS else keys
-            yield _asked(block, kind, (by * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)) % np.uint64(shards), keys, counts)
+            yield _asked(block, kind, *merge_counts(*lists), depth, shards)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
@@ -146,11 +171,8 @@ def _blocks(depth: int, shards: int, block_bytes: int):
         for batch in batches:
             learns = batch.column("learns").to_numpy(zero_copy_only=False)
             for rows, texts in chunks(batch.column("text"), min(CHUNK_BYTES, block_bytes)):
-                starts, ends = texts.word_spans()
-                stream, bounds = byte_stream(texts, starts, ends)
-                strings = context_strings(stream, bounds, depth)
-                words = word_hashes(LOWER[texts.data], starts, ends)
-                for kind, found, sizes in ((STRINGS, strings, np.diff(bounds)), (WORDS, words, np.diff(texts.words_before(starts)))):
+                strings, bounds, words, by_text = _coded(texts, depth)
+                for kind, found, sizes in ((STRINGS, strings, np.diff(bounds)), (WORDS, words, np.diff(by_text))):
                     own = np.repeat(learns[rows], sizes)
                     for part, weight in ((found[own], 1), (found[~own], 0)):
                         keys, counts = counted(part)
@@ -174,7 +196,7 @@ def _blocks(depth: int, shards: int, block_bytes: int):
 
 
 def _merge(table: pa.Table) -> pa.Table:
-    """Counts of one shard over all blocks."""
+    """Counts of one shard over the blocks of a part."""
     held = [], []
     for found in _unpacked(table):
         for values, new in zip(held, found):
@@ -183,7 +205,7 @@ def _merge(table: pa.Table) -> pa.Table:
             held = tuple([x] for x in merge_counts(*held))
     keys, counts = merge_counts(*held)
     columns = {"keys": pa.array([_pack(keys)], pa.binary()), "counts": pa.array([_pack(counts)], pa.binary())}
-    return pa.table({"kind": table["kind"][:1], "shard": table["shard"][:1], **columns, "total": [int(counts.sum())], "known": [int(np.count_nonzero(counts))]})
+    return pa.table({**{c: table[c][:1] for c in ("kind", "shard", "part")}, **columns, "total": [int(counts.sum())], "known": [int(np.count_nonzero(counts))]})
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -207,11 +229,11 @@ def _weighed(own: np.ndarray, longer: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 class Subtrees:
-    """The part of the tree below contexts of two bytes, for sorted strings and their counts."""
+    """The part of the tree below contexts of three bytes, for sorted strings and their counts."""
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray, depth: int):
         self.keys, self.depth, self.levels = keys, depth, []
-        for d in range(depth, 1, -1):
+        for d in range(depth, 2, -1):
             shift = np.uint64(8 * (depth - d))
             short = (keys >> np.uint64(8) >> shift << np.uint64(8)) | (keys & np.uint64(255))
             here, to = np.unique(short, return_inverse=True) if d < depth else (keys, np.arange(len(keys)))
@@ -219,7 +241,7 @@ class Subtrees:
 
     def choices(self, bit: int):
         """For one of the eight choices: the strings' nodes and, by depth from the longest context,
-        zeros, ones and the own weight of each node; last the nodes of two bytes and their log probability."""
+        zeros, ones and the own weight of each node; last the nodes of three bytes and their log probability."""
         deeper, out = None, []
         for here, to, counts in self.levels:
             nodes = here >> np.uint64(8 - bit)
@@ -251,8 +273,8 @@ def _top_sums(depth: int):
                 for bit in range(8):
                     levels, nodes, log_p = tree.choices(bit)
                     _, zeros, ones, _ = levels[-1]
-                    # node: two context bytes, then the bits of the byte chosen so far
-                    near = (nodes >> np.uint64(bit + 8)) & np.uint64(255)
+                    # node: three context bytes, then the bits of the byte chosen so far
+                    near = nodes >> np.uint64(bit + 8)
                     path = (nodes & np.uint64((1 << bit) - 1)) | np.uint64(1 << bit)
                     columns = [pa.array(x.astype(np.int32)) for x in (near, path)] + [pa.array(x.astype(np.float64)) for x in (log_p, zeros, ones)]
                     yield pa.RecordBatch.from_arrays(columns, ["near", "path", "log_p", "zeros", "ones"])
@@ -261,17 +283,31 @@ def _top_sums(depth: int):
 
 
 class Top:
-    """Nodes of no context byte and of one, from the sums over their longer contexts."""
+    """Nodes of no context byte, of one and of two, from the sums over contexts of three.
+
+    ``near`` holds the two nearest bytes, the last one highest; ``path`` the bits chosen so far.
+    """
 
     def __init__(self, rows: pa.Table):
-        near, path = (rows[c].to_numpy() for c in ("near", "path"))
-        log_p, self.zeros, self.ones = (np.zeros((256, 256)) for _ in range(3))
-        for table, name in ((log_p, "log_p"), (self.zeros, "zeros"), (self.ones, "ones")):
-            table[near, path] = rows[name].to_numpy()
-        one_byte, self.weight = _weighed(log_kt(self.zeros, self.ones), log_p)
-        one_byte[self.zeros + self.ones == 0] = 0
-        self.all_zeros, self.all_ones = self.zeros.sum(0), self.ones.sum(0)
-        _, self.root_weight = _weighed(log_kt(self.all_zeros, self.all_ones), one_byte.sum(0))
+        nodes = rows["near"].to_numpy().astype(np.int64) << 8 | rows["path"].to_numpy()
+        order = np.argsort(nodes)
+        self.nodes = nodes[order]
+        below, zeros, ones = (rows[c].to_numpy()[order] for c in ("log_p", "zeros", "ones"))
+        two_bytes, weight = _weighed(log_kt(zeros, ones), below)
+        self.pairs = zeros, ones, weight
+        one = (self.nodes >> 16) << 8 | self.nodes & 255
+        below, zeros, ones = (np.bincount(one, x, 1 << 16) for x in (two_bytes, zeros, ones))
+        one_byte, weight = _weighed(log_kt(zeros, ones), below)
+        one_byte[zeros + ones == 0] = 0
+        self.singles = zeros, ones, weight
+        below, zeros, ones = (x.reshape(256, 256).sum(0) for x in (one_byte, zeros, ones))
+        self.root = zeros, ones, _weighed(log_kt(zeros, ones), below)[1]
+
+    def levels(self, near: np.ndarray, path: np.ndarray) -> Iterator[list[np.ndarray]]:
+        """Zeros, ones and own weight of the nodes behind two bytes, one and none."""
+        at = np.searchsorted(self.nodes, near << 8 | path)
+        for table, of in ((self.pairs, at), (self.singles, near >> 8 << 8 | path), (self.root, path)):
+            yield [x[of] for x in table]
 
 
 def _blend(longer, zeros, ones, weight, bit_is_one):
@@ -287,15 +323,15 @@ def string_scores(keys: np.ndarray, counts: np.ndarray, depth: int, top: Top) ->
     total = np.zeros(len(keys))
     if not len(keys):
         return total
-    tree, near = Subtrees(keys, counts, depth), (keys >> np.uint64(8 * depth)).astype(np.int64)
+    tree, near = Subtrees(keys, counts, depth), (keys >> np.uint64(8 * (depth - 1))).astype(np.int64)
     for bit in range(8):
         is_one = (keys >> np.uint64(7 - bit)) & np.uint64(1) == 1
         path = ((keys & np.uint64(255)) >> np.uint64(8 - bit)).astype(np.int64) | 1 << bit
         chance = None
         for nodes, zeros, ones, weight in tree.choices(bit)[0]:
             chance = _blend(chance, zeros[nodes], ones[nodes], None if weight is None else weight[nodes], is_one)
-        chance = _blend(chance, top.zeros[near, path], top.ones[near, path], top.weight[near, path], is_one)
-        chance = _blend(chance, top.all_zeros[path], top.all_ones[path], top.root_weight[path], is_one)
+        for zeros, ones, weight in top.levels(near, path):
+            chance = _blend(chance, zeros, ones, weight, is_one)
         total += np.log10(np.where(np.isnan(chance), 0.5, chance))
     return total
 
@@ -308,29 +344,37 @@ def _answers(depth: int, top: Top):
         if known["kind"][0].as_py() == STRINGS:
             values = string_scores(keys, values, depth, top).astype(np.float32)
         found = [_pack(values[np.searchsorted(keys, wanted)]) for wanted, _ in _unpacked(asked)]
-        return asked.select(["block", "kind", "keys"]).append_column("found", pa.array(found, pa.binary()))
+        return asked.select(["block", "kind", "shard"]).append_column("found", pa.array(found, pa.binary()))
 
     return run
 
 
-def _table(answers: pa.Table, kind: int, values: type) -> HashTable:
-    rows = [(_unpack(k.as_py()), _unpack(v.as_py(), values)) for of, k, v in zip(answers["kind"], answers["keys"], answers["found"]) if of.as_py() == kind]
-    keys, found = zip((np.zeros(0, np.uint64), np.zeros(0, values)), *rows)
-    return HashTable(np.concatenate(keys), np.concatenate(found), 0)
+def _table(answers: pa.Table, kind: int, keys: np.ndarray, values: type, depth: int, shards: int) -> HashTable:
+    """The answers for a block's keys: every shard gave them in the order in which it was asked."""
+    rows = sorted((shard.as_py(), _unpack(found.as_py(), values)) for of, shard, found in zip(answers["kind"], answers["shard"], answers["found"]) if of.as_py() == kind)
+    return HashTable(keys[_by_shard(kind, keys, depth, shards)[1]], np.concatenate([np.zeros(0, values), *(found for _, found in rows)]), 0)
 
 
-def _score(depth: int):
+def _score(depth: int, shards: int):
     """Scores the texts of one block."""
 
     def run(stored: pa.Table, answers: pa.Table) -> pa.Table:
-        strings, words, out = _table(answers, STRINGS, np.float32), _table(answers, WORDS, np.int64), []
-        for batch in pa.ipc.open_stream(stored["keys"][0].as_py()):
+        batches, out = list(pa.ipc.open_stream(stored["keys"][0].as_py())), []
+        held = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+        for batch in batches:
+            for _, texts in chunks(batch.column("text")):
+                strings, _, words, _ = _coded(texts, depth)
+                for known, new in zip(held, (strings, words)):
+                    known.append(counted(new)[0])
+                    if sum(map(len, known[1:])) > PENDING:
+                        known[:] = [counted(np.concatenate(known))[0]]
+        keys = [counted(np.concatenate(known))[0] for known in held]
+        score_of = _table(answers, STRINGS, keys[0], np.float32, depth, shards)
+        count_of = _table(answers, WORDS, keys[1], np.int64, depth, shards)
+        for batch in batches:
             for rows, texts in chunks(batch.column("text")):
-                starts, ends = texts.word_spans()
-                stream, bounds = byte_stream(texts, starts, ends)
-                scores = strings[context_strings(stream, bounds, depth)].astype(np.float64)
-                counts = words[word_hashes(LOWER[texts.data], starts, ends)]
-                by_text = texts.words_before(starts)
+                strings, bounds, words, by_text = _coded(texts, depth)
+                scores, counts = score_of[strings].astype(np.float64), count_of[words]
                 columns = [
                     batch.column("id").slice(rows.start, len(texts)),
                     pa.array(np.diff(by_text) + 1),
@@ -345,7 +389,7 @@ def _score(depth: int):
     return run
 
 
-def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_col: str = "text", depth: int = DEPTH, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_col: str = "text", depth: int = DEPTH, block_bytes: int = BLOCK_BYTES, part_bytes: int = PART_BYTES) -> DataFrame:
     """Score every text with a model learned from the rows where ``learns`` is true.
 
     Returns one row per input row: the id, ``n_tokens`` (words and one end), ``n_bytes`` coded,
@@ -353,18 +397,24 @@ def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_co
     under add-one word frequencies), ``score`` (under the context tree) and ``bits_per_byte``.
     A null or blank text is its end alone. Repeated ids keep a row each. Other columns are
     ignored. An empty table gives no rows; with no training text at all every bit has
-    probability one half.
+    probability one half. ``depth`` is 3 to 7.
     """
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(learns, F.lit(False)).alias("learns"))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards, parts = min(MAX_SHARDS, 1 + size // SHARD_BYTES), 1 + size // part_bytes
     blocks = cut_lineage(rows.mapInArrow(_blocks(depth, shards, block_bytes), _ASKED))
-    asked = blocks.where(F.col("kind") != TEXTS)
-    known = cut_lineage(asked.groupBy("kind", "shard").applyInArrow(_merge, _COUNTED))
+    asked = blocks.where(F.col("kind") != TEXTS).withColumn("part", F.pmod(F.xxhash64("block"), F.lit(parts)).cast("int"))
+    known, left = cut_lineage(asked.groupBy("kind", "shard", "part").applyInArrow(_merge, _COUNTED)), parts
+    while left > 1:
+        left = math.ceil(left / PARTS_TOGETHER)
+        known = cut_lineage(known.withColumn("part", F.col("part") % left).groupBy("kind", "shard", "part").applyInArrow(_merge, _COUNTED))
     sums = known.where(F.col("kind") == STRINGS).select("keys", "counts").mapInArrow(_top_sums(depth), "near int, path int, log_p double, zeros double, ones double")
     top = Top(sums.groupBy("near", "path").agg(*(F.sum(c).alias(c) for c in ("log_p", "zeros", "ones"))).toArrow())
-    answers = asked.groupBy("kind", "shard").cogroup(known.groupBy("kind", "shard")).applyInArrow(_answers(depth, top), _ANSWERED)
+    place = ["kind", "shard", "part"]
+    to_parts = known.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    answers = asked.groupBy(*place).cogroup(to_parts.groupBy(*place)).applyInArrow(_answers(depth, top), _ANSWERED)
     out = blocks.where(F.col("kind") == TEXTS).groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        _score(depth), f"id {docs.schema[id_col].dataType.simpleString()}, n_tokens long, n_bytes long, n_known long, log_counts double, score double"
+        _score(depth, shards), f"id {docs.schema[id_col].dataType.simpleString()}, n_tokens long, n_bytes long, n_known long, log_counts double, score double"
     )
     # The end of a text is one more token, seen once in every training text.
     n_learned = rows.where("learns").count()

@@ -54,7 +54,7 @@ def test_word_scores_and_tree_scores(spark, docs, none):
         assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(ws), sum(w in counts for w in ws), total)
         assert math.isclose(got[i].base_score, sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in ws), rel_tol=1e-9)
         assert got[i].score < 0
-    parts = _by_id(context_tree.score_texts(docs, F.col("doc_id") % 3 != 0, block_bytes=2000))
+    parts = _by_id(context_tree.score_texts(docs, F.col("doc_id") % 3 != 0, block_bytes=2000, part_bytes=500))
     assert all(math.isclose(parts[i].score, got[i].score, rel_tol=1e-6) and parts[i].n_known == got[i].n_known for i in got)
     assert context_tree.score_texts(none, F.lit(True)).count() == 0
 
