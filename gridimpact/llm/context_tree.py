@@ -29,8 +29,9 @@ from pyspark.sql import functions as F
 from gridimpact.llm.text import CHUNK_BYTES, LOWER, WHITE, HashTable, Texts, chunks, counted, sums_by_text, word_hashes
 from gridimpact.session import cut_lineage
 
-DEPTH = 7
-"""Bytes of context; with the byte itself they fill a 64-bit key."""
+DEPTH = 6
+"""Bytes of context. Seven, the most that a 64-bit key holds beside the byte itself, score a little
+better, but take about 1.5 times the disk and several times the processor time."""
 
 BLOCK_BYTES = 32_000_000
 """Texts of a block, in bytes; a longer text is a block of its own."""
@@ -51,7 +52,7 @@ PARTS_TOGETHER = 16
 STRINGS, WORDS, TEXTS = 0, 1, 2
 _ASKED = "block long, kind int, shard int, keys binary, counts binary"
 _COUNTED = "kind int, shard int, part int, keys binary, counts binary, total long, known long"
-_ANSWERED = "block long, kind int, shard int, found binary"
+_ANSWERED = "block long, kind int, keys binary, found binary"
 
 
 def byte_stream(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -121,18 +122,12 @@ def _unpacked(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[np.ndarray, np.
         yield _unpack(keys.as_py()), _unpack(counts.as_py(), np.int64)
 
 
-def _by_shard(kind: int, keys: np.ndarray, depth: int, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The shards that know the keys, in order, and the keys' places in that order."""
+def _asked(block: int, kind: int, keys: np.ndarray, counts: np.ndarray, depth: int, shards: int) -> pa.RecordBatch:
+    """One row for every shard that knows some of the keys."""
     by = keys >> np.uint64(8 * (depth - 2)) if kind == STRINGS else keys
     of = (by * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)) % np.uint64(shards)
     order = np.argsort(of, kind="stable")
-    return of[order], order
-
-
-def _asked(block: int, kind: int, keys: np.ndarray, counts: np.ndarray, depth: int, shards: int) -> pa.RecordBatch:
-    """One row for every shard that knows some of the keys."""
-    shards, order = _by_shard(kind, keys, depth, shards)
-    keys, counts = keys[order], counts[order]
+    shards, keys, counts = of[order], keys[order], counts[order]
     first = np.flatnonzero(np.concatenate([[True], shards[1:] != shards[:-1]])) if len(shards) else np.zeros(0, np.int64)
     ends = np.append(first[1:], len(shards))
     return _rows(
@@ -344,34 +339,23 @@ def _answers(depth: int, top: Top):
         if known["kind"][0].as_py() == STRINGS:
             values = string_scores(keys, values, depth, top).astype(np.float32)
         found = [_pack(values[np.searchsorted(keys, wanted)]) for wanted, _ in _unpacked(asked)]
-        return asked.select(["block", "kind", "shard"]).append_column("found", pa.array(found, pa.binary()))
+        return asked.select(["block", "kind", "keys"]).append_column("found", pa.array(found, pa.binary()))
 
     return run
 
 
-def _table(answers: pa.Table, kind: int, keys: np.ndarray, values: type, depth: int, shards: int) -> HashTable:
-    """The answers for a block's keys: every shard gave them in the order in which it was asked."""
-    rows = sorted((shard.as_py(), _unpack(found.as_py(), values)) for of, shard, found in zip(answers["kind"], answers["shard"], answers["found"]) if of.as_py() == kind)
-    return HashTable(keys[_by_shard(kind, keys, depth, shards)[1]], np.concatenate([np.zeros(0, values), *(found for _, found in rows)]), 0)
+def _table(answers: pa.Table, kind: int, values: type) -> HashTable:
+    rows = [(_unpack(k.as_py()), _unpack(v.as_py(), values)) for of, k, v in zip(answers["kind"], answers["keys"], answers["found"]) if of.as_py() == kind]
+    keys, found = zip((np.zeros(0, np.uint64), np.zeros(0, values)), *rows)
+    return HashTable(np.concatenate(keys), np.concatenate(found), 0)
 
 
-def _score(depth: int, shards: int):
+def _score(depth: int):
     """Scores the texts of one block."""
 
     def run(stored: pa.Table, answers: pa.Table) -> pa.Table:
-        batches, out = list(pa.ipc.open_stream(stored["keys"][0].as_py())), []
-        held = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
-        for batch in batches:
-            for _, texts in chunks(batch.column("text")):
-                strings, _, words, _ = _coded(texts, depth)
-                for known, new in zip(held, (strings, words)):
-                    known.append(counted(new)[0])
-                    if sum(map(len, known[1:])) > PENDING:
-                        known[:] = [counted(np.concatenate(known))[0]]
-        keys = [counted(np.concatenate(known))[0] for known in held]
-        score_of = _table(answers, STRINGS, keys[0], np.float32, depth, shards)
-        count_of = _table(answers, WORDS, keys[1], np.int64, depth, shards)
-        for batch in batches:
+        score_of, count_of, out = _table(answers, STRINGS, np.float32), _table(answers, WORDS, np.int64), []
+        for batch in pa.ipc.open_stream(stored["keys"][0].as_py()):
             for rows, texts in chunks(batch.column("text")):
                 strings, bounds, words, by_text = _coded(texts, depth)
                 scores, counts = score_of[strings].astype(np.float64), count_of[words]
@@ -414,7 +398,7 @@ def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_co
     to_parts = known.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     answers = asked.groupBy(*place).cogroup(to_parts.groupBy(*place)).applyInArrow(_answers(depth, top), _ANSWERED)
     out = blocks.where(F.col("kind") == TEXTS).groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        _score(depth, shards), f"id {docs.schema[id_col].dataType.simpleString()}, n_tokens long, n_bytes long, n_known long, log_counts double, score double"
+        _score(depth), f"id {docs.schema[id_col].dataType.simpleString()}, n_tokens long, n_bytes long, n_known long, log_counts double, score double"
     )
     # The end of a text is one more token, seen once in every training text.
     n_learned = rows.where("learns").count()
