@@ -68,7 +68,8 @@ def cohort_state(
     """
     w = windowed(readings, study, keys)
     if one_per:
-        w = w.dropDuplicates([one_per])
+        # Copies are equal in every column: grouping by all of them needs no sort, unlike first values of text.
+        w = w.select(one_per, *keys, *measures, "is_game").distinct()
     return w.groupBy(*keys).agg(*state_aggregates(measures))
 
 

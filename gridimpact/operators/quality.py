@@ -47,7 +47,7 @@ def repeated_intervals(readings: DataFrame) -> DataFrame:
 
 
 def component_mismatches(intervals: DataFrame, tolerance: float = COMPONENT_TOLERANCE) -> DataFrame:
-    """Readings whose LMP differs from energy + congestion + loss by more than ``tolerance``."""
+    """Readings whose LMP differs from energy + congestion + loss by more than ``tolerance``, copies once."""
     parts = ("lmp", "energy", "congestion", "loss")
     cond = F.lit(True)
     for p in parts:
@@ -56,15 +56,15 @@ def component_mismatches(intervals: DataFrame, tolerance: float = COMPONENT_TOLE
     checked = intervals.where(cond).select(
         "reading_id", "location", "lmp", total.alias("component_sum"), (F.col("lmp") - total).alias("gap")
     )
-    return checked.where(F.abs("gap") > F.lit(tolerance)).dropDuplicates(["reading_id"])
+    return checked.where(F.abs("gap") > F.lit(tolerance)).distinct()
 
 
 def unreadable_times(readings_with_text: DataFrame) -> DataFrame:
-    """Readings whose interval start cannot be read (one row per reading_id)."""
+    """Readings whose interval start cannot be read; copies, equal in every column, come once."""
     return (
         readings_with_text.where(F.col("ts").isNull())
         .select("reading_id", "source_file", "location", F.col("interval_start_local").alias("raw_text"))
-        .dropDuplicates(["reading_id"])
+        .distinct()
     )
 
 

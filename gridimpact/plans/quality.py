@@ -106,7 +106,7 @@ def interval_time_parsing(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
     raw = tables.read_table(spark, base_dir, "price_intervals", ["reading_id", "source_file", "interval_start_local"])
     ts = parse_instant("interval_start_local")
-    return raw.dropDuplicates(["reading_id"]).select(
+    return raw.distinct().select(
         "reading_id",
         market_region("source_file").alias("market_region"),
         ts.alias("ts_utc"),

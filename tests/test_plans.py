@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from gridimpact.operators import cohort
+from gridimpact.plans import impact, quality
 from gridimpact.plans.inputs import stored_loads, stored_prices
 
 
@@ -27,3 +30,9 @@ def test_load_summary_reads_only_the_columns_it_needs(spark, data_root):
     read = plan[plan.index("ReadSchema:"):].split("\n")[0]
     assert "received_at" not in read and "reading_id" not in read and "interval_start_utc" not in read
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("plan", [impact.nodal_impact_deduplicated, impact.load_impact_deduplicated, quality.interval_time_parsing], ids=lambda p: p.__name__)
+def test_copies_are_dropped_without_sorting_text(spark, sf0001, plan):
+    text = plan(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in text and "SortAggregate" not in text
