@@ -32,7 +32,7 @@ def test_load_summary_reads_only_the_columns_it_needs(spark, data_root):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
-@pytest.mark.parametrize("plan", [impact.nodal_impact_deduplicated, impact.load_impact_deduplicated, quality.interval_time_parsing], ids=lambda p: p.__name__)
+@pytest.mark.parametrize("plan", [impact.nodal_impact_deduplicated, impact.load_impact_deduplicated, quality.price_component_check], ids=lambda p: p.__name__)
 def test_copies_are_dropped_without_sorting_text(spark, sf0001, plan):
     text = plan(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in text and "SortAggregate" not in text
