@@ -1,15 +1,18 @@
 """Data-quality reports over delivered readings: copies, repeats, gaps, lags and strays.
 
-All reports are aggregates with map-side combining, so a hub node or a huge file that holds
-a large share of the rows is pre-reduced in every task before anything is shuffled.
+Reports by node, file or day are aggregates with map-side combining, so a hub node or a huge file
+that holds a large share of the rows is pre-reduced in every task before anything is shuffled.
+Reports by reading or node interval have almost as many keys as rows. Combining would only fill
+memory there, so rows are first dealt out by key, to more tasks for larger tables.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridimpact.functions.time import in_window, study_zone, wall_date, wall_micros
+from gridimpact.session import tasks_for
 from gridimpact.study import DEFAULT_STUDY, Study
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -32,17 +35,20 @@ def duplicate_readings(intervals: DataFrame) -> DataFrame:
 
 def repeated_intervals(readings: DataFrame) -> DataFrame:
     """(location, instant) delivered at least twice, and whether the delivered prices agree."""
-    return (
-        readings.where(F.col("location").isNotNull() & F.col("ts").isNotNull())
-        .groupBy("location", F.col("ts").alias("ts_utc"))
-        .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count_distinct("source_file").alias("n_files"),
-            F.count_distinct("price").alias("n_prices"),
-            F.min("price").alias("min_price"),
-            F.max("price").alias("max_price"),
-        )
-        .where(F.col("n_rows") >= 2)
+    keys = ["location", "ts_utc"]
+    usable = readings.where(F.col("location").isNotNull() & F.col("ts").isNotNull())
+    dealt = usable.select("location", F.col("ts").alias("ts_utc"), "source_file", "price").repartition(tasks_for(readings), *keys)
+    interval = Window.partitionBy(*keys)
+    repeated = dealt.withColumn("n_rows", F.count(F.lit(1)).over(interval)).where(F.col("n_rows") >= 2)
+    # The highest rank is the number of distinct values. Distinct counts would copy every row for each of the two.
+    ranks = {c: F.when(F.col(c).isNotNull(), F.dense_rank().over(interval.orderBy(F.asc_nulls_last(c)))) for c in ("source_file", "price")}
+    ranked = repeated.withColumn("file_no", ranks["source_file"]).withColumn("price_no", ranks["price"])
+    return ranked.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.coalesce(F.max("file_no"), F.lit(0)).cast("bigint").alias("n_files"),
+        F.coalesce(F.max("price_no"), F.lit(0)).cast("bigint").alias("n_prices"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
     )
 
 
