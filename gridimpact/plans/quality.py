@@ -11,7 +11,7 @@ from gridimpact.functions.time import parse_instant, wall_clock
 from gridimpact.operators import quality
 from gridimpact.operators.geography import registry_conflicts as conflicts
 from gridimpact.plans.inputs import stored_prices
-from gridimpact.session import fresh_dir, prepare
+from gridimpact.session import fresh_dir, prepare, tasks_for
 from gridimpact.sources import tables
 
 
@@ -106,7 +106,8 @@ def interval_time_parsing(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
     raw = tables.read_table(spark, base_dir, "price_intervals", ["reading_id", "source_file", "interval_start_local"])
     ts = parse_instant("interval_start_local")
-    return raw.dropDuplicates(["reading_id"]).select(
+    # Nearly every id is new, so rows are dealt out by id first, to more tasks for larger tables.
+    return raw.repartition(tasks_for(raw), "reading_id").dropDuplicates(["reading_id"]).select(
         "reading_id",
         market_region("source_file").alias("market_region"),
         ts.alias("ts_utc"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridimpact import session
 from gridimpact.operators.quality import repeated_intervals
+from gridimpact.plans.quality import interval_time_parsing
 
 UTC = dt.timezone.utc
 NODES = 2000
@@ -24,6 +25,15 @@ def tasks_used(df) -> int:
     return df.select(F.spark_partition_id().alias("task")).distinct().count()
 
 
+def write_prices(spark, folder, name):
+    """One reading of each node at one instant, as the table ``name``."""
+    spark.range(NODES).select(
+        F.col("id").alias("reading_id"), F.lit("caiso.csv").alias("source_file"), F.format_string("N%d", "id").alias("location"),
+        F.lit("2025-10-26 10:00:00Z").alias("interval_start_local"), *(F.lit(1.0).alias(c) for c in ("lmp", "energy", "congestion", "loss")),
+        F.lit(None).cast("double").alias("spp"), F.timestamp_seconds(F.lit(0)).alias("received_at"),
+    ).write.parquet(f"{folder}/{name}.parquet")
+
+
 def test_repeated_intervals_use_more_tasks_for_more_rows(spark, small_tasks):
     readings = spark.range(2 * NODES).select(
         F.format_string("N%d", F.col("id") % NODES).alias("location"), F.timestamp_seconds(F.col("id") % NODES).alias("ts"),
@@ -39,3 +49,10 @@ def test_repeated_intervals_count_distinct_files_and_prices(spark):
     rows += [("B", at, "x", None), ("B", at, None, None), ("C", at, "x", 0.0), ("C", at, "x", -0.0), ("D", at, "x", 1.0), (None, at, "x", 1.0), (None, at, "x", 1.0)]
     found = repeated_intervals(spark.createDataFrame(rows, "location string, ts timestamp, source_file string, price double"))
     assert {tuple(r)[:1] + tuple(r)[2:] for r in found.collect()} == {("A", 5, 2, 2, 1.0, 2.0), ("B", 2, 1, 0, None, None), ("C", 2, 1, 1, 0.0, 0.0)}
+
+
+def test_time_parsing_uses_more_tasks_for_more_rows(spark, small_tasks, tmp_path):
+    write_prices(spark, tmp_path, "price_intervals")
+    parsed = interval_time_parsing(spark, str(tmp_path))
+    assert parsed.where("parse_ok").count() == NODES
+    assert tasks_used(parsed) > 15
