@@ -7,6 +7,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridimpact.session import tasks_for
+
 HISTORY_KEY = ("market_region", "location", "ts_utc")
 
 
@@ -17,16 +19,17 @@ def clean_deliveries(readings: DataFrame) -> DataFrame:
     return readings.withColumns({"location": location, "reason": reason}).withColumnRenamed("ts", "ts_utc")
 
 
-def price_history(deliveries: DataFrame) -> DataFrame:
+def price_history(deliveries: DataFrame, tasks: int | None = None) -> DataFrame:
     """One row per market, location and instant: the values of its latest reading with a price.
 
     Readings without a price come after all others; of equally late ones the highest reading_id
     counts, then the highest ``rank`` of their table. ``n_readings`` counts readings, each once
-    however often it was delivered.
+    however often it was delivered. ``tasks`` share the work; by default the rows are counted for it.
     """
     values = ["price", "congestion", "loss", "source_file"]
     newest = F.struct(F.col("price").isNotNull().alias("priced"), "received_at", "reading_id", "rank", *values)
-    # Copies go first: they share all values, and the rows of a hub are spread by reading.
-    once = deliveries.groupBy(*HISTORY_KEY, "rank", "reading_id").agg(F.max(newest).alias("newest"))
+    dealt = deliveries.repartition(tasks or tasks_for(deliveries), *HISTORY_KEY)
+    # Copies go first: they share all values.
+    once = dealt.groupBy(*HISTORY_KEY, "rank", "reading_id").agg(F.max(newest).alias("newest"))
     kept = once.groupBy(*HISTORY_KEY).agg(F.max("newest").alias("newest"), F.count("*").alias("n_readings"))
     return kept.select(*HISTORY_KEY, "newest.price", "newest.congestion", "newest.loss", "newest.received_at", "newest.source_file", "n_readings")

@@ -16,7 +16,7 @@ from gridimpact.operators.significance import day_significance
 from gridimpact.operators.spikes import spike_episodes
 from gridimpact.operators.sweep import window_sweep
 from gridimpact.plans.inputs import stored_prices
-from gridimpact.session import fresh_dir, prepare
+from gridimpact.session import fresh_dir, prepare, tasks_for
 from gridimpact.sources import tables
 
 
@@ -100,9 +100,12 @@ def curated_price_history(spark: SparkSession, base_dir: str, out_dir: str | Non
     out = out_dir or fresh_dir(spark, "price_history")
     # Of equal readings, those of the later table count.
     ranked = [price_readings(tables.read_table(prepare(spark), base_dir, name)).withColumn("rank", F.lit(rank)) for rank, name in enumerate(("price_intervals", "season_prices"))]
-    deliveries = clean_deliveries(ranked[0].unionByName(ranked[1]))
+    readings = ranked[0].unionByName(ranked[1])
+    tasks = tasks_for(readings)
+    deliveries = clean_deliveries(readings)
     deliveries.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
-    history = price_history(deliveries.where(F.col("reason").isNull())).withColumn("utc_date", F.to_date("ts_utc"))
-    history.repartition("market_region", "utc_date").write.mode("overwrite").partitionBy("market_region", "utc_date").parquet(f"{out}/history")
+    history = price_history(deliveries.where(F.col("reason").isNull()), tasks).withColumn("utc_date", F.to_date("ts_utc"))
+    # Ranges of nodes, as the readings of one market and date grow with the number of nodes.
+    history.repartitionByRange(tasks, "market_region", "utc_date", "location").write.mode("overwrite").partitionBy("market_region", "utc_date").parquet(f"{out}/history")
     values = [c for c in history.columns if c not in (*HISTORY_KEY, "utc_date")]
     return spark.read.schema(history.schema).parquet(f"{out}/history").select(*HISTORY_KEY, *values)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gridimpact import session
 from gridimpact.operators.quality import repeated_intervals
 from gridimpact.plans.quality import interval_time_parsing
+from gridimpact.plans.season import curated_price_history
 
 UTC = dt.timezone.utc
 NODES = 2000
@@ -56,3 +57,11 @@ def test_time_parsing_uses_more_tasks_for_more_rows(spark, small_tasks, tmp_path
     parsed = interval_time_parsing(spark, str(tmp_path))
     assert parsed.where("parse_ok").count() == NODES
     assert tasks_used(parsed) > 15
+
+
+def test_one_date_of_the_price_history_is_written_by_several_tasks(spark, small_tasks, tmp_path):
+    for name in ("price_intervals", "season_prices"):
+        write_prices(spark, tmp_path, name)
+    history = curated_price_history(spark, str(tmp_path), str(tmp_path / "out"))
+    assert history.where("n_readings = 2").count() == NODES
+    assert len(list((tmp_path / "out/history").glob("*/utc_date=2025-10-26/*.parquet"))) > 15
