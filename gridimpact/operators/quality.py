@@ -23,7 +23,8 @@ COMPONENT_TOLERANCE = 0.0001
 def duplicate_readings(intervals: DataFrame) -> DataFrame:
     """reading_id delivered more than once, with its file, node and number of copies."""
     return (
-        intervals.groupBy("reading_id")
+        intervals.repartition(tasks_for(intervals), "reading_id")
+        .groupBy("reading_id")
         .agg(
             F.min("source_file").alias("source_file"),
             F.min("location").alias("location"),

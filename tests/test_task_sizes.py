@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridimpact import session
-from gridimpact.operators.quality import repeated_intervals
+from gridimpact.operators.quality import duplicate_readings, repeated_intervals
 from gridimpact.plans.quality import interval_time_parsing
 from gridimpact.plans.season import curated_price_history
 
@@ -65,3 +65,10 @@ def test_one_date_of_the_price_history_is_written_by_several_tasks(spark, small_
     history = curated_price_history(spark, str(tmp_path), str(tmp_path / "out"))
     assert history.where("n_readings = 2").count() == NODES
     assert len(list((tmp_path / "out/history").glob("*/utc_date=2025-10-26/*.parquet"))) > 15
+
+
+def test_duplicate_readings_use_more_tasks_for_more_rows(spark, small_tasks):
+    found = duplicate_readings(spark.range(2 * NODES).select(
+        (F.col("id") % NODES).alias("reading_id"), F.lit("caiso.csv").alias("source_file"), F.lit("N").alias("location")))
+    assert found.where("n_copies = 2").count() == NODES
+    assert tasks_used(found) > 30
