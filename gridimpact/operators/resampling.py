@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from gridimpact.functions.numbers import mean_of
 from gridimpact.operators.cohort import windowed
+from gridimpact.session import tasks_for
 from gridimpact.study import DEFAULT_STUDY, Study
 
 REPLICATES = 200
@@ -53,7 +54,9 @@ def bootstrap_shift(readings: DataFrame, keys: Sequence[str] = ("location",), me
     w = windowed(readings, study, keys).where(F.col(measure).isNotNull())
     block = F.floor(F.unix_seconds("ts") / block_seconds)
     blocks = w.groupBy(*keys, "is_game", block.alias("block")).agg(F.sum(measure).alias("total"), F.count("*").alias("n"))
-    reps = blocks.withColumn("b", F.explode(F.sequence(F.lit(0), F.lit(replicates))))
+    # Each task repeats the blocks of its own keys only: it holds sums for every key it sees and every replicate.
+    dealt = blocks.repartition(tasks_for(readings), *keys)
+    reps = dealt.withColumn("b", F.explode(F.sequence(F.lit(0), F.lit(replicates))))
     weight = F.when(F.col("b") == 0, F.lit(1)).otherwise(poisson_weight(*map(F.col, keys), F.col("block"), F.col("b")))
     weighted = reps.withColumn("w", weight.cast("double"))
     g = F.col("is_game")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridimpact import session
 from gridimpact.operators.quality import duplicate_readings, repeated_intervals
+from gridimpact.operators.resampling import bootstrap_shift
 from gridimpact.plans.quality import interval_time_parsing
 from gridimpact.plans.season import curated_price_history
 
@@ -72,3 +73,11 @@ def test_duplicate_readings_use_more_tasks_for_more_rows(spark, small_tasks):
         (F.col("id") % NODES).alias("reading_id"), F.lit("caiso.csv").alias("source_file"), F.lit("N").alias("location")))
     assert found.where("n_copies = 2").count() == NODES
     assert tasks_used(found) > 30
+
+
+def test_bootstrap_uses_more_tasks_for_more_nodes(spark, small_tasks):
+    at = F.lit(dt.datetime(2025, 10, 26, 10, tzinfo=UTC))
+    found = bootstrap_shift(spark.range(NODES).select(
+        F.format_string("N%d", "id").alias("location"), at.alias("ts"), F.lit(1.0).alias("price")), replicates=3)
+    assert found.where("game_price = 1").count() == NODES
+    assert tasks_used(found) > 15
