Time parsing: shuffle parsed times instead of text

Symptom: interval_time_parsing moved file names and time texts through its shuffle, only to parse them afterwards.
Evidence: over 4.9 million readings it wrote 53 MB of shuffle for 0.10 GB of input; dealt to 130 and 750 tasks, as larger tables are, the same rows took 68 and 94 MB, as text packs worse in small parts.
Fix: times and markets are read from the text first, so the shuffle carries the id, the market and whole seconds.
Effect: at 1 GB of input CPU 642 -> 531 s, shuffle 0.66 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 11 -> 22 s, peak JVM execution memory of a task 84 -> 50 MB; at 6 GB of input CPU 2859 -> 2161 s, shuffle 5.53 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 772 -> 403 MB; with hot keys, at 1 GB of input CPU 582 -> 517 s, shuffle 0.66 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 9 -> 18 s, peak JVM execution memory of a task 84 -> 50 MB.

@@ -105,12 +105,16 @@ def interval_time_parsing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every delivered price reading's interval start as a UTC instant and its market wall clock."""
     prepare(spark)
     raw = tables.read_table(spark, base_dir, "price_intervals", ["reading_id", "source_file", "interval_start_local"])
-    ts = parse_instant("interval_start_local")
+    # Parsed before the shuffle, as text would be most of it; accepted times are whole seconds.
+    parsed = raw.select("reading_id", market_region("source_file").alias("market_region"),
+                        F.unix_seconds(parse_instant("interval_start_local")).alias("seconds"))
+    ts = F.timestamp_seconds("seconds")
     # Nearly every id is new, so rows are dealt out by id first, to more tasks for larger tables.
-    return raw.repartition(tasks_for(raw), "reading_id").dropDuplicates(["reading_id"]).select(
+    return parsed.repartition(tasks_for(raw), "reading_id").dropDuplicates(["reading_id"]).select(
         "reading_id",
-        market_region("source_file").alias("market_region"),
+        "market_region",
         ts.alias("ts_utc"),
-        wall_clock(ts, market_tz("source_file")).alias("wall_clock"),
+        # A market's name has the words that its files are known by, and so the same zone.
+        wall_clock(ts, market_tz("market_region")).alias("wall_clock"),
         ts.isNotNull().alias("parse_ok"),
     )

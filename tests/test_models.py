@@ -14,6 +14,7 @@ from gridimpact.operators.counterfactual import counterfactual_departure
 from gridimpact.operators.resampling import bootstrap_shift
 from gridimpact.plans import impact, models, quality
 from gridimpact.plans.inputs import stored_loads, stored_prices
+from gridimpact.sources.tables import PRICE_SCHEMA
 from tests.frames import assert_same_rows, reference_sql, run_duckdb
 
 UTC = dt.timezone.utc
@@ -27,6 +28,20 @@ def test_interval_time_parsing_matches_reference_sql(spark, data_root, scale):
     assert_same_rows(got, want, key=["reading_id"])
 
 
+def test_interval_time_parsing_of_repeated_and_unreadable_rows(spark, tmp_path):
+    # Made up for the test: each reading comes twice; the first two lie in the hour that autumn repeats.
+    rows = [(1, "caiso.csv", "2025-11-02 01:30:00-07:00"), (2, "caiso.csv", "2025-11-02T09:30:00"), (3, "Texas.csv", "1969-12-31 23:59:59Z"),
+            (4, "ercot.csv", "noon"), (5, None, None), (6, "", "2025-02-30 10:00:00Z")]
+    spark.createDataFrame([(i, file, None, at, *[None] * 6) for i, file, at in rows * 2], PRICE_SCHEMA).write.parquet(f"{tmp_path}/price_intervals.parquet")
+    got = quality.interval_time_parsing(spark, str(tmp_path)).selectExpr(
+        "reading_id", "market_region", "date_format(ts_utc, 'yyyy-MM-dd HH:mm:ss')", "date_format(wall_clock, 'yyyy-MM-dd HH:mm:ss')", "parse_ok")
+    assert sorted(map(tuple, got.collect())) == [
+        (1, "CAISO", "2025-11-02 08:30:00", "2025-11-02 01:30:00", True),
+        (2, "CAISO", "2025-11-02 09:30:00", "2025-11-02 01:30:00", True),
+        (3, "ERCOT", "1969-12-31 23:59:59", "1969-12-31 17:59:59", True),
+        (4, "ERCOT", None, None, False), (5, "CAISO", None, None, False), (6, "CAISO", None, None, False)]
+
+
 def _clip(values: np.ndarray):
     kept, rounds = values.copy(), 0
     while True:

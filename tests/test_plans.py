@@ -36,3 +36,10 @@ def test_load_summary_reads_only_the_columns_it_needs(spark, data_root):
 def test_copies_are_dropped_without_sorting_text(spark, sf0001, plan):
     text = plan(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in text and "SortAggregate" not in text
+
+
+def test_times_are_parsed_before_readings_are_shuffled(spark, sf0001):
+    text = quality.interval_time_parsing(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    above, below = text.split("Exchange hashpartitioning(reading_id")
+    assert "interval_start_local" not in above and "source_file" not in above
+    assert "RLIKE(interval_start_local" in below
