@@ -14,9 +14,11 @@ HISTORY_KEY = ("market_region", "location", "ts_utc")
 
 def clean_deliveries(readings: DataFrame) -> DataFrame:
     """Price readings with ``location`` trimmed and in capitals, ``ts_utc``, and the ``reason`` why one can't be used."""
-    location = F.translate(F.trim("location"), ascii_lowercase, ascii_uppercase)
+    location = F.trim("location")
+    # The reason needs no capitals: a filter on it would put every name in capitals once more.
     reason = F.when(F.col("ts").isNull(), "unreadable_time").when(F.coalesce(location, F.lit("")) == "", "no_location")
-    return readings.withColumns({"location": location, "reason": reason}).withColumnRenamed("ts", "ts_utc")
+    capitals = F.translate(location, ascii_lowercase, ascii_uppercase)
+    return readings.withColumns({"location": capitals, "reason": reason}).withColumnRenamed("ts", "ts_utc")
 
 
 def price_history(deliveries: DataFrame, tasks: int | None = None) -> DataFrame:

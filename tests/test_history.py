@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from gridimpact.operators.history import clean_deliveries
 from gridimpact.operators.significance import day_significance
 from gridimpact.plans.season import curated_price_history
 from gridimpact.sources.tables import PRICE_SCHEMA
@@ -30,6 +31,18 @@ def test_latest_prices_win_and_a_second_run_changes_nothing(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(utc_date" in spark.read.parquet(f"{out}/history").where(F.col("utc_date") == "2025-10-26")._jdf.queryExecution().toString()
 
 
+def test_names_are_put_in_capitals_once(spark):
+    # Made up for the test: outer spaces go, tabs and letters beyond a-z stay.
+    names = [" node_a ", "\tb", "straße é", "   ", "", None]
+    rows = [(name, dt.datetime(2025, 10, 26)) for name in names] + [("late", None)]
+    cleaned = clean_deliveries(spark.createDataFrame(rows, "location string, ts timestamp"))
+    usable = cleaned.where(F.col("reason").isNull())
+    assert [r.location for r in usable.collect()] == ["NODE_A", "\tB", "STRAßE é"]
+    assert [(r.location, r.reason) for r in cleaned.where(F.col("reason").isNotNull()).collect()] == [
+        ("", "no_location"), ("", "no_location"), (None, "no_location"), ("LATE", "unreadable_time")]
+    assert usable._jdf.queryExecution().optimizedPlan().toString().count("translate(") == 1
+
+
 def test_p_and_q_values_by_hand(spark):
     days = {"moved": [9, 1, 2, 3], "same": [4, 4, 4, 4], "usual": [2, 1, 2, 3], "only": [5], "absent": [None, 1]}
     rows = [(1, node, day, float(x) if x is not None else None) for node, values in days.items() for day, x in enumerate(values)]
